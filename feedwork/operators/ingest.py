@@ -111,6 +111,7 @@ def parse_payments(raw: DataFrame) -> DataFrame:
         *[F.when(ok, F.col(c)).alias(c) for c in typed],
         F.when(ok, F.concat_ws("_", "fx", "fx_account")).alias("fx_pair"),
         F.when(~ok, F.col("value")).alias("raw"),
+        F.when(ok, F.col("value")).alias("payload"),
     )
     return out.withColumn("event_ts", F.timestamp_millis("ts_ms"))
 
@@ -126,7 +127,8 @@ def ingest_transactions(raw: DataFrame, on_error: str = "drop") -> DataFrame:
 
 
 def payments(raw: DataFrame) -> DataFrame:
-    """Good payments only: envelope, ``ts_ms``, ``event_ts``, the eight fields and ``fx_pair``.
+    """Good payments only: envelope, ``ts_ms``, ``event_ts``, the eight fields, ``fx_pair``
+    and ``payload`` (the message text; pruned by the optimizer when unused).
 
     Producer retries stay separate rows: each counts as a payment.
     """
@@ -412,6 +414,7 @@ def parse_ticket_lines(raw: DataFrame) -> DataFrame:
         "line_id", "landed_file", "line_no",
         status.alias("status"),
         *[F.when(ok, v).alias(k) for k, v in typed.items()],
+        F.when(ok, as_decimal_text(F.trim(F.col("_amount"))).try_cast("decimal(18,2)")).alias("amount_exact"),
         F.when(status == "bad", reason).alias("reason"),
         F.when(status == "bad", F.col("line")).alias("raw"),
     )
