@@ -37,6 +37,9 @@ SENSOR_CHANNELS = tuple(f"sensor_{i}" for i in range(12))
 #: Road-weather reading fields that must be JSON integers.
 ROAD_FIELDS = ("sensor_ts", "sensor_id", "temp", "rain_level", "visibility_level")
 
+#: ISO-8601 date-time text: date, ``T``, time with optional fraction, optional ``Z`` or offset.
+ISO_8601_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+
 #: Ticket CSV columns, in file order.
 TICKET_COLUMNS = ("trxtsd", "creditcardid", "creditcardtype", "shopid", "gamename",
                   "amount", "fx", "targetfx", "fxtsd", "fxrate")
@@ -284,7 +287,7 @@ def parse_tags(raw: DataFrame) -> DataFrame:
         "msg_offset", "kafka_partition", "arrival_ts",
         F.when(ok, "ok").otherwise("bad").alias("status"),
         F.col("j.ts").alias("ts_text"),
-        F.col("j.ts").try_cast("timestamp").alias("ts"),
+        F.when(F.col("j.ts").rlike(ISO_8601_RE), F.col("j.ts").try_cast("timestamp")).alias("ts"),
         F.col("j.tagname").alias("tagname"),
         to_double(F.col("j.val")).alias("val"),
         F.when(~ok, F.col("value")).alias("raw"),
