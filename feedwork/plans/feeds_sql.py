@@ -243,3 +243,16 @@ SELECT DISTINCT site_id, issue FROM (
             WHERE lat NOT BETWEEN -90 AND 90 OR lon NOT BETWEEN -180 AND 180
   UNION ALL SELECT site_id, 'duplicate_id' FROM _d WHERE n > 1)
 """
+
+RELAY_RESULTS = PARSED_RELAY + """
+SELECT msg_offset, 'TEST - Exactly Once' AS type, msg_id, current_time,
+       json_object('type', 'TEST - Exactly Once', 'msg_id', msg_id, 'Current_time_is', current_time)::VARCHAR AS json
+FROM relay WHERE committed
+"""
+
+ROAD_KEYED_TABLE = CONFORMED_ROAD + """
+SELECT sensor_id, sensor_ts, 'ok' AS type, 'road weather enrichment' AS subtype, temp, rain_level, visibility_level,
+       city, (SELECT lat FROM sensor_sites WHERE site_id = sensor_id) AS lat,
+       (SELECT lon FROM sensor_sites WHERE site_id = sensor_id) AS long
+FROM stored
+"""

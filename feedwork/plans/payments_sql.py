@@ -207,3 +207,9 @@ SELECT tp, fp, fn, tn,
        CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall
 FROM _m
 """
+
+PAYMENT_TABLE = VALID_PAYMENTS + """
+SELECT msg_offset, event_ts, cc_id, cc_type, shop_id, shop_name, fx, fx_account, amount_orig,
+       CAST(event_ts AS DATE) AS event_date, CAST(hour(event_ts) AS INTEGER) AS event_hour
+FROM payments
+"""

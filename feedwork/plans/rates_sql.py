@@ -61,3 +61,9 @@ SELECT fx_account, date_trunc('hour', event_ts) AS hour_start, count(*) AS payme
        sum(CAST(amount_orig AS DOUBLE) * rate) AS converted_total
 FROM _c GROUP BY 1, 2
 """
+
+LATEST_RATE_TABLE = VALID_PAYMENTS + VALID_RATES + """
+SELECT fx, fx_target, arg_max(fx_ts, (fx_ms, msg_offset)) AS fx_ts, arg_max(fx_rate, (fx_ms, msg_offset)) AS fx_rate,
+       arg_max(msg_offset, (fx_ms, msg_offset)) AS fx_offset
+FROM rates GROUP BY 1, 2
+"""

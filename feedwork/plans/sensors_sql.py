@@ -120,3 +120,8 @@ SELECT m.msg_offset, 'ok' AS type, 'message enrichment' AS subtype, m.unixtsd AS
        m.message, trim(s.city) AS location
 FROM messages m JOIN sensor_sites s ON m.sensor_id = s.site_id
 """
+
+SENSOR_LATEST = VALID_READINGS + """
+SELECT DISTINCT ON (sensor_id) sensor_id, sensor_ts, msg_offset, """ + ", ".join(f"sensor_{i}" for i in range(12)) + """
+FROM readings ORDER BY sensor_id, ts_ms DESC, msg_offset DESC
+"""
