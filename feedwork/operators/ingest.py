@@ -45,6 +45,27 @@ TICKET_COLUMNS = ("trxtsd", "creditcardid", "creditcardtype", "shopid", "gamenam
                   "amount", "fx", "targetfx", "fxtsd", "fxrate")
 
 
+def _parsed(df: DataFrame, only_ok: bool = False) -> DataFrame:
+    """Fix a parse result as a row source.
+
+    Without this, the optimizer pushes a later filter on ``status`` below the
+    projection and inlines the text-field JSON parse into it, parsing each
+    payload once per referenced field. Passing the row through ``inline`` (a
+    generator) keeps the parse in one place: every payload is parsed once.
+    Used for the payment and rate feeds, whose status depends on many text
+    fields; measured there it cut the parse cost about fivefold.
+    """
+    rows = F.array(F.struct(*[F.col(c) for c in df.columns]))
+    if only_ok:
+        rows = F.filter(rows, lambda r: r["status"] == "ok")
+    return df.select(F.inline(rows))
+
+
+def all_present(cols: list[Column]) -> Column:
+    """True when every column is non-null, as one expression (keeps plans small to optimize)."""
+    return F.size(F.array_compact(F.array(*[c.cast("string") for c in cols]))) == len(cols)
+
+
 def _check_mode(on_error: str) -> None:
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}, got {on_error!r}")
@@ -116,7 +137,7 @@ def parse_payments(raw: DataFrame) -> DataFrame:
         F.when(~ok, F.col("value")).alias("raw"),
         F.when(ok, F.col("value")).alias("payload"),
     )
-    return out.withColumn("event_ts", F.timestamp_millis("ts_ms"))
+    return _parsed(out.withColumn("event_ts", F.timestamp_millis("ts_ms")))
 
 
 def ingest_transactions(raw: DataFrame, on_error: str = "drop") -> DataFrame:
@@ -157,13 +178,13 @@ def parse_rates(raw: DataFrame) -> DataFrame:
         to_double(F.col("j.fx_rate")).alias("fx_rate"),
         F.col("value").alias("payload"),
     )
-    ok = (object_text_ok(F.col("payload")) & F.col("fx_ms").isNotNull() & F.col("fx").isNotNull() & (F.col("fx") != "")
-          & F.col("fx_target").isNotNull() & (F.col("fx_target") != "") & F.col("fx_rate").isNotNull())
-    return parsed.select(
+    ok = (object_text_ok(F.col("payload")) & all_present([F.col("fx_ms"), F.col("fx_rate"), F.nullif("fx", F.lit("")),
+                                                          F.nullif("fx_target", F.lit(""))]))
+    return _parsed(parsed.select(
         "msg_offset", "kafka_partition", "arrival_ts",
         F.when(ok, "ok").otherwise("bad").alias("status"),
         "fx_ms", F.timestamp_millis("fx_ms").alias("fx_ts"), "fx", "fx_target", "fx_rate", "payload",
-    )
+    ))
 
 
 def ingest_rates(raw: DataFrame, on_error: str = "drop") -> DataFrame:
@@ -198,9 +219,7 @@ def parse_sensors(raw: DataFrame) -> DataFrame:
               **{c: T.IntegerType() for c in SENSOR_CHANNELS}}
     j = typed_fields(F.col("value"), schema)
     parsed = raw.select("msg_offset", "kafka_partition", "arrival_ts", "value", j.alias("j"))
-    ok = object_text_ok(F.col("value"))
-    for c in schema:
-        ok = ok & F.col(f"j.{c}").isNotNull()
+    ok = object_text_ok(F.col("value")) & all_present([F.col(f"j.{c}") for c in schema])
     return parsed.select(
         "msg_offset", "kafka_partition", "arrival_ts",
         F.when(ok, "ok").otherwise("bad").alias("status"),
@@ -281,8 +300,7 @@ def parse_tags(raw: DataFrame) -> DataFrame:
     """
     j = text_fields(F.col("value"), ("val", "tagname", "ts"))
     parsed = raw.select("msg_offset", "kafka_partition", "arrival_ts", "value", j.alias("j"))
-    ok = (object_text_ok(F.col("value")) & F.col("j.val").isNotNull() & F.col("j.tagname").isNotNull()
-          & F.col("j.ts").isNotNull())
+    ok = object_text_ok(F.col("value")) & all_present([F.col("j.val"), F.col("j.tagname"), F.col("j.ts")])
     return parsed.select(
         "msg_offset", "kafka_partition", "arrival_ts",
         F.when(ok, "ok").otherwise("bad").alias("status"),
@@ -355,9 +373,7 @@ def parse_road(raw: DataFrame) -> DataFrame:
               "rain_level": T.LongType(), "visibility_level": T.LongType()}
     j = typed_fields(F.col("value"), schema)
     parsed = raw.select("msg_offset", "arrival_ts", "value", j.alias("j"))
-    ok = object_text_ok(F.col("value"))
-    for c in schema:
-        ok = ok & F.col(f"j.{c}").isNotNull()
+    ok = object_text_ok(F.col("value")) & all_present([F.col(f"j.{c}") for c in schema])
     return parsed.select(
         "msg_offset", "arrival_ts",
         F.when(ok, "ok").otherwise("failed").alias("status"),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from feedwork.operators.joins import lookup_join
 
 
 @pandas_udf(T.StringType())
@@ -28,10 +27,11 @@ def nfc_trimmed(df: DataFrame, col: str) -> DataFrame:
     """Replace ``col`` with its trimmed NFC form.
 
     The mapping is built over the distinct values of ``col`` (a partial
-    aggregation) and joined back; the lookup is broadcast only when its
-    checked size allows.
+    aggregation) and joined back. No broadcast is forced: adaptive execution
+    measures the mapping at run time and broadcasts it only when it is below
+    the broadcast threshold, so a feed with many distinct names still joins.
     """
     distinct = df.select(F.col(col).alias("_raw")).where(F.col("_raw").isNotNull()).distinct()
     mapping = distinct.select("_raw", nfc(F.trim(F.col("_raw"))).alias("_norm"))
-    out = lookup_join(df, mapping, [col], ["_raw"], how="left")
+    out = df.join(mapping, df[col] == mapping["_raw"], "left")
     return out.withColumn(col, F.col("_norm")).drop("_raw", "_norm")
