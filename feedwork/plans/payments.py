@@ -184,25 +184,40 @@ def shop_dispute_rates(spark: SparkSession, base_dir: str) -> DataFrame:
             .withColumn("dispute_rate", F.col("disputed") / F.col("payments")))
 
 
-def fraud_rule_backtest(spark: SparkSession, base_dir: str, size: str = "30 seconds", at_least: float = 40.0) -> DataFrame:
-    """Confusion counts, precision and recall of the documented fraud rule against chargebacks."""
+def _rule_outcomes(spark: SparkSession, base_dir: str, size: str, at_least: float) -> DataFrame:
+    """Every payment with ``flag`` (the documented rule fires) and ``pos`` (charged back as fraud)."""
     trx = payment_rows(spark, base_dir)
     alerts = windows.card_fraud_alerts(trx, size, at_least).select("window_start", "cc_id", F.lit(True).alias("_alert"))
     big = F.col("amount_orig") >= F.lit(at_least).cast("decimal(18,2)")
     flagged = (windows.tumble(trx.select("msg_offset", "cc_id", "event_ts", "amount_orig"), size)
                .join(alerts, ["window_start", "cc_id"], "left")
                .withColumn("flag", big & F.coalesce(F.col("_alert"), F.lit(False))))
-    scored = flagged.join(_labels(spark, base_dir), "msg_offset", "left").withColumn(
+    return flagged.join(_labels(spark, base_dir), "msg_offset", "left").withColumn(
         "pos", F.coalesce(F.col("fraud"), F.lit(False)))
-    m = scored.agg(F.count_if(F.col("flag") & F.col("pos")).alias("tp"),
-                   F.count_if(F.col("flag") & ~F.col("pos")).alias("fp"),
-                   F.count_if(~F.col("flag") & F.col("pos")).alias("fn"),
-                   F.count_if(~F.col("flag") & ~F.col("pos")).alias("tn"))
-    return m.select("tp", "fp", "fn", "tn",
+
+
+def _confusion(scored: DataFrame, keys: list) -> DataFrame:
+    m = scored.groupBy(*keys).agg(F.count_if(F.col("flag") & F.col("pos")).alias("tp"),
+                                  F.count_if(F.col("flag") & ~F.col("pos")).alias("fp"),
+                                  F.count_if(~F.col("flag") & F.col("pos")).alias("fn"),
+                                  F.count_if(~F.col("flag") & ~F.col("pos")).alias("tn"))
+    return m.select(*keys, "tp", "fp", "fn", "tn",
                     F.when((F.col("tp") + F.col("fp")) > 0, F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
                     F.when((F.col("tp") + F.col("fn")) > 0, F.col("tp") / (F.col("tp") + F.col("fn"))).alias("recall"))
 
 
+def fraud_rule_backtest(spark: SparkSession, base_dir: str, size: str = "30 seconds", at_least: float = 40.0) -> DataFrame:
+    """Confusion counts, precision and recall of the documented fraud rule against chargebacks."""
+    return _confusion(_rule_outcomes(spark, base_dir, size, at_least), [])
+
+
+def fraud_rule_backtest_by_hour(spark: SparkSession, base_dir: str, size: str = "30 seconds",
+                                at_least: float = 40.0) -> DataFrame:
+    """The fraud rule's confusion counts, precision and recall per UTC hour of event time."""
+    scored = _rule_outcomes(spark, base_dir, size, at_least).withColumn("hour_start", hour_start(F.col("event_ts")))
+    return _confusion(scored, ["hour_start"])
+
+
 def result_json_envelope(spark: SparkSession, base_dir: str, type_label: str = "result_card_fraud_alerts") -> DataFrame:
     """Card fraud alerts as JSON objects led by a type label."""
     alerts = card_fraud_alerts(spark, base_dir)

@@ -187,27 +187,34 @@ SELECT p.shop_id, count(*) AS payments, count(l.msg_offset) AS disputed,
 FROM payments p LEFT JOIN _l l ON p.msg_offset = l.msg_offset GROUP BY p.shop_id
 """
 
-FRAUD_RULE_CONFUSION = VALID_PAYMENTS + """
+_RULE_OUTCOMES = VALID_PAYMENTS + """
 , _l AS (SELECT msg_offset, bool_or(is_fraud) AS fraud FROM chargebacks GROUP BY msg_offset)
 , _a AS (
   SELECT ts_ms - ts_ms % 30000 AS ws, cc_id FROM payments GROUP BY 1, 2
   HAVING count(*) FILTER (WHERE amount_orig >= 40.00) > 1
 ), _s AS (
-  SELECT (p.amount_orig >= 40.00 AND a.cc_id IS NOT NULL) AS flag, coalesce(l.fraud, false) AS pos
+  SELECT date_trunc('hour', p.event_ts) AS hour_start,
+         (p.amount_orig >= 40.00 AND a.cc_id IS NOT NULL) AS flag, coalesce(l.fraud, false) AS pos
   FROM payments p
   LEFT JOIN _a a ON a.cc_id = p.cc_id AND a.ws = p.ts_ms - p.ts_ms % 30000
   LEFT JOIN _l l ON l.msg_offset = p.msg_offset
-), _m AS (
-  SELECT count(*) FILTER (WHERE flag AND pos) AS tp, count(*) FILTER (WHERE flag AND NOT pos) AS fp,
-         count(*) FILTER (WHERE NOT flag AND pos) AS fn, count(*) FILTER (WHERE NOT flag AND NOT pos) AS tn
-  FROM _s
 )
-SELECT tp, fp, fn, tn,
-       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
-       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall
-FROM _m
 """
 
+_CONFUSION = """
+SELECT {keys} count(*) FILTER (WHERE flag AND pos) AS tp, count(*) FILTER (WHERE flag AND NOT pos) AS fp,
+       count(*) FILTER (WHERE NOT flag AND pos) AS fn, count(*) FILTER (WHERE NOT flag AND NOT pos) AS tn,
+       CASE WHEN count(*) FILTER (WHERE flag) > 0
+            THEN count(*) FILTER (WHERE flag AND pos) / count(*) FILTER (WHERE flag) END AS precision,
+       CASE WHEN count(*) FILTER (WHERE pos) > 0
+            THEN count(*) FILTER (WHERE flag AND pos) / count(*) FILTER (WHERE pos) END AS recall
+FROM _s {group}
+"""
+
+FRAUD_RULE_CONFUSION = _RULE_OUTCOMES + _CONFUSION.format(keys="", group="")
+
+FRAUD_RULE_CONFUSION_BY_HOUR = _RULE_OUTCOMES + _CONFUSION.format(keys="hour_start,", group="GROUP BY hour_start")
+
 PAYMENT_TABLE = VALID_PAYMENTS + """
 SELECT msg_offset, event_ts, cc_id, cc_type, shop_id, shop_name, fx, fx_account, amount_orig,
        CAST(event_ts AS DATE) AS event_date, CAST(hour(event_ts) AS INTEGER) AS event_hour
