@@ -91,7 +91,7 @@ def split_quarantine(df: DataFrame, status_col: str = "status", ok_value: str =
 
 # --------------------------------------------------------------------------- payments
 
-def parse_payments(raw: DataFrame) -> DataFrame:
+def parse_payments(raw: DataFrame, keep_payload: bool = False, keep_partition: bool = True) -> DataFrame:
     """All payment_feed rows with status, typed columns and a reason for bad ones.
 
     A row is ok when ``value`` is a JSON object holding all of
@@ -99,13 +99,13 @@ def parse_payments(raw: DataFrame) -> DataFrame:
     ``amount_orig`` a number (any of them possibly quoted). Text values are kept
     exactly as sent. Columns: the envelope, ``status``, ``reason``, ``ts_ms``,
     ``event_ts``, the payment fields, ``fx_pair`` and ``raw`` (the payload of bad rows).
+    ``keep_payload`` adds ``payload``, the text of good rows (for exports that nest the
+    message whole); ``keep_partition=False`` leaves ``kafka_partition`` unread.
     """
+    env = ["msg_offset", "kafka_partition", "arrival_ts"] if keep_partition else ["msg_offset", "arrival_ts"]
     j = text_fields(F.col("value"), PAYMENT_FIELDS)
-    parsed = raw.select(
-        "msg_offset", "kafka_partition", "arrival_ts", "value",
-        j.alias("j"),
-    ).select(
-        "msg_offset", "kafka_partition", "arrival_ts", "value",
+    parsed = raw.select(*env, "value", j.alias("j")).select(
+        *env, "value",
         to_long(F.col("j.timestamp")).alias("ts_ms"),
         F.col("j.cc_id").alias("cc_id"),
         F.col("j.cc_type").alias("cc_type"),
@@ -129,34 +129,35 @@ def parse_payments(raw: DataFrame) -> DataFrame:
     ok = reason.isNull()
     typed = ["ts_ms", "cc_id", "cc_type", "shop_id", "shop_name", "fx", "fx_account", "amount_orig"]
     out = parsed.select(
-        "msg_offset", "kafka_partition", "arrival_ts",
+        *env,
         F.when(ok, "ok").otherwise("bad").alias("status"),
         reason.alias("reason"),
         *[F.when(ok, F.col(c)).alias(c) for c in typed],
         F.when(ok, F.concat_ws("_", "fx", "fx_account")).alias("fx_pair"),
         F.when(~ok, F.col("value")).alias("raw"),
-        F.when(ok, F.col("value")).alias("payload"),
+        *([F.when(ok, F.col("value")).alias("payload")] if keep_payload else []),
     )
     return _parsed(out.withColumn("event_ts", F.timestamp_millis("ts_ms")))
 
 
-def ingest_transactions(raw: DataFrame, on_error: str = "drop") -> DataFrame:
+def ingest_transactions(raw: DataFrame, on_error: str = "drop", keep_payload: bool = False,
+                        keep_partition: bool = True) -> DataFrame:
     """Typed card payments from a payment topic (table or stream).
 
     With ``on_error="quarantine"`` every row is returned with ``status``; with
     ``"drop"`` only good payments; with ``"fail"`` the job fails on a bad row.
     """
-    parsed = parse_payments(raw)
+    parsed = parse_payments(raw, keep_payload, keep_partition)
     return _apply_mode(parsed, F.col("status") == "ok", on_error, "payment", F.col("raw"))
 
 
-def payments(raw: DataFrame) -> DataFrame:
-    """Good payments only: envelope, ``ts_ms``, ``event_ts``, the eight fields, ``fx_pair``
-    and ``payload`` (the message text; pruned by the optimizer when unused).
+def payments(raw: DataFrame, keep_payload: bool = False) -> DataFrame:
+    """Good payments only: ``msg_offset``, ``arrival_ts``, ``ts_ms``, ``event_ts``, the eight
+    fields and ``fx_pair`` (plus ``payload``, the message text, with ``keep_payload``).
 
     Producer retries stay separate rows: each counts as a payment.
     """
-    return ingest_transactions(raw, "drop").drop("reason", "raw")
+    return ingest_transactions(raw, "drop", keep_payload, keep_partition=False).drop("reason", "raw")
 
 
 # --------------------------------------------------------------------------- rates
