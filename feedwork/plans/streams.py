@@ -142,3 +142,14 @@ def road_weather_keyed_load(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = read_topic(spark, base_dir, schema=road_envelope, file_name="road_feed.parquet")
     jobs._run(load_road_readings(raw, load(spark, base_dir, "sensor_sites"), out))
     return keyed.read_inserted(spark, os.path.join(out, "table")).select(*TABLE_COLUMNS)
+
+
+def payment_rate_fan_out(spark: SparkSession, base_dir: str, size: str = "2 seconds") -> DataFrame:
+    """The payment-rate window join published to three route folders by one checkpointed stream."""
+    out = run_dir(spark, "fan_out")
+    q = jobs.run_fan_out(_feed(spark, base_dir, "payment_feed"), _feed(spark, base_dir, "fx_feed"),
+                         os.path.join(out, "routes"), os.path.join(out, "_checkpoint"), size)
+    jobs._run(q)
+    schema = "trx_offset bigint, fx_offset bigint, payload string, route string"
+    return spark.read.schema(schema).json(os.path.join(out, "routes")).select(
+        "trx_offset", "fx_offset", "route", "payload")

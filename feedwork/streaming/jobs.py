@@ -176,3 +176,67 @@ def relay_source(spark: SparkSession, folder: str, file_name: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     return read_topic(spark, folder, schema=RELAY_ENVELOPE, file_name=file_name,
                       max_files_per_trigger=max_files_per_trigger)
+
+
+# --------------------------------------------------------------------------- payment-rate fan-out
+
+def run_fan_out(trx_raw: DataFrame, fx_raw: DataFrame, out_dir: str, checkpoint: str, size: str = "2 seconds",
+                lateness: str = "1 hour", trigger: dict | None = None):
+    """Join the payment and rate streams per window and publish every pair to three routes.
+
+    One query reads each input once; the window equality in the join lets Spark
+    drop join state once the watermark passes a window. Rows land in
+    ``out_dir/route=json|flatjson|csv`` (a file sink, exactly once).
+    """
+    from feedwork.operators.joins import window_join
+    from feedwork.plans.rates import _flat, fan_out_payloads
+    trx = ingest.payments(trx_raw, keep_payload=True).withWatermark("event_ts", lateness).select(
+        "msg_offset", "ts_ms", "event_ts", "cc_id", "cc_type", "shop_id", "shop_name", "fx", "fx_account",
+        "amount_orig", "payload")
+    rates = ingest.ingest_rates(fx_raw, "drop").withWatermark("fx_ts", lateness).select(
+        "msg_offset", "fx_ms", "fx_ts", "fx", "fx_target", "fx_rate", "payload")
+    pairs = window_join(trx, rates, ["fx", "fx_account"], ["fx", "fx_target"], "event_ts", "fx_ts", size,
+                        left_name="trx", right_name="rate")
+    routed = fan_out_payloads(_flat(pairs))
+    return (routed.writeStream.format("json").partitionBy("route").option("path", out_dir)
+            .option("checkpointLocation", checkpoint).outputMode("append")
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+# --------------------------------------------------------------------------- running count trace
+
+TRACE_SCHEMA = T.StructType([T.StructField("msg_offset", T.LongType()), T.StructField("key", T.StringType()),
+                             T.StructField("arrival_ts", T.TimestampType()), T.StructField("trx_no", T.LongType())])
+TRACE_STATE = T.StructType([T.StructField("count", T.LongType())])
+
+
+def _trace_counts(key, chunks, state):
+    """Number this micro-batch's rows of one key after the count carried in state."""
+    import pandas as pd
+    start = state.get[0] if state.exists else 0
+    rows = pd.concat(list(chunks), ignore_index=True).sort_values(["arrival_ts", "msg_offset"], kind="stable")
+    rows["trx_no"] = range(start + 1, start + 1 + len(rows))
+    state.update((start + len(rows),))
+    yield rows[["msg_offset", "key", "arrival_ts", "trx_no"]]
+
+
+def count_trace_stream(rows: DataFrame, key: str) -> DataFrame:
+    """Per-row running count per key on a stream (one output row per input row).
+
+    Keyed state holds one count per key. Rows of a micro-batch are numbered in
+    arrival order after the count of earlier batches, so the trace equals the
+    batch trace when batches arrive in order.
+    """
+    keyed_rows = rows.select("msg_offset", F.col(key).alias("key"), "arrival_ts")
+    return keyed_rows.groupBy("key").applyInPandasWithState(
+        _trace_counts, TRACE_SCHEMA, TRACE_STATE, "append", "NoTimeout")
+
+
+def run_count_trace(rows: DataFrame, key: str, out_dir: str, checkpoint: str, type_label: str,
+                    trigger: dict | None = None):
+    """Publish the running count of every row as JSON led by a type label (file sink, exactly once)."""
+    trace = count_trace_stream(rows, key)
+    text = F.to_json(F.struct(F.lit(type_label).alias("type"), "msg_offset", F.col("key").alias(key), "trx_no"))
+    return (trace.select(text.alias("value")).writeStream.format("text").option("path", out_dir)
+            .option("checkpointLocation", checkpoint).outputMode("append")
+            .trigger(**(trigger or {"availableNow": True})).start())

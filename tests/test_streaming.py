@@ -106,3 +106,40 @@ def test_sensor_archive_lines_resolve_to_counts(spark):
     assert got == {7: 3, 8: 2}
     names = [n for d, _, files in os.walk(out) for n in files if not n.startswith((".", "_"))]
     assert names and all(n.startswith("counts-") and n.endswith(".jsonl") for n in names)
+
+
+def test_running_trace_stream_equals_batch(spark):
+    from feedwork.operators import running
+    root = tempfile.mkdtemp(prefix="trace-")
+    src, out, ckpt = (os.path.join(root, p) for p in ("src", "out", "ckpt"))
+    first = payment_rows(0, [payment(i, "a", 5, i) for i in range(5)])
+    second = payment_rows(10, [payment(i, "b", 5, i) for i in range(3)] + [payment(9, "a", 5, 9)])
+    land(spark, src, "part=1", first)
+    land(spark, src, "part=2", second)
+
+    def job():
+        trx = ingest.payments(read_topic(spark, src, max_files_per_trigger=1))
+        return jobs.run_count_trace(trx, "cc_id", out, ckpt, "result_trace")
+    jobs._run(job())
+    jobs._run(job())  # restart with nothing new: no repeated lines
+    got = sorted((m["msg_offset"], m["cc_id"], m["trx_no"])
+                 for m in (json.loads(r.value) for r in spark.read.text(out).collect()))
+    batch = running.sequence_index(ingest.payments(spark.createDataFrame(first + second, ENVELOPE)), ["cc_id"],
+                                   ["arrival_ts", "msg_offset"], running.second_bucket("arrival_ts"))
+    assert got == sorted((r.msg_offset, r.cc_id, r.idx) for r in batch.collect())
+
+
+def test_fan_out_stream_routes(spark):
+    root = tempfile.mkdtemp(prefix="fan-")
+    src, out, ckpt = (os.path.join(root, p) for p in ("src", "out", "ckpt"))
+    land(spark, os.path.join(src, "trx"), "part=1", payment_rows(0, [payment(0, "a", 5, 1), payment(1, "b", 6, 1.5)]))
+    rate = json.dumps({"fx_ts": int((T0 + dt.timedelta(seconds=1.2) - dt.datetime(1970, 1, 1)).total_seconds() * 1000),
+                       "fx": "CHF", "fx_target": "EUR", "fx_rate": 0.95})
+    late = json.dumps({"fx_ts": 1714968000000 + 7_200_000, "fx": "CHF", "fx_target": "EUR", "fx_rate": 0.9})
+    land(spark, os.path.join(src, "fx"), "part=1", [(0, 0, T0, rate), (1, 0, T0, late)])
+    q = jobs.run_fan_out(read_topic(spark, os.path.join(src, "trx")), read_topic(spark, os.path.join(src, "fx")),
+                         out, ckpt)
+    jobs._run(q)
+    rows = spark.read.json(out).collect()
+    assert sorted((r.route, r.trx_offset) for r in rows) == sorted(
+        (route, off) for route in ("json", "flatjson", "csv") for off in (0, 1))
