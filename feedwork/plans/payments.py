@@ -16,6 +16,7 @@ from feedwork.operators.exports import export_results
 from feedwork.operators.joins import lookup_join
 from feedwork.operators.text import nfc_trimmed
 from feedwork.sources.landed import load
+from feedwork.sources.staging import stage
 
 
 def payment_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,7 +80,8 @@ def shop_payment_count_trace(spark: SparkSession, base_dir: str) -> DataFrame:
     ``(shop, arrival second)`` and offset by the earlier seconds' totals, so the
     hot shop is spread over many tasks (see :mod:`feedwork.operators.running`).
     """
-    trx = nfc_trimmed(payment_rows(spark, base_dir), "shop_name")
+    trx = stage(payment_rows(spark, base_dir).select("msg_offset", "arrival_ts", "shop_name"), "shop_trace")
+    trx = nfc_trimmed(trx, "shop_name")
     traced = running.sequence_index(trx, ["shop_name"], ["arrival_ts", "msg_offset"],
                                     running.second_bucket("arrival_ts"), idx_col="trx_no")
     return traced.select("msg_offset", "shop_name", F.col("trx_no").cast("bigint").alias("trx_no"))
@@ -186,7 +188,7 @@ def shop_dispute_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _rule_outcomes(spark: SparkSession, base_dir: str, size: str, at_least: float) -> DataFrame:
     """Every payment with ``flag`` (the documented rule fires) and ``pos`` (charged back as fraud)."""
-    trx = payment_rows(spark, base_dir)
+    trx = stage(payment_rows(spark, base_dir).select("msg_offset", "cc_id", "event_ts", "amount_orig"), "rule_input")
     alerts = windows.card_fraud_alerts(trx, size, at_least).select("window_start", "cc_id", F.lit(True).alias("_alert"))
     big = F.col("amount_orig") >= F.lit(at_least).cast("decimal(18,2)")
     flagged = (windows.tumble(trx.select("msg_offset", "cc_id", "event_ts", "amount_orig"), size)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedwork.operators import dedup, ingest, running
 from feedwork.operators.exports import export_results
 from feedwork.sources.landed import load
+from feedwork.sources.staging import stage
 
 #: Result label of the relay job.
 RELAY_TYPE = "TEST - Exactly Once"
@@ -36,7 +37,8 @@ def committed_rows(raw: DataFrame, start=None) -> DataFrame:
 
 def committed_message_read(spark: SparkSession, base_dir: str, start=None) -> DataFrame:
     """Committed messages only, numbered in arrival order."""
-    rows = committed_rows(load(spark, base_dir, "relay_log"), start).select("msg_offset", "arrival_ts", "line")
+    rows = stage(committed_rows(load(spark, base_dir, "relay_log"), start).select("msg_offset", "arrival_ts", "line"),
+                 "committed")
     numbered = running.sequence_index(rows.withColumn("_all", F.lit(0)), ["_all"], ["arrival_ts", "msg_offset"],
                                       running.second_bucket("arrival_ts"), idx_col="seq")
     return numbered.select("msg_offset", "arrival_ts", "line", F.col("seq").cast("bigint").alias("seq"))
@@ -56,7 +58,7 @@ def _committed_parsed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def relay_gap_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Message ids missing from the committed stream, as gaps between delivered ids."""
-    return dedup.id_gaps(_committed_parsed(spark, base_dir), "msg_id")
+    return dedup.id_gaps(stage(_committed_parsed(spark, base_dir).select("msg_id"), "relay_ids"), "msg_id")
 
 
 def relay_duplicate_audit(spark: SparkSession, base_dir: str) -> DataFrame:

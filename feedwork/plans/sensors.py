@@ -9,6 +9,7 @@ from feedwork.functions.times import hour_start
 from feedwork.operators import dedup, ingest, reports, routing, running, windows
 from feedwork.operators.joins import lookup_join, window_join
 from feedwork.sources.landed import load
+from feedwork.sources.staging import stage
 
 CHANNELS = list(ingest.SENSOR_CHANNELS)
 
@@ -60,7 +61,7 @@ def sensor_geo_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sensor_running_count_sum(spark: SparkSession, base_dir: str, value: str = "sensor_0") -> DataFrame:
     """Per sensor, running count and sum of a channel at each reading, in arrival order."""
-    iot = sensor_rows(spark, base_dir)
+    iot = stage(sensor_rows(spark, base_dir).select("msg_offset", "arrival_ts", "sensor_id", value), "running_input")
     out = running.running_totals(iot, ["sensor_id"], ["arrival_ts", "msg_offset"],
                                  running.second_bucket("arrival_ts"), value=value)
     return out.select("msg_offset", "sensor_id", F.col("run_count").cast("bigint").alias("run_count"),
@@ -69,8 +70,8 @@ def sensor_running_count_sum(spark: SparkSession, base_dir: str, value: str = "s
 
 def sensor_pair_average(spark: SparkSession, base_dir: str, n: int = 2, value: str = "sensor_0") -> DataFrame:
     """Per sensor, the integer average of each consecutive group of ``n`` readings (arrival order)."""
-    iot = running.sequence_index(sensor_rows(spark, base_dir), ["sensor_id"], ["arrival_ts", "msg_offset"],
-                                 running.second_bucket("arrival_ts"))
+    rows = stage(sensor_rows(spark, base_dir).select("msg_offset", "arrival_ts", "sensor_id", value), "pair_input")
+    iot = running.sequence_index(rows, ["sensor_id"], ["arrival_ts", "msg_offset"], running.second_bucket("arrival_ts"))
     groups = running.group_every(iot, ["sensor_id"], "idx", n, value, "msg_offset")
     return (groups.where(F.col("_n") == n)
             .select("sensor_id", F.col("group_no").cast("bigint").alias("group_no"),
@@ -87,8 +88,9 @@ def sensor_rescale(spark: SparkSession, base_dir: str, channel: str = "sensor_0"
 def sensor_zscore_anomalies(spark: SparkSession, base_dir: str, lookback: int = 60, min_history: int = 10,
                             limit: float = 3.0, chunk: int = 100_000) -> DataFrame:
     """Readings whose sensor_0 departs more than three sample deviations from the previous 60."""
-    iot = running.sequence_index(sensor_rows(spark, base_dir), ["sensor_id"], ["sensor_ts", "msg_offset"],
-                                 running.second_bucket("sensor_ts"))
+    rows = stage(sensor_rows(spark, base_dir).select("msg_offset", "sensor_ts", "sensor_id", "sensor_0"), "zscore_input")
+    iot = stage(running.sequence_index(rows, ["sensor_id"], ["sensor_ts", "msg_offset"],
+                                       running.second_bucket("sensor_ts")), "zscore_indexed")
     stats = running.rolling_previous(iot, ["sensor_id"], "idx", "sensor_0", lookback,
                                      {"mean": F.avg, "std": F.stddev_samp, "_hist": F.count}, chunk)
     z = (F.col("sensor_0") - F.col("mean")) / F.col("std")
