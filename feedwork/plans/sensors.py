@@ -45,7 +45,7 @@ def sensor_threshold_filter(spark: SparkSession, base_dir: str, channel: str = "
     return out.select("msg_offset", "sensor_ts", "sensor_id", channel)
 
 
-def sensor_range_split(spark: SparkSession, base_dir: str, ranges=routing.REFERENCE_RANGES) -> DataFrame:
+def sensor_range_split(spark: SparkSession, base_dir: str, ranges=routing.SPLITTER_RANGES) -> DataFrame:
     """Readings routed to branches by sensor id range, all branches from one read."""
     out = routing.split_sensors(sensor_rows(spark, base_dir), ranges)
     return out.select("msg_offset", "branch", "sensor_id", "sensor_0")

@@ -240,3 +240,33 @@ def run_count_trace(rows: DataFrame, key: str, out_dir: str, checkpoint: str, ty
     return (trace.select(text.alias("value")).writeStream.format("text").option("path", out_dir)
             .option("checkpointLocation", checkpoint).outputMode("append")
             .trigger(**(trigger or {"availableNow": True})).start())
+
+
+# --------------------------------------------------------------------------- running totals
+
+def run_running_totals(rows: DataFrame, keys: list[str], aggs: dict, out_dir: str, checkpoint: str,
+                       type_label: str, trigger: dict | None = None):
+    """Keep running totals per key and publish every update as JSON led by a type label.
+
+    Update mode emits only the keys a micro-batch changed; each batch writes
+    them to its own folder of the totals table and of the topic folder, so a
+    replay rewrites instead of repeating, and a restart resumes from the
+    checkpointed state without recounting.
+    """
+    totals = rows.groupBy(*keys).agg(*[agg.alias(name) for name, agg in aggs.items()])
+    table, topic = os.path.join(out_dir, "totals"), os.path.join(out_dir, "topic")
+    fields = [*keys, *aggs]
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        keyed.write_batch(batch, table, batch_id)
+        text = exports.export_results(batch, type_label, fields)
+        batch.select(text.alias("value")).write.mode("overwrite").text(os.path.join(topic, f"batch_id={batch_id}"))
+
+    return (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(publish).trigger(**(trigger or {"availableNow": True})).start())
+
+
+def read_running_totals(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+    """The totals after the last published update of each key."""
+    rows = keyed.read_batches(spark, os.path.join(out_dir, "totals"))
+    return keyed.latest_per_key(rows, keys, ["batch_id"]).drop("batch_id")

@@ -143,3 +143,27 @@ def test_fan_out_stream_routes(spark):
     rows = spark.read.json(out).collect()
     assert sorted((r.route, r.trx_offset) for r in rows) == sorted(
         (route, off) for route in ("json", "flatjson", "csv") for off in (0, 1))
+
+
+def test_running_totals_stream_resume(spark):
+    from feedwork.operators import reports
+    root = tempfile.mkdtemp(prefix="totals-")
+    src, out, ckpt = (os.path.join(root, p) for p in ("src", "out", "ckpt"))
+    first = payment_rows(0, [payment(0, "a", 5.5, 1), payment(1, "b", 6, 2)])
+    second = payment_rows(10, [payment(10, "a", -2.25, 3), "not json"])
+    aggs = {"trx_count": F.count(F.lit(1)), "amount_total": F.sum("amount_orig")}
+
+    def job():
+        trx = ingest.payments(read_topic(spark, src, max_files_per_trigger=1))
+        return jobs.run_running_totals(trx, ["cc_type", "fx"], aggs, out, ckpt, "result_totals")
+    land(spark, src, "part=1", first)
+    jobs._run(job())
+    land(spark, src, "part=2", second)
+    jobs._run(job())
+    got = [(r.cc_type, r.fx, r.trx_count, float(r.amount_total))
+           for r in jobs.read_running_totals(spark, out, ["cc_type", "fx"]).collect()]
+    batch = reports.sum_per_card_currency(ingest.payments(spark.createDataFrame(first + second, ENVELOPE)))
+    assert got == [(r.cc_type, r.fx, r.trx_count, float(r.amount_total)) for r in batch.collect()]
+    lines = [json.loads(r.value) for r in spark.read.text(os.path.join(out, "topic")).collect()]
+    assert {m["type"] for m in lines} == {"result_totals"}
+    assert sorted(m["trx_count"] for m in lines if m["cc_type"] == "Visa") == [2, 3]
