@@ -449,3 +449,62 @@ def ingest_tickets(raw: DataFrame, on_error: str = "drop") -> DataFrame:
 def tickets(raw: DataFrame) -> DataFrame:
     """Good tickets: ``line_id`` plus the ten typed columns."""
     return ingest_tickets(raw, "drop").select("line_id", *TICKET_COLUMNS)
+
+
+# --------------------------------------------------------------------------- record schemas
+
+_AVRO_TYPES = {"int": T.IntegerType(), "long": T.LongType(), "float": T.FloatType(), "double": T.DoubleType(),
+               "string": T.StringType(), "boolean": T.BooleanType(), "bytes": T.BinaryType()}
+
+
+def record_schema(avsc: dict) -> tuple[T.StructType, list[str]]:
+    """An Avro record schema (parsed JSON) as a Spark schema and its required fields.
+
+    A field whose type is a union with ``"null"`` is optional; any other field is
+    required. ``long`` fields with the ``timestamp-millis`` logical type stay
+    epoch milliseconds here; :func:`conform_record` turns them into timestamps.
+    """
+    fields, required = [], []
+    for f in avsc["fields"]:
+        t = f["type"]
+        optional = isinstance(t, list) and "null" in t
+        if isinstance(t, list):
+            t = next(x for x in t if x != "null")
+        base = t["type"] if isinstance(t, dict) else t
+        if base not in _AVRO_TYPES:
+            raise ValueError(f"unsupported field type {t!r} for {f['name']}")
+        fields.append(T.StructField(f["name"], _AVRO_TYPES[base], True))
+        if not optional:
+            required.append(f["name"])
+    return T.StructType(fields), required
+
+
+def _millis_fields(avsc: dict) -> set[str]:
+    out = set()
+    for f in avsc["fields"]:
+        t = f["type"]
+        for x in (t if isinstance(t, list) else [t]):
+            if isinstance(x, dict) and x.get("logicalType") == "timestamp-millis":
+                out.add(f["name"])
+    return out
+
+
+def conform_record(raw: DataFrame, avsc: dict, payload_col: str = "value", on_error: str = "quarantine") -> DataFrame:
+    """Read JSON payloads against a named record schema before loading them.
+
+    Each field is read with its declared type (a value of another JSON type reads
+    as null); a row conforms when it is a JSON object and every required field
+    is present with its type. ``timestamp-millis`` fields become timestamps.
+    """
+    schema, required = record_schema(avsc)
+    millis = _millis_fields(avsc)
+    j = F.from_json(F.col(payload_col), schema)
+    ok = object_text_ok(F.col(payload_col)) & (all_present([F.col(f"_r.{c}") for c in required])
+                                               if required else F.lit(True))
+    cols = [F.when(ok, F.timestamp_millis(F.col(f"_r.{f.name}")) if f.name in millis else F.col(f"_r.{f.name}"))
+            .alias(f.name) for f in schema.fields]
+    envelope = [c for c in raw.columns if c != payload_col]
+    out = raw.select(*envelope, F.col(payload_col), j.alias("_r")).select(
+        *envelope, F.when(ok, "ok").otherwise("failed").alias("status"), *cols,
+        F.when(~ok, F.col(payload_col)).alias("raw"))
+    return _apply_mode(out, F.col("status") == "ok", on_error, "record", F.col("raw"))

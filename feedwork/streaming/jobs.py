@@ -205,31 +205,39 @@ def run_fan_out(trx_raw: DataFrame, fx_raw: DataFrame, out_dir: str, checkpoint:
 
 # --------------------------------------------------------------------------- running count trace
 
-TRACE_SCHEMA = T.StructType([T.StructField("msg_offset", T.LongType()), T.StructField("key", T.StringType()),
-                             T.StructField("arrival_ts", T.TimestampType()), T.StructField("trx_no", T.LongType())])
-TRACE_STATE = T.StructType([T.StructField("count", T.LongType())])
+RUNNING_SCHEMA = T.StructType([T.StructField("msg_offset", T.LongType()), T.StructField("key", T.StringType()),
+                               T.StructField("arrival_ts", T.TimestampType()), T.StructField("run_count", T.LongType()),
+                               T.StructField("run_sum", T.LongType())])
+RUNNING_STATE = T.StructType([T.StructField("count", T.LongType()), T.StructField("sum", T.LongType())])
 
 
-def _trace_counts(key, chunks, state):
-    """Number this micro-batch's rows of one key after the count carried in state."""
+def _running_update(key, chunks, state):
+    """Number this micro-batch's rows of one key (and add up their values) after the state."""
     import pandas as pd
-    start = state.get[0] if state.exists else 0
+    count, total = state.get if state.exists else (0, 0)
     rows = pd.concat(list(chunks), ignore_index=True).sort_values(["arrival_ts", "msg_offset"], kind="stable")
-    rows["trx_no"] = range(start + 1, start + 1 + len(rows))
-    state.update((start + len(rows),))
-    yield rows[["msg_offset", "key", "arrival_ts", "trx_no"]]
+    rows["run_count"] = range(count + 1, count + 1 + len(rows))
+    rows["run_sum"] = total + rows["value"].fillna(0).astype("int64").cumsum()
+    state.update((count + len(rows), int(rows["run_sum"].iloc[-1]) if len(rows) else total))
+    yield rows[["msg_offset", "key", "arrival_ts", "run_count", "run_sum"]]
 
 
-def count_trace_stream(rows: DataFrame, key: str) -> DataFrame:
-    """Per-row running count per key on a stream (one output row per input row).
+def running_stream(rows: DataFrame, key: str, value: str | None = None) -> DataFrame:
+    """Per-row running count (and integer sum of ``value``) per key on a stream.
 
-    Keyed state holds one count per key. Rows of a micro-batch are numbered in
-    arrival order after the count of earlier batches, so the trace equals the
-    batch trace when batches arrive in order.
+    Keyed state holds one count and sum per key. Rows of a micro-batch are
+    numbered in arrival order after the state of earlier batches, so the trace
+    equals the batch trace when batches arrive in order. The key is carried as text.
     """
-    keyed_rows = rows.select("msg_offset", F.col(key).alias("key"), "arrival_ts")
+    v = F.col(value).cast("bigint") if value else F.lit(0).cast("bigint")
+    keyed_rows = rows.select("msg_offset", F.col(key).cast("string").alias("key"), "arrival_ts", v.alias("value"))
     return keyed_rows.groupBy("key").applyInPandasWithState(
-        _trace_counts, TRACE_SCHEMA, TRACE_STATE, "append", "NoTimeout")
+        _running_update, RUNNING_SCHEMA, RUNNING_STATE, "append", "NoTimeout")
+
+
+def count_trace_stream(rows: DataFrame, key: str) -> DataFrame:
+    """Per-row running count per key on a stream (one output row per input row)."""
+    return running_stream(rows, key).select("msg_offset", "key", "arrival_ts", F.col("run_count").alias("trx_no"))
 
 
 def run_count_trace(rows: DataFrame, key: str, out_dir: str, checkpoint: str, type_label: str,

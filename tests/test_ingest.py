@@ -114,3 +114,26 @@ def test_ticket_lines(spark):
     assert [r.status for r in parsed] == ["skipped", "ok", "bad", "bad", "skipped", "skipped"]
     ok = parsed[1]
     assert (ok.creditcardtype, ok.fx, ok.amount, ok.gamename) == ("Visa", "CHF", 12.5, "A v B")
+
+
+def test_conform_record_against_record_schema(spark):
+    # a made-up record schema in the Avro layout
+    avsc = {"type": "record", "name": "reading", "fields": [
+        {"name": "sensor_ts", "type": {"type": "long", "logicalType": "timestamp-millis"}},
+        {"name": "sensor_id", "type": "int"}, {"name": "temp", "type": "int"},
+        {"name": "city", "type": ["null", "string"]}]}
+    values = [json.dumps({"sensor_ts": 1714968000000, "sensor_id": 5, "temp": 3, "city": "X"}),
+              json.dumps({"sensor_ts": 1714968000000, "sensor_id": 5, "temp": 3}),
+              json.dumps({"sensor_ts": 1714968000000, "sensor_id": 5, "temp": "3"}),
+              json.dumps({"sensor_id": 5, "temp": 3}), "{bad"]
+    out = ingest.conform_record(envelope_rows(spark, values), avsc).orderBy("msg_offset").collect()
+    assert [r.status for r in out] == ["ok", "ok", "failed", "failed", "failed"]
+    assert str(out[0].sensor_ts) == "2024-05-06 04:00:00" and out[1].city is None
+    assert out[2].raw is not None and out[2].temp is None
+
+
+def test_ingest_json_keeps_payload(spark):
+    from pyspark.sql import types as T
+    values = ['{"fx": "CHF", "extra": [1, 2]}', "oops", None]
+    out = ingest.ingest_json(envelope_rows(spark, values), {"fx": T.StringType()}).collect()
+    assert [(r.fx, r.value) for r in out] == [("CHF", '{"fx": "CHF", "extra": [1, 2]}')]

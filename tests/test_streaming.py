@@ -167,3 +167,16 @@ def test_running_totals_stream_resume(spark):
     lines = [json.loads(r.value) for r in spark.read.text(os.path.join(out, "topic")).collect()]
     assert {m["type"] for m in lines} == {"result_totals"}
     assert sorted(m["trx_count"] for m in lines if m["cc_type"] == "Visa") == [2, 3]
+
+
+def test_running_count_sum_stream(spark):
+    root = tempfile.mkdtemp(prefix="runsum-")
+    rows = spark.createDataFrame([(i, T0 + dt.timedelta(seconds=i), 1, v) for i, v in enumerate([3, 5, 7, 4, 2, 4])],
+                                 "msg_offset bigint, arrival_ts timestamp, sensor_id int, sensor_0 int")
+    rows.coalesce(1).write.parquet(os.path.join(root, "src", "p=1"))
+    src = spark.readStream.schema(rows.schema).parquet(os.path.join(root, "src"))
+    q = (jobs.running_stream(src, "sensor_id", "sensor_0").writeStream.format("memory").queryName("runsum")
+         .option("checkpointLocation", os.path.join(root, "ckpt")).trigger(availableNow=True).start())
+    jobs._run(q)
+    got = [(r.run_count, r.run_sum) for r in spark.table("runsum").orderBy("msg_offset").collect()]
+    assert got == [(1, 3), (2, 8), (3, 15), (4, 19), (5, 21), (6, 25)]
