@@ -278,3 +278,73 @@ def read_running_totals(spark: SparkSession, out_dir: str, keys: list[str]) -> D
     """The totals after the last published update of each key."""
     rows = keyed.read_batches(spark, os.path.join(out_dir, "totals"))
     return keyed.latest_per_key(rows, keys, ["batch_id"]).drop("batch_id")
+
+
+# --------------------------------------------------------------------------- as-of rate join on streams
+
+ASOF_ITEM = "key string, t timestamp, kind int, offset bigint, rate double, ref string"
+ASOF_OUT = T.StructType([T.StructField("key", T.StringType()), T.StructField("trx_offset", T.LongType()),
+                         T.StructField("payment_ts", T.TimestampType()), T.StructField("fx_offset", T.LongType()),
+                         T.StructField("fx_ts", T.TimestampType()), T.StructField("fx_rate", T.DoubleType()),
+                         T.StructField("ref", T.StringType())])
+ASOF_STATE = T.StructType([T.StructField("latest", T.StringType()), T.StructField("pending", T.StringType())])
+
+
+def _asof_update(key, chunks, state):
+    """Settle, in time order, every held payment and rate that the watermark has passed.
+
+    State keeps the newest settled rate and the items still ahead of the
+    watermark (as JSON text). A payment is settled with the newest rate at or
+    before its time; rates come first on equal times and a greater offset wins.
+    """
+    import json
+
+    import pandas as pd
+    latest, pending = (None, [])
+    if state.exists:
+        latest = json.loads(state.get[0]) if state.get[0] else None
+        pending = json.loads(state.get[1]) if state.get[1] else []
+    if not state.hasTimedOut:
+        for pdf in chunks:
+            for r in pdf.itertuples(index=False):
+                pending.append([int(r.t.value // 1000), int(r.kind), int(r.offset),
+                                None if pd.isna(r.rate) else float(r.rate), r.ref])
+    watermark_us = state.getCurrentWatermarkMs() * 1000
+    pending.sort(key=lambda x: (x[0], x[1], x[2]))
+    out, keep = [], []
+    for item in pending:
+        t, kind, offset, rate, ref = item
+        if t > watermark_us:
+            keep.append(item)
+        elif kind == 0:
+            latest = [t, offset, rate]
+        else:
+            out.append((key[0], offset, pd.Timestamp(t, unit="us"), None if latest is None else latest[1],
+                        None if latest is None else pd.Timestamp(latest[0], unit="us"),
+                        None if latest is None else latest[2], ref))
+    if keep:
+        state.update((json.dumps(latest) if latest else None, json.dumps(keep)))
+        state.setTimeoutTimestamp(max(keep[0][0] // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+    elif latest is not None:
+        state.update((json.dumps(latest), None))
+    yield pd.DataFrame(out, columns=[f.name for f in ASOF_OUT.fields])
+
+
+def latest_rate_stream(trx: DataFrame, rates: DataFrame, lateness: str = "1 hour") -> DataFrame:
+    """Each streamed payment with the newest rate of its pair at or before its time.
+
+    Payments and rates are merged into one keyed stream per currency pair; a
+    payment is emitted once the watermark (``lateness`` behind the newest event
+    time) has passed it, so every rate that can precede it has arrived. The
+    rate is null when none precedes it. State per pair is the newest rate plus
+    the items inside the lateness horizon.
+    """
+    pay = trx.select(F.concat_ws("_", "fx", "fx_account").alias("key"), F.col("event_ts").alias("t"),
+                     F.lit(1).alias("kind"), F.col("msg_offset").alias("offset"),
+                     F.lit(None).cast("double").alias("rate"), F.col("cc_id").alias("ref"))
+    tick = rates.select(F.concat_ws("_", "fx", "fx_target").alias("key"), F.col("fx_ts").alias("t"),
+                        F.lit(0).alias("kind"), F.col("msg_offset").alias("offset"), F.col("fx_rate").alias("rate"),
+                        F.lit(None).cast("string").alias("ref"))
+    merged = pay.unionByName(tick).withWatermark("t", lateness)
+    return merged.groupBy("key").applyInPandasWithState(_asof_update, ASOF_OUT, ASOF_STATE, "append",
+                                                        "EventTimeTimeout")

@@ -180,3 +180,23 @@ def test_running_count_sum_stream(spark):
     jobs._run(q)
     got = [(r.run_count, r.run_sum) for r in spark.table("runsum").orderBy("msg_offset").collect()]
     assert got == [(1, 3), (2, 8), (3, 15), (4, 19), (5, 21), (6, 25)]
+
+
+def test_latest_rate_stream_matches_batch_asof(spark):
+    root = tempfile.mkdtemp(prefix="asofs-")
+
+    def ms(sec):
+        return int((T0 + dt.timedelta(seconds=sec) - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
+    pays = payment_rows(0, [payment(0, "a", 5, 0), payment(1, "b", 5, 4), payment(2, "c", 5, 5)])
+    pays += payment_rows(3, [payment(3, "z", 5, 20000)])  # far-future payment closes every earlier one
+    ticks = [(10 + i, 0, T0, json.dumps({"fx_ts": ms(s), "fx": "CHF", "fx_target": "EUR", "fx_rate": r}))
+             for i, (s, r) in enumerate([(1, 1.1), (5, 1.2), (5, 1.3), (20000, 9.9)])]
+    land(spark, os.path.join(root, "trx"), "p=1", pays)
+    land(spark, os.path.join(root, "fx"), "p=1", ticks)
+    trx = ingest.payments(read_topic(spark, os.path.join(root, "trx")))
+    rates = ingest.ingest_rates(read_topic(spark, os.path.join(root, "fx")), "drop")
+    q = (jobs.latest_rate_stream(trx, rates, "10 seconds").writeStream.format("memory").queryName("asof_stream")
+         .option("checkpointLocation", os.path.join(root, "ckpt")).trigger(availableNow=True).start())
+    jobs._run(q)
+    got = {r.trx_offset: r.fx_offset for r in spark.table("asof_stream").collect()}
+    assert got == {0: None, 1: 10, 2: 12}
