@@ -17,8 +17,24 @@ from pyspark.sql import DataFrame
 from feedwork.session import run_dir
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once under a new run folder and return the Parquet read of it."""
+#: Estimated input size above which parsed rows are staged; below it, parsing
+#: the input again in each branch is cheaper than a write and a read.
+STAGE_MIN_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (file sizes scaled to the columns read)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def stage(df: DataFrame, name: str, min_bytes: int = STAGE_MIN_BYTES) -> DataFrame:
+    """Write ``df`` once under a new run folder and return the Parquet read of it.
+
+    When the optimizer estimates ``df`` below ``min_bytes`` it is returned
+    unchanged: small inputs are re-read faster than they are staged.
+    """
+    if estimated_bytes(df) < min_bytes:
+        return df
     spark = df.sparkSession
     path = os.path.join(run_dir(spark, f"stage-{name}"), name)
     df.write.mode("errorifexists").parquet(path)
