@@ -220,3 +220,16 @@ SELECT msg_offset, event_ts, cc_id, cc_type, shop_id, shop_name, fx, fx_account,
        CAST(event_ts AS DATE) AS event_date, CAST(hour(event_ts) AS INTEGER) AS event_hour
 FROM payments
 """
+
+#: Components of the card-shop graph: every node reachable from a node, then the smallest name.
+CARD_SHOP_COMPONENTS = VALID_PAYMENTS.replace("WITH _obj", "WITH RECURSIVE _obj", 1) + """
+, _e AS (
+  SELECT DISTINCT 'card:' || cc_id AS a, 'shop:' || CAST(shop_id AS VARCHAR) AS b FROM payments
+), _u AS (SELECT a, b FROM _e UNION SELECT b, a FROM _e
+), _r(node, label) AS (
+  SELECT a, a FROM _u
+  UNION
+  SELECT u.b, r.label FROM _r r JOIN _u u ON u.a = r.node
+), _c AS (SELECT node, min(label) AS component FROM _r GROUP BY node)
+SELECT node, component, count(*) OVER (PARTITION BY component) AS size FROM _c
+"""
