@@ -51,7 +51,8 @@ def denoise(tags: DataFrame, size: str = "30 seconds", method: str = "fold", key
         raise ValueError("method must be 'fold' or 'mean'")
     keyed = tags.withColumn("_ws", F.window(time_col, size).start)
     rank = F.row_number().over(Window.partitionBy(key, "_ws").orderBy(F.desc("arrival_ts"), F.desc("msg_offset")))
-    tail = keyed.withColumn("_m", rank - 1).where(F.col("_m") < FOLD_TAIL).select(key, "_ws", "_m", value)
+    tail = (keyed.withColumn("_rn", rank).where(F.col("_rn") <= FOLD_TAIL)
+            .select(key, "_ws", (F.col("_rn") - 1).alias("_m"), value))
     counted = base.select(key, F.col("w.start").alias("_ws"), "readings", "first_ts")
     weighted = tail.join(counted, [key, "_ws"]).withColumn(
         "_term", F.col(value) * _fold_weight(F.col("readings"), F.col("_m")))

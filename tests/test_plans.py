@@ -44,3 +44,13 @@ def test_scans_prune_columns(spark, base):
     text = plan(payments.card_fraud_alerts(spark, base))
     read_schema = [line for line in text.splitlines() if "ReadSchema" in line][0]
     assert "kafka_partition" not in read_schema and "value" in read_schema
+
+
+def test_fold_keeps_window_tails_before_the_shuffle(spark, base):
+    text = plan(tags.tag_denoise_fold(spark, base))
+    assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_windowed_alerts_aggregate_partially(spark, base):
+    text = plan(payments.card_fraud_alerts(spark, base))
+    assert "partial_count_if" in text or "partial_count" in text
