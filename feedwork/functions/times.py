@@ -43,11 +43,23 @@ def window_start(ts: Column, size: str | int) -> Column:
 
 
 def hour_start(ts: Column) -> Column:
-    return F.date_trunc("hour", ts)
+    """Start of the UTC hour holding ``ts`` (independent of the session time zone)."""
+    return window_start(ts, "1 hour")
 
 
 def minute_start(ts: Column) -> Column:
-    return F.date_trunc("minute", ts)
+    """Start of the UTC minute holding ``ts``."""
+    return window_start(ts, "1 minute")
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of ``ts`` in UTC."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """Hour of day (0-23) of ``ts`` in UTC."""
+    return F.pmod(F.floor(F.unix_micros(ts) / 3_600_000_000), F.lit(24)).cast("int")
 
 
 def arrival_order() -> list[Column]:

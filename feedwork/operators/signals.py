@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from feedwork.functions.times import minute_start
 from feedwork.operators import running
 
 #: Rows from the end of a window that carry weight in the running fold; the
@@ -68,7 +69,7 @@ def resample_minutes(tags: DataFrame, key: str = "tagname", time_col: str = "ts"
     last earlier mean forward (``filled``). The grid has one row per key and
     minute, so its size follows the time span, not the data volume.
     """
-    per_min = (tags.groupBy(key, F.date_trunc("minute", time_col).alias("minute_start"))
+    per_min = (tags.groupBy(key, minute_start(F.col(time_col)).alias("minute_start"))
                .agg(F.count(F.lit(1)).alias("readings"), F.avg(value).alias("_mean")))
     span = per_min.groupBy(key).agg(F.min("minute_start").alias("_lo"), F.max("minute_start").alias("_hi"))
     grid = span.select(key, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MINUTE"))).alias("minute_start"))

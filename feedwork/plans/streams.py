@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwork.functions.times import utc_date, utc_hour
 from feedwork.operators import ingest
 from feedwork.plans.road import TABLE_COLUMNS, enrich_traffic
 from feedwork.session import run_dir
@@ -91,7 +92,7 @@ def land_payments(raw: DataFrame, out: str, trigger: dict | None = None):
         try:
             good = batch.where(F.col("status") == "ok").select(
                 *PAYMENT_TABLE_COLUMNS[:-2], "arrival_ts",
-                F.to_date("event_ts").alias("event_date"), F.hour("event_ts").alias("event_hour"))
+                utc_date(F.col("event_ts")).alias("event_date"), utc_hour(F.col("event_ts")).alias("event_hour"))
             keyed.insert_new_keys(good, batch_id, table, rejects, ["msg_offset"], ["arrival_ts"],
                                   partition_by=["event_date", "event_hour"])
             keyed.write_batch(batch.where(F.col("status") == "bad").select("msg_offset", "arrival_ts", "reason", "raw"),
@@ -123,7 +124,7 @@ def load_road_readings(raw: DataFrame, sites: DataFrame, out: str, trigger: dict
         batch = batch.persist()
         try:
             good = enrich_traffic(batch.where(F.col("status") == "ok"), sites).select(
-                *TABLE_COLUMNS, "arrival_ts", "msg_offset", F.to_date("sensor_ts").alias("event_date"))
+                *TABLE_COLUMNS, "arrival_ts", "msg_offset", utc_date(F.col("sensor_ts")).alias("event_date"))
             keyed.insert_new_keys(good, batch_id, table, rejects, ["sensor_id", "sensor_ts"],
                                   ["arrival_ts", "msg_offset"], partition_by=["event_date"])
             keyed.write_batch(batch.where(F.col("status") != "ok").select("msg_offset", "arrival_ts", "raw"),
