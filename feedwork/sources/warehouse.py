@@ -17,10 +17,22 @@ def ddl_columns(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def _table_type(spark: SparkSession, name: str) -> str | None:
+    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+
+
 def external_table(spark: SparkSession, name: str, schema: T.StructType, path: str, header: bool = False,
                    fmt: str = "csv") -> DataFrame:
-    """(Re)register ``name`` over the files at ``path`` with a declared schema and scan it by name."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """(Re)register ``name`` over the files at ``path`` with a declared schema and scan it by name.
+
+    An existing external registration is replaced (its files stay); an existing
+    managed table of that name is left alone and an error is raised.
+    """
+    kind = _table_type(spark, name)
+    if kind is not None and kind.upper() != "EXTERNAL":
+        raise ValueError(f"{name} exists as a {kind} table; not replacing it")
+    if kind is not None:
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE {name} ({ddl_columns(schema)}) USING {fmt} "
               f"OPTIONS (header '{str(header).lower()}') LOCATION '{path}'")
     return spark.table(name)
@@ -44,9 +56,12 @@ def promote_to_orc(df: DataFrame, name: str) -> DataFrame:
 
 
 def save_table(df: DataFrame, name: str, fmt: str = "parquet", partition_by: Iterable[str] = (),
-               path: str | None = None) -> DataFrame:
-    """Write ``df`` as table ``name`` (replacing it), optionally partitioned and external at ``path``."""
-    w = df.write.format(fmt).mode("overwrite")
+               path: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as the new table ``name``, optionally partitioned and external at ``path``.
+
+    ``mode="ignore"`` keeps an existing table as it is (a rerun then changes nothing).
+    """
+    w = df.write.format(fmt).mode(mode)
     parts = list(partition_by)
     if parts:
         w = w.partitionBy(*parts)
@@ -65,7 +80,8 @@ def refresh(spark: SparkSession, name: str) -> DataFrame:
 def overwrite_partitions(df: DataFrame, table: str) -> None:
     """Replace only the partitions present in ``df``; columns are matched by name.
 
-    Dynamic partition overwrite: partitions absent from ``df`` keep their rows.
+    Dynamic partition overwrite: partitions absent from ``df`` keep their rows;
+    the files of the partitions present are replaced, as a partitioned load intends.
     """
     spark = df.sparkSession
     target_cols = spark.table(table).columns
@@ -91,6 +107,9 @@ def retain_partitions(spark: SparkSession, table: str, column: str, keep: Iterab
     Spark rejects inequality in a partition spec, so each partition is dropped by equality.
     The table must be external, so that dropping a partition keeps its files.
     """
+    kind = _table_type(spark, table)
+    if kind is None or kind.upper() != "EXTERNAL":
+        raise ValueError(f"{table} must be an external table, so that detached partitions keep their files")
     keep_s = {str(k) for k in keep}
     for spec in partitions(spark, table):
         if spec[column] not in keep_s:

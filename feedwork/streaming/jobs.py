@@ -51,8 +51,8 @@ def run_fraud_alerts(raw: DataFrame, out_dir: str, checkpoint: str, size: str =
     """Start the fraud job: alerts go to a keyed alert table and, as JSON, to a topic folder.
 
     Each micro-batch writes its updated alerts (``trx_no > 1``) to its own
-    folder, so a replayed batch overwrites instead of repeating. Returns the
-    running query.
+    attempt folder; readers take one committed attempt per batch, so a replayed
+    batch never repeats. Returns the running query.
     """
     alerts = fraud_alert_stream(raw, size, at_least, lateness)
     table, topic = os.path.join(out_dir, "alerts"), os.path.join(out_dir, "topic")
@@ -61,7 +61,7 @@ def run_fraud_alerts(raw: DataFrame, out_dir: str, checkpoint: str, size: str =
         hits = batch.where(F.col("trx_no") > 1)
         keyed.write_batch(hits, table, batch_id)
         text = exports.export_results(hits, type_label, ["window_start", "cc_id", "trx_no"], ["window_start"])
-        hits.select(text.alias("value")).write.mode("overwrite").text(os.path.join(topic, f"batch_id={batch_id}"))
+        keyed.write_batch(hits.select(text.alias("value")), topic, batch_id, fmt="text")
 
     return (alerts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(publish).trigger(**(trigger or {"availableNow": True})).start())
@@ -117,19 +117,19 @@ def run_sensor_count_archive(raw: DataFrame, out_dir: str, checkpoint: str, inte
 
     Rows landed twice are read once (de-duplicated within ``dedupe_horizon`` of
     arrival time). Every trigger (``interval``) writes the updated counts of
-    that batch to its own folder, rolled into files of at most ``max_records``
-    lines named ``<prefix><batch>-<n><suffix>``; a replayed batch rewrites its
-    folder, so no line is duplicated.
+    that batch to its own attempt folder, rolled into files of at most
+    ``max_records`` lines named ``<prefix><batch>-<n><suffix>``; a replayed batch
+    writes a new attempt and readers take one committed attempt per batch, so no
+    line is read twice.
     """
     spark = raw.sparkSession
     readings = ingest.sensors(raw.withWatermark("arrival_ts", dedupe_horizon))
     counts = readings.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("msg_no"))
 
     def archive(batch: DataFrame, batch_id: int) -> None:
-        folder = os.path.join(out_dir, f"batch_id={batch_id}")
         text = exports.export_results(batch, type_label, ["sensor_id", "msg_no"])
-        batch.select(text.alias("value")).write.mode("overwrite").option("maxRecordsPerFile", max_records) \
-            .option("encoding", "UTF-8").text(folder)
+        folder = keyed.write_batch(batch.select(text.alias("value")), out_dir, batch_id, fmt="text",
+                                   options={"maxRecordsPerFile": str(max_records), "encoding": "UTF-8"})
         _rename_parts(spark, folder, prefix, suffix, batch_id)
 
     return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(archive)
@@ -138,7 +138,7 @@ def run_sensor_count_archive(raw: DataFrame, out_dir: str, checkpoint: str, inte
 
 def read_sensor_archive(spark: SparkSession, out_dir: str) -> DataFrame:
     """Archived lines resolved to the newest count per sensor."""
-    lines = spark.read.text(out_dir)
+    lines = keyed.read_batches(spark, out_dir, fmt="text")
     parsed = lines.select(F.from_json("value", "sensor_id int, msg_no bigint").alias("j")).select("j.*")
     return parsed.groupBy("sensor_id").agg(F.max("msg_no").alias("msg_no"))
 
@@ -257,9 +257,9 @@ def run_running_totals(rows: DataFrame, keys: list[str], aggs: dict, out_dir: st
     """Keep running totals per key and publish every update as JSON led by a type label.
 
     Update mode emits only the keys a micro-batch changed; each batch writes
-    them to its own folder of the totals table and of the topic folder, so a
-    replay rewrites instead of repeating, and a restart resumes from the
-    checkpointed state without recounting.
+    them to its own attempt folder of the totals table and of the topic folder,
+    so a replay never repeats, and a restart resumes from the checkpointed state
+    without recounting.
     """
     totals = rows.groupBy(*keys).agg(*[agg.alias(name) for name, agg in aggs.items()])
     table, topic = os.path.join(out_dir, "totals"), os.path.join(out_dir, "topic")
@@ -268,7 +268,7 @@ def run_running_totals(rows: DataFrame, keys: list[str], aggs: dict, out_dir: st
     def publish(batch: DataFrame, batch_id: int) -> None:
         keyed.write_batch(batch, table, batch_id)
         text = exports.export_results(batch, type_label, fields)
-        batch.select(text.alias("value")).write.mode("overwrite").text(os.path.join(topic, f"batch_id={batch_id}"))
+        keyed.write_batch(batch.select(text.alias("value")), topic, batch_id, fmt="text")
 
     return (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(publish).trigger(**(trigger or {"availableNow": True})).start())

@@ -1,8 +1,10 @@
 """Keyed tables on plain Parquet, written from ``foreachBatch``.
 
 Parquet has no keys or transactions, so each micro-batch writes its own folder
-``batch_id=<n>`` (overwritten if the batch is replayed after a failure, which
-makes every write idempotent) and readers resolve keys across folders:
+``batch_id=<n>/attempt=<id>``; a batch replayed after a failure writes a new
+attempt next to the old one (nothing is ever deleted), and readers take the
+newest committed attempt of each batch, which makes every write idempotent.
+Readers then resolve keys across batches:
 
 * an *upsert* table keeps, per key, the row that is greatest in a given order,
   so a late row older than the stored one never wins;
@@ -18,6 +20,8 @@ point; compaction (rewriting the resolved table) bounds the number of folders.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,22 +36,45 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write (or rewrite) the folder of one micro-batch."""
-    w = df.write.mode("overwrite")
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = (), fmt: str = "parquet",
+                options: dict | None = None) -> str:
+    """Write one attempt of one micro-batch into a new folder; returns that folder."""
+    attempt = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    target = os.path.join(path, f"batch_id={batch_id}", f"attempt={attempt}")
+    w = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(os.path.join(path, f"batch_id={batch_id}"))
+    w.save(target)
+    return target
 
 
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """All batch folders of a table, with their ``batch_id``; ``None`` when nothing was written."""
+def committed_attempts(spark: SparkSession, path: str) -> list[str]:
+    """The newest committed attempt folder of every batch under ``path`` (catalogue metadata only)."""
     if not _exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    pattern = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "batch_id=*", "attempt=*", "_SUCCESS"))
+    statuses = pattern.getFileSystem(conf).globStatus(pattern) or []
+    newest: dict[str, str] = {}
+    for st in statuses:
+        folder = st.getPath().getParent()
+        batch = folder.getParent().toString()
+        if batch not in newest or folder.getName() > newest[batch].rsplit("/", 1)[1]:
+            newest[batch] = folder.toString()
+    return sorted(newest.values())
+
+
+def read_batches(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
+    """All committed batches of a table, with their ``batch_id``; ``None`` when nothing was written."""
+    folders = committed_attempts(spark, path)
+    if not folders:
         return None
-    reader = spark.read.option("basePath", path)
+    reader = spark.read.format(fmt).option("basePath", path)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    df = reader.load(folders)
+    return df.drop("attempt") if "attempt" in df.columns else df
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

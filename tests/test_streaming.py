@@ -45,7 +45,7 @@ def test_fraud_alerts_resume_without_loss_or_repeat(spark):
     expect = sorted((str(r.window_start), r.cc_id, r.trx_no)
                     for r in windows.card_fraud_alerts(ingest.payments(all_rows)).collect())
     assert got == expect and len(got) == 3
-    topic = [json.loads(line.value) for line in spark.read.text(os.path.join(out, "topic")).collect()]
+    topic = [json.loads(line.value) for line in keyed.read_batches(spark, os.path.join(out, "topic"), fmt="text").collect()]
     assert {m["type"] for m in topic} == {"result_card_fraud_alerts"}
 
 
@@ -74,6 +74,7 @@ def test_insert_only_table_replay_and_rejects(spark):
     b0 = spark.createDataFrame([(1, "first", T0), (1, "again", T0 + dt.timedelta(seconds=1)), (2, "x", T0)], schema)
     keyed.insert_new_keys(b0, 0, table, rejects, ["k"], ["arrival_ts"])
     keyed.insert_new_keys(b0, 0, table, rejects, ["k"], ["arrival_ts"])  # replay of batch 0
+    assert len(keyed.committed_attempts(spark, table)) == 1
     b1 = spark.createDataFrame([(1, "late", T0 + dt.timedelta(seconds=5)), (3, "y", T0)], schema)
     keyed.insert_new_keys(b1, 1, table, rejects, ["k"], ["arrival_ts"])
     stored = {r.k: r.v for r in keyed.read_inserted(spark, table).collect()}
@@ -164,7 +165,7 @@ def test_running_totals_stream_resume(spark):
            for r in jobs.read_running_totals(spark, out, ["cc_type", "fx"]).collect()]
     batch = reports.sum_per_card_currency(ingest.payments(spark.createDataFrame(first + second, ENVELOPE)))
     assert got == [(r.cc_type, r.fx, r.trx_count, float(r.amount_total)) for r in batch.collect()]
-    lines = [json.loads(r.value) for r in spark.read.text(os.path.join(out, "topic")).collect()]
+    lines = [json.loads(r.value) for r in keyed.read_batches(spark, os.path.join(out, "topic"), fmt="text").collect()]
     assert {m["type"] for m in lines} == {"result_totals"}
     assert sorted(m["trx_count"] for m in lines if m["cc_type"] == "Visa") == [2, 3]
 
