@@ -197,3 +197,17 @@ def test_connected_components_match_union_find(spark):
         if ra != rb:
             parent[max(ra, rb)] = min(ra, rb)
     assert got == {n: find(n) for n in got}
+
+
+def test_running_count_trace_and_latest(spark):
+    rows = [(i, T0 + dt.timedelta(seconds=i), s) for i, s in enumerate(["a", "b", "a"])]
+    df = spark.createDataFrame(rows, "msg_offset bigint, arrival_ts timestamp, shop_name string")
+    each = running.sequence_index(df, ["shop_name"], ["arrival_ts", "msg_offset"], running.second_bucket("arrival_ts"))
+    assert sorted((r.shop_name, r.idx) for r in each.collect()) == [("a", 1), ("a", 2), ("b", 1)]
+    latest = each.groupBy("shop_name").agg(F.max("idx").alias("n"))
+    assert sorted((r.shop_name, r.n) for r in latest.collect()) == [("a", 2), ("b", 1)]
+
+
+def test_threshold_boundary(spark):
+    df = spark.createDataFrame([(1, 49), (2, 50)], "msg_offset int, sensor_0 int")
+    assert [r.msg_offset for r in routing.sensor_threshold(df).collect()] == [2]
