@@ -67,3 +67,17 @@ SELECT fx, fx_target, arg_max(fx_ts, (fx_ms, msg_offset)) AS fx_ts, arg_max(fx_r
        arg_max(msg_offset, (fx_ms, msg_offset)) AS fx_offset
 FROM rates GROUP BY 1, 2
 """
+
+#: Closing-rate products around every currency cycle A->B->C->A with all legs in the minute.
+RATE_TRIANGLES = VALID_PAYMENTS + VALID_RATES + """
+, bars AS (
+  SELECT fx, fx_target, date_trunc('minute', fx_ts) AS minute_start, arg_max(fx_rate, (fx_ms, msg_offset)) AS close
+  FROM rates GROUP BY 1, 2, 3
+)
+SELECT ab.minute_start, ab.fx AS fx_a, ab.fx_target AS fx_b, bc.fx_target AS fx_c,
+       ab.close * bc.close * ca.close AS product, ab.close * bc.close * ca.close - 1.0 AS deviation
+FROM bars ab
+JOIN bars bc ON bc.fx = ab.fx_target AND bc.minute_start = ab.minute_start
+JOIN bars ca ON ca.fx = bc.fx_target AND ca.fx_target = ab.fx AND ca.minute_start = ab.minute_start
+WHERE ab.fx < ab.fx_target AND ab.fx < bc.fx_target
+"""
