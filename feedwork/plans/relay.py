@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwork.operators import dedup, ingest, running
-from feedwork.operators.exports import export_results
 from feedwork.sources.landed import load
 from feedwork.sources.staging import stage
 

@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from conftest import envelope_rows
