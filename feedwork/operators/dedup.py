@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from feedwork.functions.times import duration_ms
+
 
 def first_copies(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("arrival_ts", "msg_offset"),
                  copies_col: str = "copies") -> DataFrame:
@@ -25,13 +27,37 @@ def first_copies(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("ar
 
 
 def drop_retries(stream: DataFrame, keys: Sequence[str], horizon: str = "10 minutes",
-                 time_col: str = "arrival_ts") -> DataFrame:
-    """Streaming de-duplication: the first copy of each key within ``horizon``.
+                 time_col: str = "arrival_ts", order: Sequence[str] = ("arrival_ts", "msg_offset")) -> DataFrame:
+    """Streaming de-duplication: the first copy of each key in ``order``, copies within ``horizon`` dropped.
 
-    State for a key is dropped once the watermark has moved ``horizon`` past it,
-    so memory stays bounded by the retry horizon.
+    Keyed state remembers a delivered key until the watermark (``horizon``
+    behind the newest arrival) passes its last copy, so memory stays bounded by
+    the retry horizon. Inside a micro-batch the copies of a key are ordered
+    explicitly, so the earliest one is delivered.
     """
-    return stream.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark(list(keys))
+    keys = list(keys)
+    order = list(order)
+    schema = stream.schema
+    state_schema = "last_ms long"
+    horizon_ms = duration_ms(horizon)
+
+    def first_copy(key, chunks, state):
+        import pandas as pd
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
+        last_ms = int(rows[time_col].max().value // 1_000_000)
+        if not state.exists:
+            yield rows.iloc[:1][[f.name for f in schema.fields]]
+        previous = state.get[0] if state.exists else last_ms
+        newest = max(previous, last_ms)
+        state.update((newest,))
+        state.setTimeoutTimestamp(max(newest + horizon_ms, state.getCurrentWatermarkMs() + 1))
+
+    watermarked = stream.withWatermark(time_col, horizon)
+    return watermarked.groupBy(*keys).applyInPandasWithState(first_copy, schema, state_schema, "append",
+                                                             "EventTimeTimeout")
 
 
 def repeated(df: DataFrame, key: str, order: Sequence[str] = ("arrival_ts", "msg_offset")) -> DataFrame:
