@@ -1,3 +1,7 @@
+"""Ingestion of every feed: good rows, each kind of bad row, and the three error modes."""
+
+# All payment, rate, sensor, tag, relay and ticket messages in this module are made up for the test.
+
 import json
 
 import pytest

@@ -1,5 +1,7 @@
 """Small hand-worked cases for the window, routing, running and signal operators."""
 
+# All payments, readings and rates in this module are made up for the test.
+
 import datetime as dt
 import random
 from decimal import Decimal

@@ -1,5 +1,7 @@
 """Topic sinks, stream de-duplication, CSV scans and text outputs of enriched messages."""
 
+# All rows in this module are made up for the test.
+
 import csv
 import datetime as dt
 import io

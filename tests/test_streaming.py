@@ -1,5 +1,7 @@
 """Streaming jobs: results equal the batch jobs, and stops and restarts neither lose nor repeat rows."""
 
+# All messages in this module are made up for the test.
+
 import datetime as dt
 import json
 import os
