@@ -111,9 +111,10 @@ def retain_partitions(spark: SparkSession, table: str, column: str, keep: Iterab
     if kind is None or kind.upper() != "EXTERNAL":
         raise ValueError(f"{table} must be an external table, so that detached partitions keep their files")
     keep_s = {str(k) for k in keep}
-    for spec in partitions(spark, table):
-        if spec[column] not in keep_s:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = {spec[column]!r})")
+    doomed = [spec[column] for spec in partitions(spark, table) if spec[column] not in keep_s]
+    for i in range(0, len(doomed), 500):
+        specs = ", ".join(f"PARTITION ({column} = {v!r})" for v in doomed[i:i + 500])
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
 
 
 def recover_partitions(spark: SparkSession, table: str) -> None:
