@@ -14,7 +14,8 @@ Readers then resolve keys across batches:
   means a replayed batch never rejects its own rows.
 
 The reads do the merge, so the tables stay correct under restarts at any
-point; compaction (rewriting the resolved table) bounds the number of folders.
+point; :func:`compact` writes the resolved table as a snapshot so that reads
+stop scanning the batches it covers.
 """
 
 from __future__ import annotations
@@ -48,13 +49,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     return target
 
 
-def committed_attempts(spark: SparkSession, path: str) -> list[str]:
-    """The newest committed attempt folder of every batch under ``path`` (catalogue metadata only)."""
+def committed_attempts(spark: SparkSession, path: str, level: str = "batch_id") -> list[str]:
+    """The newest committed attempt folder of every batch under ``path`` (file-system metadata only)."""
     if not _exists(spark, path):
         return []
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    pattern = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "batch_id=*", "attempt=*", "_SUCCESS"))
+    pattern = jvm.org.apache.hadoop.fs.Path(os.path.join(path, f"{level}=*", "attempt=*", "_SUCCESS"))
     statuses = pattern.getFileSystem(conf).globStatus(pattern) or []
     newest: dict[str, str] = {}
     for st in statuses:
@@ -65,16 +66,64 @@ def committed_attempts(spark: SparkSession, path: str) -> list[str]:
     return sorted(newest.values())
 
 
+def _batch_of(folder: str) -> int:
+    return int(folder.rsplit("/batch_id=", 1)[1].split("/", 1)[0])
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """``(through_batch, folder)`` of the newest committed compaction of a table, if any."""
+    snaps = committed_attempts(spark, os.path.join(path, "_snapshot"), level="through")
+    if not snaps:
+        return None
+    best = max(snaps, key=lambda f: int(f.rsplit("/through=", 1)[1].split("/", 1)[0]))
+    return int(best.rsplit("/through=", 1)[1].split("/", 1)[0]), best
+
+
 def read_batches(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
-    """All committed batches of a table, with their ``batch_id``; ``None`` when nothing was written."""
+    """All committed batches of a table, with their ``batch_id``; ``None`` when nothing was written.
+
+    After a compaction, the snapshot stands for every batch it covers (as one
+    batch with the last covered id) and only later batches are read besides it.
+    """
     folders = committed_attempts(spark, path)
-    if not folders:
+    snap = latest_snapshot(spark, path) if fmt == "parquet" else None
+    if snap is not None:
+        folders = [f for f in folders if _batch_of(f) > snap[0]]
+    parts = []
+    if folders:
+        reader = spark.read.format(fmt).option("basePath", path)
+        if schema is not None:
+            reader = reader.schema(schema)
+        df = reader.load(folders)
+        parts.append(df.drop("attempt") if "attempt" in df.columns else df)
+    if snap is not None:
+        snap_df = spark.read.parquet(snap[1]).withColumn("batch_id", F.lit(snap[0]))
+        parts.insert(0, snap_df)
+    if not parts:
         return None
-    reader = spark.read.format(fmt).option("basePath", path)
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.load(folders)
-    return df.drop("attempt") if "attempt" in df.columns else df
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p.withColumn("batch_id", F.col("batch_id").cast("int")), allowMissingColumns=True)
+    return out
+
+
+def compact(spark: SparkSession, path: str, resolve) -> int | None:
+    """Write the resolved content of a table as a snapshot covering every batch so far.
+
+    ``resolve`` maps the table's rows (with ``batch_id``) to the rows to keep,
+    for instance :func:`latest_per_key` for an upsert table. Nothing is deleted;
+    readers simply stop reading the batches the snapshot covers. Compact only
+    batches the stream's checkpoint has committed (for instance between runs),
+    since a replayed batch must not be covered by a snapshot.
+    """
+    rows = read_batches(spark, path)
+    if rows is None:
+        return None
+    through = rows.agg(F.max("batch_id")).first()[0]
+    kept = resolve(rows).drop("batch_id")
+    attempt = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    kept.write.mode("errorifexists").parquet(os.path.join(path, "_snapshot", f"through={through}", f"attempt={attempt}"))
+    return through
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -203,3 +203,19 @@ def test_latest_rate_stream_matches_batch_asof(spark):
     jobs._run(q)
     got = {r.trx_offset: r.fx_offset for r in spark.table("asof_stream").collect()}
     assert got == {0: None, 1: 10, 2: 12}
+
+
+def test_compaction_keeps_results_and_later_batches(spark):
+    root = tempfile.mkdtemp(prefix="compact-")
+    schema = "k string, ts timestamp, off bigint, v double"
+    keyed.upsert_latest(spark.createDataFrame([("p", T0, 1, 1.0), ("q", T0, 2, 2.0)], schema), 0, root,
+                        ["k"], ["ts", "off"])
+    keyed.upsert_latest(spark.createDataFrame([("p", T0 + dt.timedelta(seconds=1), 3, 3.0)], schema), 1, root,
+                        ["k"], ["ts", "off"])
+    before = sorted(tuple(r) for r in keyed.read_upserted(spark, root, ["k"], ["ts", "off"]).collect())
+    assert keyed.compact(spark, root, lambda rows: keyed.latest_per_key(rows, ["k"], ["ts", "off"])) == 1
+    keyed.upsert_latest(spark.createDataFrame([("q", T0 + dt.timedelta(seconds=2), 4, 4.0)], schema), 2, root,
+                        ["k"], ["ts", "off"])
+    after = {r.k: r.v for r in keyed.read_upserted(spark, root, ["k"], ["ts", "off"]).collect()}
+    assert {r[0]: r[3] for r in before} == {"p": 3.0, "q": 2.0} and after == {"p": 3.0, "q": 4.0}
+    assert keyed.read_batches(spark, root).count() == 3  # two snapshot rows and one later batch
