@@ -226,3 +226,23 @@ def result_json_envelope(spark: SparkSession, base_dir: str, type_label: str = "
     return alerts.select("window_start", "cc_id",
                          export_results(alerts, type_label, ["window_start", "cc_id", "trx_no"],
                                         ms_fields=["window_start"]).alias("json"))
+
+
+def dispute_reason_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Disputes per shop and stated reason: cases, disputed payments, fraud cases and disputed amount.
+
+    Every chargeback case on a good payment counts once; a missing reason is
+    reported as ``unknown``. The disputed amount sums each disputed payment once
+    per reason, exactly.
+    """
+    trx = payment_rows(spark, base_dir).select("msg_offset", "shop_id", "amount_orig")
+    cases = load(spark, base_dir, "chargebacks").select(
+        "case_id", "msg_offset", F.coalesce(F.col("reason"), F.lit("unknown")).alias("reason"), "is_fraud")
+    joined = cases.join(trx, "msg_offset")
+    per_payment = (joined.groupBy("shop_id", "reason", "msg_offset")
+                   .agg(F.count(F.lit(1)).alias("_cases"), F.count_if("is_fraud").alias("_fraud"),
+                        F.max("amount_orig").alias("_amount")))
+    return (per_payment.groupBy("shop_id", "reason")
+            .agg(F.sum("_cases").alias("cases"), F.count(F.lit(1)).alias("payments"),
+                 F.sum("_fraud").alias("fraud_cases"),
+                 F.sum("_amount").cast("decimal(18,2)").alias("amount_disputed")))

@@ -233,3 +233,16 @@ CARD_SHOP_COMPONENTS = VALID_PAYMENTS.replace("WITH _obj", "WITH RECURSIVE _obj"
 ), _c AS (SELECT node, min(label) AS component FROM _r GROUP BY node)
 SELECT node, component, count(*) OVER (PARTITION BY component) AS size FROM _c
 """
+
+DISPUTE_REASONS = VALID_PAYMENTS + """
+, _c AS (
+  SELECT p.shop_id, coalesce(c.reason, 'unknown') AS reason, c.msg_offset, c.is_fraud, p.amount_orig
+  FROM chargebacks c JOIN payments p ON p.msg_offset = c.msg_offset
+), _p AS (
+  SELECT shop_id, reason, msg_offset, count(*) AS n, count(*) FILTER (WHERE is_fraud) AS f, any_value(amount_orig) AS a
+  FROM _c GROUP BY 1, 2, 3
+)
+SELECT shop_id, reason, sum(n) AS cases, count(*) AS payments, sum(f) AS fraud_cases,
+       CAST(sum(a) AS DECIMAL(18,2)) AS amount_disputed
+FROM _p GROUP BY 1, 2
+"""
