@@ -76,7 +76,8 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under :func:`shared_dir`."""
     path = os.path.join(shared_dir(spark), "feedwork-runs", f"{job}-{uuid.uuid4().hex[:12]}")
-    os.makedirs(path, exist_ok=True) if "://" not in path else None
+    if "://" not in path:
+        os.makedirs(path, exist_ok=True)
     return path
 
 
