@@ -348,3 +348,40 @@ def latest_rate_stream(trx: DataFrame, rates: DataFrame, lateness: str = "1 hour
     merged = pay.unionByName(tick).withWatermark("t", lateness)
     return merged.groupBy("key").applyInPandasWithState(_asof_update, ASOF_OUT, ASOF_STATE, "append",
                                                         "EventTimeTimeout")
+
+
+# --------------------------------------------------------------------------- duplicate alarms
+
+DUPLICATE_TYPE = "result_duplicate_payments"
+
+
+def run_duplicate_alarms(raw: DataFrame, out_dir: str, checkpoint: str, size: str = "30 seconds",
+                         lateness: str = "1 hour", trigger: dict | None = None, type_label: str = DUPLICATE_TYPE):
+    """Publish payment fingerprints seen more than once in a window, as they are found.
+
+    Counts per ``(window, fingerprint)`` are kept in state until the watermark
+    passes the window; every micro-batch publishes the fingerprints whose count
+    it raised above one to an alarm table and, as JSON, to a topic folder.
+    """
+    trx = ingest.payments(raw).withWatermark("event_ts", lateness)
+    counts = (trx.groupBy(F.window("event_ts", size).alias("w"), "cc_id", "fx", "fx_account", "amount_orig")
+              .agg(F.count(F.lit(1)).alias("trx_no"))
+              .select(F.col("w.start").alias("window_start"), "cc_id", "fx", "fx_account", "amount_orig", "trx_no"))
+    table, topic = os.path.join(out_dir, "alarms"), os.path.join(out_dir, "topic")
+    fields = ["window_start", "cc_id", "fx", "fx_account", "amount_orig", "trx_no"]
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        hits = batch.where(F.col("trx_no") > 1)
+        keyed.write_batch(hits, table, batch_id)
+        text = exports.export_results(hits, type_label, fields, ["window_start"])
+        keyed.write_batch(hits.select(text.alias("value")), topic, batch_id, fmt="text")
+
+    return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(publish).trigger(**(trigger or {"availableNow": True})).start())
+
+
+def read_duplicate_alarms(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current alarms: per window and fingerprint, the latest published count."""
+    rows = keyed.read_batches(spark, os.path.join(out_dir, "alarms"))
+    keys = ["window_start", "cc_id", "fx", "fx_account", "amount_orig"]
+    return keyed.latest_per_key(rows, keys, ["batch_id"]).select(*keys, "trx_no")

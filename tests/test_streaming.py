@@ -219,3 +219,18 @@ def test_compaction_keeps_results_and_later_batches(spark):
     after = {r.k: r.v for r in keyed.read_upserted(spark, root, ["k"], ["ts", "off"]).collect()}
     assert {r[0]: r[3] for r in before} == {"p": 3.0, "q": 2.0} and after == {"p": 3.0, "q": 4.0}
     assert keyed.read_batches(spark, root).count() == 3  # two snapshot rows and one later batch
+
+
+def test_duplicate_alarms_stream_equals_batch(spark):
+    root = tempfile.mkdtemp(prefix="dups-")
+    src, out, ckpt = (os.path.join(root, p) for p in ("src", "out", "ckpt"))
+    first = payment_rows(0, [payment(0, "a", 5, 1), payment(1, "a", 5, 2), payment(2, "b", 7, 3)])
+    second = payment_rows(10, [payment(10, "a", 5, 4), payment(11, "b", 7, 40), payment(12, "b", 7, 41)])
+    land(spark, src, "part=1", first)
+    jobs._run(jobs.run_duplicate_alarms(read_topic(spark, src, max_files_per_trigger=1), out, ckpt))
+    land(spark, src, "part=2", second)
+    jobs._run(jobs.run_duplicate_alarms(read_topic(spark, src, max_files_per_trigger=1), out, ckpt))
+    got = sorted(tuple(r) for r in jobs.read_duplicate_alarms(spark, out).collect())
+    batch = windows.duplicate_transactions(ingest.payments(spark.createDataFrame(first + second, ENVELOPE)))
+    assert got == sorted(tuple(r) for r in batch.collect())
+    assert [r.trx_no for r in jobs.read_duplicate_alarms(spark, out).where("cc_id = 'a'").collect()] == [3]
