@@ -213,3 +213,12 @@ def test_running_count_trace_and_latest(spark):
 def test_threshold_boundary(spark):
     df = spark.createDataFrame([(1, 49), (2, 50)], "msg_offset int, sensor_0 int")
     assert [r.msg_offset for r in routing.sensor_threshold(df).collect()] == [2]
+
+
+def test_tumble_event_and_processing_time(spark):
+    t = trx(spark, [(1, 29.999, "a", 1), (2, 30, "a", 1)])
+    rows = sorted((r.msg_offset, r.window_start, r.window_end) for r in windows.tumble(t, "30 seconds").collect())
+    assert rows[0][1] == T0 and rows[1][1] == T0 + dt.timedelta(seconds=30)
+    assert all(end - start == dt.timedelta(seconds=30) for _, start, end in rows)
+    now = windows.tumble(t, "30 seconds", time_col=None).collect()
+    assert all(r.window_start <= r.processing_ts < r.window_end for r in now)
