@@ -331,7 +331,7 @@ def parse_relay_lines(raw: DataFrame) -> DataFrame:
     pos = F.instr(line, ",")
     head = F.when(pos > 0, F.trim(F.substring(line, F.lit(1), pos - 1)))
     tail = F.when(pos > 0, F.trim(F.expr("substring(line, instr(line, ',') + 1)")))
-    msg_id = F.regexp_extract(head, r"^msg_id[:=]\s*([+-]?[0-9]+)$", 1)
+    msg_id = F.regexp_extract(head, r"^msg_id[:=]([+-]?[0-9]+)$", 1)
     label = "Current_time_is:"
     current = F.when(tail.startswith(label), F.trim(F.expr(f"substring(trim(substring(line, instr(line, ',') + 1)), {len(label) + 1})")))
     parsed = raw.select(

@@ -80,7 +80,7 @@ WITH _rl AS (
   SELECT msg_offset, arrival_ts, committed, line, strpos(line, ',') AS pos FROM relay_log
 ), _rp AS (
   SELECT msg_offset, arrival_ts, committed,
-         regexp_extract(trim(line[1:pos - 1]), '^msg_id[:=]\s*([+-]?[0-9]+)$', 1) AS id_t,
+         regexp_extract(trim(line[1:pos - 1]), '^msg_id[:=]([+-]?[0-9]+)$', 1) AS id_t,
          trim(line[pos + 1:]) AS tail
   FROM _rl WHERE pos > 0
 ), relay AS (
