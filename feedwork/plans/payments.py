@@ -89,9 +89,10 @@ def shop_payment_count_trace(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tumbling_window_assign(spark: SparkSession, base_dir: str, size: str = "30 seconds",
                            lateness: str | None = None, processing_time: bool = False) -> DataFrame:
-    """Each payment with the event-time tumbling window that holds it."""
+    """Each payment with the tumbling window that holds it: by event time, or with
+    ``processing_time`` by the time the broker received it (``arrival_ts``)."""
     trx = payment_rows(spark, base_dir)
-    out = windows.tumble(trx, size, None if processing_time else "event_ts", lateness)
+    out = windows.tumble(trx, size, "arrival_ts" if processing_time else "event_ts", lateness)
     return out.select("msg_offset", "event_ts", "window_start", "window_end")
 
 
