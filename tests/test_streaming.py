@@ -234,3 +234,24 @@ def test_duplicate_alarms_stream_equals_batch(spark):
     batch = windows.duplicate_transactions(ingest.payments(spark.createDataFrame(first + second, ENVELOPE)))
     assert got == sorted(tuple(r) for r in batch.collect())
     assert [r.trx_no for r in jobs.read_duplicate_alarms(spark, out).where("cc_id = 'a'").collect()] == [3]
+
+
+def test_fan_out_stream_resumes_without_repeats(spark):
+    root = tempfile.mkdtemp(prefix="fan2-")
+    src, out, ckpt = (os.path.join(root, p) for p in ("src", "out", "ckpt"))
+
+    def ms(sec):
+        return int((T0 + dt.timedelta(seconds=sec) - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
+    ticks = [(100 + i, 0, T0, json.dumps({"fx_ts": ms(s), "fx": "CHF", "fx_target": "EUR", "fx_rate": 0.9}))
+             for i, s in enumerate([0.5, 10.5])]
+    land(spark, os.path.join(src, "fx"), "p=1", ticks)
+    land(spark, os.path.join(src, "trx"), "p=1", payment_rows(0, [payment(0, "a", 5, 1)]))
+
+    def run():
+        jobs._run(jobs.run_fan_out(read_topic(spark, os.path.join(src, "trx")),
+                                   read_topic(spark, os.path.join(src, "fx")), out, ckpt))
+    run()
+    land(spark, os.path.join(src, "trx"), "p=2", payment_rows(5, [payment(5, "b", 6, 11)]))
+    run()
+    rows = sorted((r.route, r.trx_offset, r.fx_offset) for r in spark.read.json(out).collect())
+    assert rows == sorted((route, t, f) for route in ("json", "flatjson", "csv") for t, f in ((0, 100), (5, 101)))
