@@ -109,31 +109,41 @@ def _rename_parts(spark: SparkSession, folder: str, prefix: str, suffix: str, ba
             fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(folder, f"{prefix}{batch_id:08d}-{i:05d}{suffix}"))
 
 
+def archive_stream(lines: DataFrame, out_dir: str, checkpoint: str, interval: str = "5 minutes",
+                   max_records: int = 1000, prefix: str = "archive-", suffix: str = ".txt",
+                   output_mode: str = "append", trigger: dict | None = None):
+    """Archive a stream's ``value`` text as UTF-8 line files, rolled by trigger interval and line count.
+
+    Every trigger (``interval``) writes its lines to a new attempt folder of its
+    batch, in files of at most ``max_records`` lines named
+    ``<prefix><batch>-<n><suffix>``. A replayed batch writes a new attempt and
+    readers take one committed attempt per batch, so no line is read twice.
+    """
+    spark = lines.sparkSession
+
+    def archive(batch: DataFrame, batch_id: int) -> None:
+        folder = keyed.write_batch(batch.select("value"), out_dir, batch_id, fmt="text",
+                                   options={"maxRecordsPerFile": str(max_records), "encoding": "UTF-8"})
+        _rename_parts(spark, folder, prefix, suffix, batch_id)
+
+    return (lines.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+            .foreachBatch(archive).trigger(**(trigger or {"processingTime": interval})).start())
+
+
 def run_sensor_count_archive(raw: DataFrame, out_dir: str, checkpoint: str, interval: str = "5 minutes",
                              max_records: int = 1000, prefix: str = "sensor-counts-", suffix: str = ".jsonl",
                              type_label: str = "result_sensor_event_counts", dedupe_horizon: str = "1 hour",
                              trigger: dict | None = None):
-    """Archive running per-sensor message counts as UTF-8 JSON lines.
+    """Archive running per-sensor message counts as UTF-8 JSON lines (see :func:`archive_stream`).
 
     Rows landed twice are read once (de-duplicated within ``dedupe_horizon`` of
-    arrival time). Every trigger (``interval``) writes the updated counts of
-    that batch to its own attempt folder, rolled into files of at most
-    ``max_records`` lines named ``<prefix><batch>-<n><suffix>``; a replayed batch
-    writes a new attempt and readers take one committed attempt per batch, so no
-    line is read twice.
+    arrival time); each trigger archives the counts it updated.
     """
-    spark = raw.sparkSession
     readings = ingest.sensors(raw.withWatermark("arrival_ts", dedupe_horizon))
     counts = readings.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("msg_no"))
-
-    def archive(batch: DataFrame, batch_id: int) -> None:
-        text = exports.export_results(batch, type_label, ["sensor_id", "msg_no"])
-        folder = keyed.write_batch(batch.select(text.alias("value")), out_dir, batch_id, fmt="text",
-                                   options={"maxRecordsPerFile": str(max_records), "encoding": "UTF-8"})
-        _rename_parts(spark, folder, prefix, suffix, batch_id)
-
-    return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(archive)
-            .trigger(**(trigger or {"processingTime": interval})).start())
+    text = exports.export_results(counts, type_label, ["sensor_id", "msg_no"])
+    return archive_stream(counts.select(text.alias("value")), out_dir, checkpoint, interval, max_records, prefix,
+                          suffix, output_mode="update", trigger=trigger)
 
 
 def read_sensor_archive(spark: SparkSession, out_dir: str) -> DataFrame:
