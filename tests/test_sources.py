@@ -77,3 +77,10 @@ def test_batch_latest_tables_match_the_streamed_ones(spark, data_dir):
     batch_s = sorted(tuple(r) for r in sensors.latest_readings(sensors.sensor_rows(spark, base)).collect())
     stream_s = sorted(tuple(r) for r in streams.sensor_latest_state(spark, base).collect())
     assert batch_s == stream_s
+
+
+def test_command_line_runner_writes_a_new_folder(spark, data_dir):
+    from feedwork.__main__ import main
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "top")
+    main(["payments.top_shops_by_volume", os.path.join(data_dir, "sf0.001"), "--out", out])
+    assert spark.read.parquet(out).count() == 10
