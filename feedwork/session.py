@@ -62,10 +62,10 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
-        return configured.removeprefix("file:")
+        return configured
     current = sc.getCheckpointDir()
     if current:
-        return current.removeprefix("file:")
+        return current
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
     path = tempfile.mkdtemp(prefix="feedwork-")
@@ -74,11 +74,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` under :func:`shared_dir`."""
-    path = os.path.join(shared_dir(spark), "feedwork-runs", f"{job}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The name of a new folder for one run of ``job`` under :func:`shared_dir`; its writer creates it."""
+    return os.path.join(shared_dir(spark), "feedwork-runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
 def run_database(spark: SparkSession, job: str) -> tuple[str, str]:

@@ -1,11 +1,11 @@
-"""Staging of parsed rows that a job reads more than once.
+"""Staging of rows that a job reads more than once.
 
 Jobs whose plan uses their input in several branches (a per-bucket total joined
 back to the rows, an as-of merge, a carry between chunks) would otherwise scan
-and parse the raw feed once per branch. Writing the parsed, narrowed rows once
-as Parquet in the run's shared folder and reading them back makes every branch
-a column-pruned scan of typed data, and cuts the lineage: a lost executor
-recomputes from the staged files, not from the raw feed.
+and parse the raw feed once per branch. Writing the narrowed rows once as
+Parquet in the run's shared folder and reading them back makes every branch a
+column-pruned scan of typed data, and cuts the lineage: after the loss of an
+executor, work restarts from the staged files and not from the raw feed.
 """
 
 from __future__ import annotations
@@ -17,25 +17,9 @@ from pyspark.sql import DataFrame
 from feedwork.session import run_dir
 
 
-#: Estimated input size above which parsed rows are staged; below it, parsing
-#: the input again in each branch is cheaper than a write and a read.
-STAGE_MIN_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (file sizes scaled to the columns read)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def stage(df: DataFrame, name: str, min_bytes: int = STAGE_MIN_BYTES) -> DataFrame:
-    """Write ``df`` once under a new run folder and return the Parquet read of it.
-
-    When the optimizer estimates ``df`` below ``min_bytes`` it is returned
-    unchanged: small inputs are re-read faster than they are staged.
-    """
-    if estimated_bytes(df) < min_bytes:
-        return df
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under a new run folder and return the Parquet read of it."""
     spark = df.sparkSession
     path = os.path.join(run_dir(spark, f"stage-{name}"), name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
