@@ -2,12 +2,12 @@
 
 Min-label propagation with pointer jumping: each round every node takes the
 smallest label among itself and its neighbours, then jumps to its label's
-label. Every round is two equi-joins and a grouped ``min`` (partial
-aggregation), so a hub node's edges are combined before the shuffle and
-adaptive execution splits a skewed join partition. The label table is
-checkpointed to the shared folder every round, which keeps lineage short and
-lets a lost executor recompute from the last round only. The driver sees one
-number per round (how many labels changed).
+label, until no label changes. The labels are written to the shared folder each
+round, which keeps lineage short: after the loss of an executor work restarts
+from the last round. The driver sees one number per round.
+
+A hub's edges and the nodes that already share one label all look up the same
+row; :func:`feedwork.operators.joins.spread_join` deals them out over many keys.
 """
 
 from __future__ import annotations
@@ -15,25 +15,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwork.operators.joins import spread_join
+from feedwork.sources.staging import stage
+
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
-    """``(node, component)`` where ``component`` is the smallest node id (by code points) of its component."""
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        nb = (both.join(labels.withColumnRenamed("node", "b"), "b")
-              .groupBy("a").agg(F.min("label").alias("nb_label")))
-        step = (labels.join(nb, labels.node == nb.a, "left")
-                .select("node", "label", F.least("label", F.coalesce("nb_label", "label")).alias("new")))
-        jumped = (step.alias("s").join(step.select(F.col("node").alias("n2"), F.col("new").alias("new2")),
-                                       F.col("s.new") == F.col("n2"), "left")
-                  .select("node", "label", F.least("new", F.coalesce("new2", "new")).alias("new")))
-        jumped = jumped.checkpoint()
-        changed = jumped.where(F.col("new") != F.col("label")).count()
-        labels = jumped.select("node", F.col("new").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, component)`` where ``component`` is the smallest node id of its component."""
+    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    both = stage(e.union(e.select("b", "a")).distinct(), "edges")
+    labels = stage(both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("label")), "labels")
+    while True:
+        seen = spread_join(both, labels.toDF("b", "seen"), "b", "a")
+        step = (labels.join(seen.groupBy(F.col("a").alias("node")).agg(F.min("seen").alias("seen")), "node")
+                .select("node", F.col("label").alias("old"), F.least("label", "seen").alias("label")))
+        jumped = spread_join(step, labels.toDF("label", "next"), "label", "node")
+        moved = stage(jumped.select("node", "old", F.least("label", "next").alias("label")), "labels")
+        labels = moved.select("node", "label")
+        if moved.where("label != old").isEmpty():
+            return labels.withColumnRenamed("label", "component")

@@ -116,3 +116,14 @@ def r_val_type(df: DataFrame, cols: Sequence[str]):
 
 def left_struct_type(df: DataFrame):
     return df.schema
+
+
+def spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, parts: int = 32) -> DataFrame:
+    """``rows`` joined to the one row per ``key`` in ``table``, with no task holding all rows of a frequent key.
+
+    Rows of one key fall into ``parts`` by a hash of ``spread_by``. First each part that occurs looks up
+    the key, one row each; then the rows join to their part's answer.
+    """
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)))
+    answers = rows.select(key, "_part").distinct().join(table, key)
+    return rows.join(answers, [key, "_part"]).drop("_part")

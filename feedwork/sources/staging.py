@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from feedwork.session import run_dir
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+def stage(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once under a new run folder and return the Parquet read of it."""
     spark = df.sparkSession
     path = os.path.join(run_dir(spark, f"stage-{name}"), name)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
