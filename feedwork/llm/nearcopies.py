@@ -128,11 +128,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     signed = stage(texts.mapInArrow(_signed, "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>"),
                    "signatures")
-    classes = stage(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key").agg(
+    classes = stage(signed.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("doc"), F.min("n_shingles").alias("n"), F.min("bands").alias("bands")), "classes")
 
     # Classes that share a band with another one, and how many of their shingles others have too.
-    members = classes.select("doc", "n", F.explode("bands").alias("bucket"))
+    members = classes.where("doc IS NOT NULL").select("doc", "n", F.explode("bands").alias("bucket"))
     mates = stage(members.join(members.groupBy("bucket").count().where("count > 1"), "bucket"), "band_mates")
     sets = stage(keep_rows(texts, mates.select("doc").distinct()).mapInArrow(
         _listed, "doc bigint, shingles array<bigint>"), "shingle_sets")
