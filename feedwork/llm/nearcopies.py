@@ -10,9 +10,10 @@ Groups of many similar documents are never expanded into all pairs:
 
 * A shingle that no other candidate has cannot be shared, so it bounds the
   similarity a document can reach. Most loosely edited copies drop out here.
-* In each band bucket the best connected class leads, and the others are
-  compared with it. Members that aren't similar to their leader are compared
-  with those members of the bucket that the bound still allows.
+* In each band bucket one class leads, and the others are compared with it.
+* Candidates that these links leave apart are compared only where one of the
+  rarest shingles of both agrees, as similar sets must, and where what follows
+  it in both sets could still make them similar.
 
 With ``BANDS`` bands of ``ROWS`` coordinates, a pair at the threshold of 0.85
 stays without a common band in fewer than one of a million cases.
@@ -27,6 +28,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedwork.llm.exact import keep_rows
@@ -136,30 +138,39 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     mates = stage(members.join(members.groupBy("bucket").count().where("count > 1"), "bucket"), "band_mates")
     sets = stage(keep_rows(texts, mates.select("doc").distinct()).mapInArrow(
         _listed, "doc bigint, shingles array<bigint>"), "shingle_sets")
-    alone = (sets.select("doc", F.explode("shingles").alias("shingle")).groupBy("shingle")
-             .agg(F.count("*").alias("n_sets"), F.min("doc").alias("doc")).where("n_sets = 1")
-             .groupBy("doc").agg(F.count("*").alias("alone")))
+    spread = sets.select("doc", F.explode("shingles").alias("shingle"))
+    held = stage(spread.groupBy("shingle").agg(F.count("*").alias("n_sets"), F.min("doc").alias("doc")), "shingle_counts")
+    alone = held.where("n_sets = 1").groupBy("doc").agg(F.count("*").alias("alone"))
     rank = mates.groupBy("doc").agg(F.sum("count").alias("met")).join(alone, "doc", "left").select(
         "doc", "met", F.coalesce("alone", F.lit(0)).alias("alone"))
     mates = stage(mates.join(rank, "doc").select("bucket", "doc", "n", "met", (F.col("n") - F.col("alone")).alias("common"))
                   .where(100 * F.col("common") >= PERCENT * F.col("n")), "band_mates")
 
-    # Everyone against the leader of the bucket.
-    leaders = mates.groupBy("bucket").agg(F.max(F.struct("met", "common", "doc", "n")).alias("top")).select(
+    # Everyone against the leader of the bucket, the class with most of its shingles in others.
+    leaders = mates.groupBy("bucket").agg(F.max(F.struct(
+        (F.col("common") / F.col("n")).alias("share"), "met", "doc", "n", "common")).alias("top")).select(
         "bucket", F.col("top.doc").alias("lead"), F.col("top.n").alias("m"), F.col("top.common").alias("shared"))
-    led = spread_join(mates, leaders, "bucket", "doc").where("doc != lead")
-    pairs = led.where(_may_link(F.col("n"), F.col("common"), F.col("m"), F.col("shared")))
-    first = stage(_links(pairs.select(F.col("doc").alias("a"), F.col("lead").alias("b")), sets), "leader_links")
-
-    # Those that aren't similar to their leader against the rest of the bucket.
-    rest = stage(led.join(first, (led["doc"] == first["a"]) & (led["lead"] == first["b"]), "left_anti").select(
-        "bucket", F.col("doc").alias("a"), "lead", F.col("n").alias("a_n"), F.col("common").alias("a_common")), "unled")
-    others = rest.join(mates, "bucket").where(
-        (F.col("a") != F.col("doc")) & (F.col("doc") != F.col("lead"))
-        & _may_link(F.col("a_n"), F.col("a_common"), F.col("n"), F.col("common")))
-    second = _links(others.select(F.least("a", "doc").alias("a"), F.greatest("a", "doc").alias("b")), sets)
-
-    found = connected_components(first.unionByName(second), "a", "b").toDF("doc", "component")
+    led = spread_join(mates, leaders, "bucket", "doc").where(
+        (F.col("doc") != F.col("lead")) & _may_link(F.col("n"), F.col("common"), F.col("m"), F.col("shared")))
+    first = connected_components(_links(led.select(F.col("doc").alias("a"), F.col("lead").alias("b")), sets), "a", "b")
+
+    # Classes that are still apart, by the rarest shingles that similar sets must share.
+    members = mates.select("doc", "n").distinct().join(first.toDF("doc", "group"), "doc", "left").withColumn(
+        "group", F.coalesce("group", "doc"))
+    members = spread_join(members, members.groupBy("group").agg(F.count("*").alias("size")), "group", "doc")
+    place = F.row_number().over(Window.partitionBy("doc").orderBy("n_sets", "shingle"))
+    rare = stage(spread.join(members, "doc").join(held.drop("doc"), "shingle").select(
+        "shingle", "doc", "n", "group", "size", (F.col("n") - place + 1).alias("left")).where(
+        100 * F.col("left") >= PERCENT * F.col("n")), "rare_shingles")
+    main = rare.groupBy("shingle").agg(F.max(F.struct("size", "group"))["group"].alias("main"))
+    apart = spread_join(rare, main, "shingle", "doc").where(
+        "group != main").select("shingle", F.col("doc").alias("a"), F.col("n").alias("m"), F.col("group").alias("a_group"),
+                                F.col("left").alias("a_left"))
+    near = apart.join(rare, "shingle").where(
+        (F.col("a_group") != F.col("group")) & _may_link(F.col("m"), F.col("a_left"), F.col("n"), F.col("left")))
+    second = _links(near.select(F.least("a", "doc").alias("a"), F.greatest("a", "doc").alias("b")), sets)
+
+    found = connected_components(first.toDF("a", "b").unionByName(second), "a", "b").toDF("doc", "component")
     labels = classes.join(found, "doc", "left").select("set_key", F.coalesce("component", "doc").alias("component"))
     return spread_join(signed.where("n_shingles > 0"), labels, "set_key", "doc_id").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("component")).alias("component_id")).unionByName(
