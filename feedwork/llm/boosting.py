@@ -30,12 +30,13 @@ class BoostedTrees:
 
 
 def best_split(x: np.ndarray, gradient: np.ndarray, curve: np.ndarray) -> tuple[int, int]:
-    """The feature and cut with the largest gain over all rows given."""
+    """The feature and cut with the largest gain over all rows given; of equal ones the first feature."""
     best = (0.0, 0, TOP)
     for f in range(x.shape[1]):
         g, h = (np.cumsum(np.bincount(x[:, f], w, TOP + 1)) for w in (gradient, curve))
         gain = g ** 2 / (h + 1) + (g[-1] - g) ** 2 / (h[-1] - h + 1) - g[-1] ** 2 / (h[-1] + 1)
-        best = max(best, (float(gain.max()), f, int(gain.argmax())))
+        if gain.max() > best[0] + 1e-9:
+            best = (float(gain.max()), f, int(gain.argmax()))
     return best[1:]
 
 

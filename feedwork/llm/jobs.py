@@ -74,7 +74,8 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and places of personal data in every document; the counts and the digest cover full formats only."""
     found = personal.personal_spans(load(spark, base_dir, "documents"))
-    counts = [F.size(F.filter("full", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{kind}")
+    kinds = F.transform("full", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{kind}")
               for k, kind in enumerate(personal.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal.span_list(F.col("full")), 256).alias("base_sha256"),
                         personal.span_list(F.concat("full", "added")).alias("spans"))

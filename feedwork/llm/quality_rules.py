@@ -2,8 +2,8 @@
 
 Two histograms describe a text: its characters by class (capitals, digits,
 punctuation, symbols, blanks, all others) and its words by which common word they
-are, if any. The reference of a language is the mean histogram of all its
-documents. A document fails when the Jensen-Shannon divergence from a reference
+are, if any. The reference of a language is the median share of each
+class and word over all its documents, so that junk among them hardly counts. A document fails when the Jensen-Shannon divergence from a reference
 is too large. Short texts have noisy histograms and are not judged by them.
 
 Counts about repetition come first and reject texts on their own. Everything is
@@ -32,8 +32,11 @@ CAPITALS, DIGITS, POINTS, SYMBOLS = r"\p{Lu}+", "[0-9]+", r"""[.,;:!?'"()-]+""",
 WINDOW = 8
 #: Least words and share of repeated words (in hundredths) at which a text fails outright.
 LEAST_WORDS, MOST_REPEATED = 20, 30
-#: Words from which on the histograms count, and the divergences (0 to 1) beyond which a text fails.
-JUDGED_WORDS, MOST_CHAR_DIVERGENCE, MOST_WORD_DIVERGENCE = 50, 0.08, 0.20
+#: Words from which on the histograms count.
+JUDGED_WORDS = 50
+#: Divergences (0 to 1) beyond which a text fails: a part for any length and, as histograms of
+#: short texts deviate by chance, a part that is divided by the number of words.
+MOST_CHAR_DIVERGENCE, MOST_WORD_DIVERGENCE = (0.02, 2.0), (0.06, 4.0)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -76,17 +79,21 @@ def common_counts(words: Column) -> Column:
                                         F.size(words) - F.size(f)))
 
 
-def divergence(counts: Column, reference: Column) -> Column:
-    """Jensen-Shannon divergence, in bits, of a histogram from a reference distribution."""
+def shares(counts: Column) -> Column:
+    """Each count's share of all; null for an empty histogram."""
+    return let(total(counts), lambda n: F.transform(counts, lambda c: F.try_divide(c, n)))
+
+
+def divergence(found: Column, reference: Column) -> Column:
+    """Jensen-Shannon divergence, in bits, of two distributions."""
     def part(p: Column, q: Column) -> Column:
         return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
 
-    return let(total(counts), lambda n: total(F.zip_with(counts, reference, lambda c, q: (
-        part(c / n, q) + part(q, c / n)) / 2), "double"))
+    return total(F.zip_with(found, reference, lambda p, q: (part(p, q) + part(q, p)) / 2), "double")
 
 
 def text_facts(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
-    """The counts and both histograms of every text."""
+    """The counts and both histograms, as shares, of every text."""
     text = F.coalesce(F.col(text_col), F.lit(""))
 
     def length_of(pattern: str) -> Column:
@@ -94,15 +101,15 @@ def text_facts(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> Da
 
     by_word = let(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: F.struct(
         F.size(w).cast("bigint").alias("n_words"), F.length(F.array_join(w, "")).cast("bigint").alias("word_chars"),
-        repeated_words(w).alias("n_repeat_words"), common_counts(w).alias("common")))
+        repeated_words(w).alias("n_repeat_words"), shares(common_counts(w)).alias("common")))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), by_word.alias("w"),
                        F.length(text).alias("n_chars"), length_of(CAPITALS).alias("capitals"),
                        length_of(DIGITS).alias("digits"), length_of(POINTS).alias("points"),
                        length_of(SYMBOLS).cast("bigint").alias("n_symbols"), repeated_lines(text).alias("n_dup_lines"))
     named = F.col("capitals") + F.col("digits") + F.col("points") + F.col("n_symbols")
-    return rows.select("doc_id", "lang", "w.*", "n_symbols", "n_dup_lines", F.array(
+    return rows.select("doc_id", "lang", "w.*", "n_symbols", "n_dup_lines", shares(F.array(
         F.col("capitals").cast("bigint"), "digits", "points", "n_symbols", F.col("n_chars") - F.col("w.word_chars"),
-        F.col("w.word_chars") - named).alias("chars"))
+        F.col("w.word_chars") - named)).alias("chars"))
 
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -115,17 +122,19 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     facts = stage(text_facts(docs, id_col, text_col, lang_col), "text_facts")
 
-    def mean(histogram: str, n: int) -> Column:
-        return F.array(*[F.avg(F.col(histogram)[i] / total(F.col(histogram))) for i in range(n)]).alias(f"{histogram}_ref")
+    def typical(histogram: str, n: int) -> Column:
+        middle = F.array(*[F.percentile_approx(F.col(histogram)[i], 0.5, 1000) for i in range(n)])
+        return let(middle, lambda m: F.transform(m, lambda x: x / total(m, "double"))).alias(f"{histogram}_ref")
 
     reference = facts.where(F.col("n_words") >= JUDGED_WORDS).groupBy(F.col("lang").alias("ref_lang")).agg(
-        mean("chars", 6), mean("common", len(COMMON_WORDS) + 1))
+        typical("chars", 6), typical("common", len(COMMON_WORDS) + 1))
     judged = facts.join(reference, F.col("lang").eqNullSafe(F.col("ref_lang")), "left")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    far = (F.col("char_divergence") > MOST_CHAR_DIVERGENCE) | (F.col("word_divergence") > MOST_WORD_DIVERGENCE)
     enough = F.col("n_words") >= JUDGED_WORDS
+    far = [F.col(c) > always + by_length / F.col("n_words") for c, (always, by_length) in
+           (("char_divergence", MOST_CHAR_DIVERGENCE), ("word_divergence", MOST_WORD_DIVERGENCE))]
     return judged.withColumns({
         "char_divergence": F.when(enough, divergence(F.col("chars"), F.col("chars_ref"))),
         "word_divergence": F.when(enough, divergence(F.col("common"), F.col("common_ref"))),
     }).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-              (~failed & ~F.coalesce(far, F.lit(False))).alias("kept"), "char_divergence", "word_divergence")
+              (~failed & ~(enough & F.coalesce(far[0] | far[1], F.lit(False)))).alias("kept"), "char_divergence", "word_divergence")
