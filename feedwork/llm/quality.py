@@ -82,7 +82,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 1) -> SubwordClassifi
         twice = repeats(words.dictionary_encode().indices.to_numpy(), bounds)[0]
         rows = np.concatenate([subwords(words)[0], np.full(twice, TWICE)])
         row, n = np.unique(rows, return_counts=True)
-        bags.append((row, (n / max(1, len(rows))).astype(np.float32)))
+        bags.append((row.astype(np.uint16), (n / max(1, len(rows))).astype(np.float32)))
     steps, done = EPOCHS * -(-len(bags) // BATCH), 0
     past = [np.full_like(x, 1e-6) for x in (vectors, out, bias)]
     for _ in range(EPOCHS):

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from feedwork.llm.classifiers import labelled_texts, score_column
-from feedwork.llm.words import hash_words, split_words
+from feedwork.llm.words import hash_words, slices, split_words
 
 #: Hash bits of a word, and sample documents that must hold it before it gets an embedding.
 HASH_BITS, LEAST_DOCS = 20, 5
@@ -124,7 +124,9 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 1) -> ConvolutionalCl
     if len(set(labels.tolist())) < 2:
         return ConvolutionalClassifier(rows, np.zeros((1, SIZE), np.float32), filters,
                                        np.zeros(len(WIDTHS) * FILTERS, np.float32), bias=-5.0)
-    slots, bounds = word_slots(texts)
+    parts = [word_slots(texts[a:b]) for a, b in slices(texts)]
+    slots = np.concatenate([p[0] for p in parts])
+    bounds = np.cumsum(np.concatenate([[0], *(np.diff(p[1]) for p in parts)]))
     fit = np.arange(len(labels)) % 5 > 0
     pairs = np.unique(np.repeat(np.arange(len(labels)), np.diff(bounds)) << HASH_BITS | slots)
     doc, slot = pairs >> HASH_BITS, pairs & (1 << HASH_BITS) - 1
@@ -145,7 +147,8 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 1) -> ConvolutionalCl
         for first in range(0, len(order), BATCH):
             chosen = order[first:first + BATCH]
             _step(model, seen, [ids[i] for i in chosen], labels[chosen])
-    model.shifts = calibrate(model.logits(texts), labels, guess_language(slots, bounds), ~fit)
+    logits = np.concatenate([model.logits(texts[a:b]) for a, b in slices(texts)])
+    model.shifts = calibrate(logits, labels, guess_language(slots, bounds), ~fit)
     return model
 
 
