@@ -23,7 +23,7 @@ from feedwork.llm.words import hash_words, split_words
 BUCKETS, SIZE, GRAMS = 1 << 15, 16, (2, 3, 4)
 #: The row of all pairs of equal words.
 TWICE = 0
-EPOCHS, BATCH, RATE = 8, 32, 0.1
+STEPS, BATCH, RATE = 1500, 32, 0.1
 
 
 def subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,28 +83,27 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 1) -> SubwordClassifi
         rows = np.concatenate([subwords(words)[0], np.full(twice, TWICE)])
         row, n = np.unique(rows, return_counts=True)
         bags.append((row.astype(np.uint16), (n / max(1, len(rows))).astype(np.float32)))
-    steps, done = EPOCHS * -(-len(bags) // BATCH), 0
     past = [np.full_like(x, 1e-6) for x in (vectors, out, bias)]
-    for _ in range(EPOCHS):
-        order = random.permutation(len(bags))
-        for first in range(0, len(order), BATCH):
-            chosen = order[first:first + BATCH]
-            bag = np.zeros((len(chosen), BUCKETS), np.float32)
-            for i, doc in enumerate(chosen):
-                bag[i, bags[doc][0]] = bags[doc][1]
-            used = np.flatnonzero(bag.any(0))
-            bag = bag[:, used]
-            hidden = bag @ vectors[used]
-            odds = np.exp(hidden @ out + bias)
-            error = odds / odds.sum(1, keepdims=True)
-            error[np.arange(len(chosen)), labels[chosen].astype(int)] -= 1
-            error /= len(chosen)
-            changes = (bag.T @ (error @ out.T), hidden.T @ error, error.sum(0))
-            rate = RATE * (1 - done / steps)
-            for target, seen, change, rows in zip((vectors, out, bias), past, changes, (used, slice(None), slice(None))):
-                seen[rows] += change ** 2
-                target[rows] -= rate * change / np.sqrt(seen[rows])
-            done += 1
+    order = np.array([], np.int64)
+    for step in range(STEPS if bags else 0):
+        if len(order) < BATCH:
+            order = np.concatenate([order, random.permutation(len(bags))])
+        chosen, order = order[:BATCH], order[BATCH:]
+        bag = np.zeros((len(chosen), BUCKETS), np.float32)
+        for i, doc in enumerate(chosen):
+            bag[i, bags[doc][0]] = bags[doc][1]
+        used = np.flatnonzero(bag.any(0))
+        bag = bag[:, used]
+        hidden = bag @ vectors[used]
+        odds = np.exp(hidden @ out + bias)
+        error = odds / odds.sum(1, keepdims=True)
+        error[np.arange(len(chosen)), labels[chosen].astype(int)] -= 1
+        error /= len(chosen)
+        changes = (bag.T @ (error @ out.T), hidden.T @ error, error.sum(0))
+        rate = RATE * (1 - step / STEPS)
+        for target, seen, change, rows in zip((vectors, out, bias), past, changes, (used, slice(None), slice(None))):
+            seen[rows] += change ** 2
+            target[rows] -= rate * change / np.sqrt(seen[rows])
     return SubwordClassifier(vectors, out, bias)
 
 

@@ -22,7 +22,7 @@ from feedwork.llm.words import hash_words, slices, split_words
 HASH_BITS, LEAST_DOCS = 20, 5
 #: Embedding size, filter widths and filters of each width.
 SIZE, WIDTHS, FILTERS = 8, (1, 2, 3), 8
-EPOCHS, BATCH, RATE = 6, 64, 0.05
+STEPS, BATCH, RATE = 300, 64, 0.05
 PAD = max(WIDTHS) - 1
 #: Function words that tell languages apart.
 LANGUAGES = {
@@ -108,6 +108,7 @@ def _step(model: ConvolutionalClassifier, seen: dict, texts: list[np.ndarray], l
         seen[name] = seen.get(name, 1e-8) + gradient ** 2
         target = model.filters[name] if isinstance(name, int) else getattr(model, name)
         target -= RATE * gradient / np.sqrt(seen[name])
+    np.maximum(model.out, 0, out=model.out)  # nothing else in a text makes up for a toxic passage
     model.bias -= RATE * error.sum()
 
 
@@ -115,13 +116,13 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 1) -> ConvolutionalCl
     """Fit the filters on four fifths of the texts and calibrate the thresholds on the rest.
 
     The first coordinate of an embedding starts as the log odds of the word in toxic
-    documents, and all filters start by looking at it. Without texts of both labels
-    every text scores as not toxic.
+    documents, and all filters start by looking at it. With fewer than
+    ``LEAST_DOCS`` texts of either label every text scores as not toxic.
     """
     random = np.random.default_rng(seed)
     rows = np.zeros(1 << HASH_BITS, np.int64)
     filters = [random.normal(0, 0.1, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS]
-    if len(set(labels.tolist())) < 2:
+    if min((labels == y).sum() for y in (0, 1)) < LEAST_DOCS:
         return ConvolutionalClassifier(rows, np.zeros((1, SIZE), np.float32), filters,
                                        np.zeros(len(WIDTHS) * FILTERS, np.float32), bias=-5.0)
     parts = [word_slots(texts[a:b]) for a, b in slices(texts)]
@@ -142,25 +143,29 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 1) -> ConvolutionalCl
 
     ids = np.split(rows[slots], bounds[1:-1])
     seen: dict = {}
-    for _ in range(EPOCHS):
-        order = random.permutation(np.flatnonzero(fit))
-        for first in range(0, len(order), BATCH):
-            chosen = order[first:first + BATCH]
-            _step(model, seen, [ids[i] for i in chosen], labels[chosen])
+    order = np.array([], np.int64)
+    for _ in range(STEPS):
+        if len(order) < BATCH:
+            order = np.concatenate([order, random.permutation(np.flatnonzero(fit))])
+        chosen, order = order[:BATCH], order[BATCH:]
+        _step(model, seen, [ids[i] for i in chosen], labels[chosen])
     logits = np.concatenate([model.logits(texts[a:b]) for a, b in slices(texts)])
     model.shifts = calibrate(logits, labels, guess_language(slots, bounds), ~fit)
     return model
 
 
 def calibrate(logits: np.ndarray, labels: np.ndarray, language: np.ndarray, held: np.ndarray) -> np.ndarray:
-    """For each language the logit that separates the held-back texts best; too few labels leave it at all texts' own."""
+    """For each language the logit that separates the held-back texts best; too few labels leave it at all texts' own.
+
+    Where a gap separates them, the threshold lies near its lower end: where harmless texts end is known from many.
+    """
     def best(rows: np.ndarray) -> float:
         order = np.argsort(logits[rows])
         values, y = logits[rows][order], labels[rows][order]
         errors = np.concatenate([[0], np.cumsum(y)]) + np.concatenate([np.cumsum((1 - y)[::-1])[::-1], [0]])
         least = np.flatnonzero(errors == errors.min())
         edges = np.concatenate([[values[0] - 1], values, [values[-1] + 1]])
-        return float((edges[least[0]] + edges[least[-1] + 1]) / 2)
+        return float(edges[least[0]] + (edges[least[-1] + 1] - edges[least[0]]) / 8)
 
     enough = [min((held & (labels == y)).sum() for y in (0, 1)) >= LEAST_LABELS]
     shifts = np.full(len(LANGUAGES) + 1, best(held) if enough[0] else 0.0)
