@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,6 +65,11 @@ def to_int(text: Column) -> Column:
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let ``try_parse_json`` read objects that name a key twice, as ``from_json`` does; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def object_text_ok(payload: Column) -> Column:
     """False for payload text with content after its closing brace.
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedwork.functions.jsonfields import (object_text_ok, text_fields, to_double, to_int, to_long, to_money,
+from feedwork.functions.jsonfields import (accept_repeated_keys, object_text_ok, text_fields, to_double, to_int, to_long, to_money,
                                           typed_fields)
 from feedwork.functions.text import as_decimal_text, as_integer, strip
 
@@ -200,6 +200,7 @@ def ingest_json(raw: DataFrame, keys: dict[str, T.DataType], payload_col: str =
 
     A row is bad when its payload is not a JSON object.
     """
+    accept_repeated_keys(raw.sparkSession)
     parsed = raw.withColumn("_j", typed_fields(F.col(payload_col), keys)).withColumn(
         "_obj", F.col(payload_col).isNotNull() & F.ltrim(F.col(payload_col)).startswith("{")
         & F.expr(f"try_parse_json(`{payload_col}`)").isNotNull())

@@ -4,8 +4,8 @@
   per window, and on a stream the window equality lets Spark drop join state
   once the watermark passes a window.
 * The as-of join never sorts a whole key: see :func:`asof_join`.
-* Lookup joins broadcast the lookup only after checking its row count; above
-  the limit they fall back to a shuffle join.
+* Lookup joins leave the choice between a broadcast and a shuffle to Spark,
+  which knows the lookup's size in bytes.
 """
 
 from __future__ import annotations
@@ -18,20 +18,12 @@ from pyspark.sql import Window
 
 from feedwork.functions.times import duration_ms
 
-#: Largest lookup, in rows, that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def lookup_join(df: DataFrame, lookup: DataFrame, left_on: Sequence[str], right_on: Sequence[str],
-                how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a lookup table, broadcasting it when its checked row count allows.
-
-    The count runs on the lookup only (a small table); the fact side is not
-    touched until the join runs. Null keys never match.
-    """
+                how: str = "inner") -> DataFrame:
+    """Join a lookup table; null keys never match."""
     cond = [df[l] == lookup[r] for l, r in zip(left_on, right_on)]
-    small = lookup.count() <= max_rows
-    return df.join(F.broadcast(lookup) if small else lookup, cond, how)
+    return df.join(lookup, cond, how)
 
 
 def window_join(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str],

@@ -16,17 +16,15 @@ from pyspark.sql import Window
 from feedwork.functions.times import minute_start
 from feedwork.operators import running
 
-#: Rows from the end of a window that carry weight in the running fold; the
-#: weight of the row ``m`` places before the last is below ``1/(m+1)!``, so rows
-#: further back change no digit of a double.
-FOLD_TAIL = 40
+#: Rows from the end of a window that can reach the running fold. The row ``m``
+#: places before the last is divided by more than ``(m+1)!``, which from here on
+#: takes even the largest double below the smallest one, so nothing is cut off.
+FOLD_TAIL = 320
 
 
-def _fold_weight(n, m):
-    """Weight of the row ``m`` places before the last in the fold of ``n`` rows: ``1 / (n (n-1) ... (n-m))``."""
-    factors = F.sequence(F.lit(0), m)
-    prod = F.aggregate(factors, F.lit(1.0), lambda acc, i: acc * (n - i).cast("double"))
-    return F.lit(1.0) / prod
+def _fold_part(x, n, m):
+    """What the row ``m`` places before the last adds to the fold of ``n`` rows: ``x / (n-m) / ... / n``."""
+    return F.aggregate(F.sequence(F.lit(0), m), x.cast("double"), lambda acc, i: acc / (n - m + i).cast("double"))
 
 
 def denoise(tags: DataFrame, size: str = "30 seconds", method: str = "fold", key: str = "tagname",
@@ -36,7 +34,7 @@ def denoise(tags: DataFrame, size: str = "30 seconds", method: str = "fold", key
     ``method="mean"`` is the arithmetic mean. ``method="fold"`` is the running
     fold ``r1 = x1, rk = (r(k-1) + xk) / k`` in arrival order, which unrolls to
     ``rn = sum_k xk (k-1)! / n!``. Only the last :data:`FOLD_TAIL` rows of a
-    window carry weight, and a filter on ``row_number`` over the window lets
+    window can change it, and a filter on ``row_number`` over the window lets
     Spark keep just those rows per task before the shuffle, so a window is never
     gathered whole.
     """
@@ -56,7 +54,7 @@ def denoise(tags: DataFrame, size: str = "30 seconds", method: str = "fold", key
             .select(key, "_ws", (F.col("_rn") - 1).alias("_m"), value))
     counted = base.select(key, F.col("w.start").alias("_ws"), "readings", "first_ts")
     weighted = tail.join(counted, [key, "_ws"]).withColumn(
-        "_term", F.col(value) * _fold_weight(F.col("readings"), F.col("_m")))
+        "_term", _fold_part(F.col(value), F.col("readings"), F.col("_m")))
     folded = weighted.groupBy(key, "_ws").agg(F.sum("_term").alias("value"))
     return counted.join(folded, [key, "_ws"]).select(
         F.col("_ws").alias("window_start"), key, "first_ts", "value", "readings")

@@ -30,7 +30,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the file system that its URI names."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -51,7 +52,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
 
 def committed_attempts(spark: SparkSession, path: str, level: str = "batch_id") -> list[str]:
     """The newest committed attempt folder of every batch under ``path`` (file-system metadata only)."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return []
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

@@ -28,6 +28,10 @@ RELAY_ENVELOPE = T.StructType([
 ])
 
 
+#: Low bits of a message id that hold the offset within its partition.
+OFFSET_BITS = 44
+
+
 def kafka_options(endpoint: str, topic: str, start: str = "earliest", committed_only: bool = False,
                   max_per_trigger: int | None = None) -> dict[str, str]:
     """Options of a Kafka topic read; ``start`` is explicit (``earliest``, ``latest`` or JSON offsets)."""
@@ -40,20 +44,32 @@ def kafka_options(endpoint: str, topic: str, start: str = "earliest", committed_
     return opts
 
 
+def kafka_envelope(messages: DataFrame) -> DataFrame:
+    """Kafka's columns as the landed envelope, for JSON (``value``) and text (``line``) topics alike.
+
+    Offsets repeat between partitions, so ``msg_offset`` holds the partition above
+    the low :data:`OFFSET_BITS` bits and is unique in the topic. Aborted sends don't
+    arrive where the topic is read with ``committed_only``.
+    """
+    text = F.col("value").cast("string")
+    return messages.select(
+        (F.shiftleft(F.col("partition").cast("bigint"), OFFSET_BITS) + F.col("offset")).alias("msg_offset"),
+        F.col("partition").alias("kafka_partition"), F.col("timestamp").alias("arrival_ts"), text.alias("value"),
+        text.alias("line"), F.lit(True).alias("committed"))
+
+
 def read_topic(spark: SparkSession, source: str, topic: str | None = None, start: str = "earliest",
                committed_only: bool = False, fmt: str = "parquet", schema: T.StructType = ENVELOPE,
                file_name: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """A topic as a streaming DataFrame with the landed envelope.
 
-    ``fmt="kafka"`` reads ``topic`` from brokers at ``source`` and maps Kafka's
-    offset, partition and timestamp to the envelope. Otherwise ``source`` is a
+    ``fmt="kafka"`` reads ``topic`` from brokers at ``source``, see :func:`kafka_envelope`. Otherwise ``source`` is a
     folder of landed files (``file_name`` selects one table's files); files
     are taken in order, ``max_files_per_trigger`` at a time.
     """
     if fmt == "kafka":
         raw = spark.readStream.format("kafka").options(**kafka_options(source, topic, start, committed_only)).load()
-        return raw.select(F.col("offset").alias("msg_offset"), F.col("partition").alias("kafka_partition"),
-                          F.col("timestamp").alias("arrival_ts"), F.col("value").cast("string").alias("value"))
+        return kafka_envelope(raw)
     reader = spark.readStream.schema(schema).format(fmt)
     if file_name:
         reader = reader.option("pathGlobFilter", file_name)
