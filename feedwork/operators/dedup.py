@@ -11,9 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from feedwork.functions.times import duration_ms
+from feedwork.operators.running import numbered, with_previous
 
 
 def first_copies(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("arrival_ts", "msg_offset"),
@@ -67,22 +67,13 @@ def repeated(df: DataFrame, key: str, order: Sequence[str] = ("arrival_ts", "msg
             .where(F.col("copies") > 1))
 
 
-def id_gaps(ids: DataFrame, id_col: str, bucket_size: int = 1_000_000) -> DataFrame:
+def id_gaps(ids: DataFrame, id_col: str) -> DataFrame:
     """Consecutive pairs of distinct ids more than 1 apart: ``after_id``, ``before_id``, ``missing``.
 
-    Distinct ids are cut into ranges of ``bucket_size`` ids; inside each range
-    a window finds the next id (a task holds at most ``bucket_size`` ids). The
-    step across ranges uses each range's smallest and largest id, a table of
-    one row per range.
+    The distinct ids are numbered in order and joined to their neighbours by
+    number, which spreads sparse and dense ids alike.
     """
-    d = ids.select(F.col(id_col).alias("_id")).where(F.col("_id").isNotNull()).distinct() \
-        .withColumn("_r", F.floor(F.col("_id") / bucket_size))
-    inner = (d.withColumn("_next", F.lead("_id").over(Window.partitionBy("_r").orderBy("_id")))
-             .where(F.col("_next").isNotNull()).select("_id", "_next"))
-    ranges = d.groupBy("_r").agg(F.min("_id").alias("_lo"), F.max("_id").alias("_hi"))
-    across = (ranges.withColumn("_next", F.lead("_lo").over(Window.orderBy("_r")))
-              .where(F.col("_next").isNotNull()).select(F.col("_hi").alias("_id"), "_next"))
-    pairs = inner.unionByName(across)
-    return (pairs.where(F.col("_next") - F.col("_id") > 1)
-            .select(F.col("_id").alias("after_id"), F.col("_next").alias("before_id"),
-                    (F.col("_next") - F.col("_id") - 1).alias("missing")))
+    distinct = ids.select(F.col(id_col).alias("before_id")).where("before_id IS NOT NULL").distinct()
+    pairs = with_previous(numbered(distinct, ["before_id"], "place"), [], "place", ["before_id"])
+    missing = F.col("before_id") - F.col("prev_before_id") - 1
+    return pairs.where(missing > 0).select(F.col("prev_before_id").alias("after_id"), "before_id", missing.alias("missing"))

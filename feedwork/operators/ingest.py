@@ -12,8 +12,8 @@ Bad rows are handled in one of three ways, chosen by ``on_error``:
 * ``"fail"``: the job stops at the first bad row (``raise_error``);
 * ``"drop"``: bad rows are left out;
 * ``"quarantine"``: every row is returned with a ``status`` column; bad rows
-  carry their raw text and a ``reason`` and can be written aside with
-  :func:`split_quarantine`.
+  carry their raw text, and :func:`feedwork.sources.warehouse.land_checked`
+  stores them aside.
 """
 
 from __future__ import annotations
@@ -84,11 +84,6 @@ def _apply_mode(df: DataFrame, ok: Column, on_error: str, what: str, raw: Column
     return df
 
 
-def split_quarantine(df: DataFrame, status_col: str = "status", ok_value: str = "ok") -> tuple[DataFrame, DataFrame]:
-    """``(good, bad)`` halves of a quarantine-mode result."""
-    return df.where(F.col(status_col) == ok_value), df.where(F.col(status_col) != ok_value)
-
-
 # --------------------------------------------------------------------------- payments
 
 def parse_payments(raw: DataFrame, keep_payload: bool = False, keep_partition: bool = True) -> DataFrame:

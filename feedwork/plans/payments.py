@@ -15,6 +15,8 @@ from feedwork.operators import ingest, reports, routing, running, windows
 from feedwork.operators.exports import export_results
 from feedwork.operators.joins import lookup_join
 from feedwork.operators.text import nfc_trimmed
+from feedwork.session import run_database
+from feedwork.sources import warehouse
 from feedwork.sources.landed import load
 from feedwork.sources.staging import stage
 
@@ -24,9 +26,17 @@ def payment_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.payments(load(spark, base_dir, "payment_feed"))
 
 
-def payment_ingest(spark: SparkSession, base_dir: str, on_error: str = "quarantine") -> DataFrame:
-    """Every payment message typed, or kept aside as ``bad`` with its raw text."""
+def payment_ingest(spark: SparkSession, base_dir: str, on_error: str = "quarantine",
+                   database: str | None = None) -> DataFrame:
+    """Every payment message typed, or kept aside as ``bad`` with its raw text.
+
+    In quarantine mode the rows are stored as ``<database>.payments``, and the bad
+    ones with their reason as ``<database>.payments_quarantine``; without a
+    ``database`` the run makes one of its own.
+    """
     out = ingest.ingest_transactions(load(spark, base_dir, "payment_feed"), on_error)
+    if on_error == "quarantine":
+        out = warehouse.land_checked(out, f"{database or run_database(spark, 'payments')[0]}.payments")
     cols = ["msg_offset", "status", "event_ts", "cc_id", "cc_type", "shop_id", "shop_name", "fx", "fx_account",
             "amount_orig", "fx_pair", "raw"]
     if on_error != "quarantine":

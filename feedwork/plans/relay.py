@@ -6,24 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwork.operators import dedup, ingest, running
+from feedwork.session import run_database
+from feedwork.sources import warehouse
 from feedwork.sources.landed import load
-from feedwork.sources.staging import stage
 
 #: Result label of the relay job.
 RELAY_TYPE = "TEST - Exactly Once"
 
 
-def relay_line_parse(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every line with a comma parsed into message id and sent time; others are quarantined."""
-    parsed = ingest.parse_relay_lines(load(spark, base_dir, "relay_log"))
-    return parsed.where(F.col("status") == "ok").select("msg_offset", "committed", "msg_id", "current_time",
-                                                        "current_ts")
+def relay_line_parse(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
+    """Every line with a comma parsed into message id and sent time.
 
-
-def relay_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Relay lines that do not parse, with the reason."""
-    parsed = ingest.parse_relay_lines(load(spark, base_dir, "relay_log"))
-    return parsed.where(F.col("status") != "ok").select("msg_offset", "committed", "reason", "raw")
+    All lines are stored as ``<database>.relay_lines``, and those that do not parse, with
+    the reason, as ``<database>.relay_lines_quarantine``; without a ``database`` the run makes one of its own.
+    """
+    stored = warehouse.land_checked(ingest.parse_relay_lines(load(spark, base_dir, "relay_log")),
+                                    f"{database or run_database(spark, 'relay')[0]}.relay_lines")
+    return stored.where("status = 'ok'").select("msg_offset", "committed", "msg_id", "current_time", "current_ts")
 
 
 def committed_rows(raw: DataFrame, start=None) -> DataFrame:
@@ -36,11 +35,8 @@ def committed_rows(raw: DataFrame, start=None) -> DataFrame:
 
 def committed_message_read(spark: SparkSession, base_dir: str, start=None) -> DataFrame:
     """Committed messages only, numbered in arrival order."""
-    rows = stage(committed_rows(load(spark, base_dir, "relay_log"), start).select("msg_offset", "arrival_ts", "line"),
-                 "committed")
-    numbered = running.sequence_index(rows.withColumn("_all", F.lit(0)), ["_all"], ["arrival_ts", "msg_offset"],
-                                      running.second_bucket("arrival_ts"), idx_col="seq")
-    return numbered.select("msg_offset", "arrival_ts", "line", F.col("seq").cast("bigint").alias("seq"))
+    rows = committed_rows(load(spark, base_dir, "relay_log"), start).select("msg_offset", "arrival_ts", "line")
+    return running.numbered(rows, ["arrival_ts", "msg_offset"], "seq").select("msg_offset", "arrival_ts", "line", "seq")
 
 
 def relay_messages(raw: DataFrame, type_label: str = RELAY_TYPE) -> DataFrame:
@@ -57,7 +53,7 @@ def _committed_parsed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def relay_gap_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Message ids missing from the committed stream, as gaps between delivered ids."""
-    return dedup.id_gaps(stage(_committed_parsed(spark, base_dir).select("msg_id"), "relay_ids"), "msg_id")
+    return dedup.id_gaps(_committed_parsed(spark, base_dir), "msg_id")
 
 
 def relay_duplicate_audit(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from feedwork.functions.times import hour_start
 from feedwork.operators import dedup, ingest, reports, routing, running, windows
 from feedwork.operators.joins import lookup_join, window_join
+from feedwork.session import run_database
+from feedwork.sources import warehouse
 from feedwork.sources.landed import load
 from feedwork.sources.staging import stage
 
@@ -28,9 +30,16 @@ def sites(spark: SparkSession, base_dir: str) -> DataFrame:
     return load(spark, base_dir, "sensor_sites")
 
 
-def sensor_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed readings: time, sensor id and twelve integer channels."""
-    return sensor_rows(spark, base_dir).select("msg_offset", "sensor_ts", "sensor_id", *CHANNELS)
+def sensor_ingest(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
+    """Typed readings: time, sensor id and twelve integer channels.
+
+    All messages are stored as ``<database>.readings``, and those that fail the schema
+    as ``<database>.readings_quarantine``; without a ``database`` the run makes one of its own.
+    """
+    parsed = ingest.parse_sensors(load(spark, base_dir, "sensor_feed"))
+    stored = warehouse.land_checked(parsed, f"{database or run_database(spark, 'sensors')[0]}.readings")
+    return stored.where("status = 'ok'").dropDuplicates(["msg_offset"]).select(
+        "msg_offset", "sensor_ts", "sensor_id", *CHANNELS)
 
 
 def sensor_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -71,6 +71,17 @@ def save_table(df: DataFrame, name: str, fmt: str = "parquet", partition_by: Ite
     return df.sparkSession.table(name)
 
 
+def land_checked(parsed: DataFrame, name: str, ok_value: str = "ok") -> DataFrame:
+    """Store parsed rows once as the new table ``name``, and the rejected ones as ``<name>_quarantine`` too.
+
+    ``parsed`` has a ``status`` column. The quarantine is copied from the stored
+    rows, so that the raw feed is parsed once. Returns the stored rows.
+    """
+    stored = save_table(parsed, name)
+    save_table(stored.where(stored["status"] != ok_value), f"{name}_quarantine")
+    return stored
+
+
 def refresh(spark: SparkSession, name: str) -> DataFrame:
     """Re-read a stored table after its files changed."""
     spark.catalog.refreshTable(name)

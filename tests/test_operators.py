@@ -153,11 +153,24 @@ def test_sessions_and_gaps(spark):
 
 
 def test_id_gaps_across_ranges(spark):
-    ids = spark.createDataFrame([(i,) for i in [1, 2, 4, 9, 10, 11, 25, 25]], "msg_id bigint")
-    out = sorted((r.after_id, r.before_id, r.missing) for r in dedup.id_gaps(ids, "msg_id", bucket_size=5).collect())
+    ids = spark.createDataFrame([(i,) for i in [1, 2, 4, 9, 10, 11, 25, 25, None]], "msg_id bigint")
+    out = sorted((r.after_id, r.before_id, r.missing) for r in dedup.id_gaps(ids, "msg_id").collect())
     assert out == [(2, 4, 1), (4, 9, 4), (11, 25, 13)]
 
 
+def test_id_gaps_of_sparse_ids(spark):
+    ids = spark.range(2000).selectExpr("id * 3000000 - 5000000 AS msg_id")
+    out = sorted(tuple(r) for r in dedup.id_gaps(ids, "msg_id").collect())
+    assert out == [(i * 3_000_000 - 5_000_000, (i + 1) * 3_000_000 - 5_000_000, 2_999_999) for i in range(1999)]
+
+
+def test_rows_are_numbered_in_order_with_one_hot_time(spark):
+    rows = spark.range(5000).selectExpr("IF(id % 3 = 0, 7, id % 11) AS t", "5000 - id AS n")
+    got = [(r.t, r.n) for r in sorted(running.numbered(rows, ["t", "n"]).collect(), key=lambda r: r.idx)]
+    assert got == sorted((r.t, r.n) for r in rows.collect())
+    assert running.numbered(rows.limit(0), ["t", "n"]).count() == 0
+
+
 def test_window_join_pairs_and_edges(spark):
     t = trx(spark, [(1, 0.5, "a", 1), (2, 1.0, "b", 1), (3, 1.999, "c", 1)])
     rates = spark.createDataFrame([(10, T0 + dt.timedelta(seconds=s), "CHF", "EUR", 1.0) for s in (0.1, 0.2, 1.5)]
