@@ -19,6 +19,19 @@ def test_fraud_classifier_holdout(spark, data_dir):
     assert reused.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
 
 
+def test_features_count_earlier_known_payments_only(spark):
+    hour = 3_600_000
+    # made up for the test: (offset, card, time in ms, amount); odd offsets are held out
+    rows = [(0, "a", hour - 10_000, 50), (2, "a", hour - 5_000, 5), (1, "a", hour - 1_000, 99), (4, "a", hour, 60),
+            (6, "a", hour, 70), (3, "a", hour + 200_000, 80), (8, "a", 3 * hour, 90), (10, "b", hour, 40)]
+    trx = spark.createDataFrame(rows, "msg_offset bigint, cc_id string, ts_ms bigint, amount_orig int").selectExpr(
+        "*", "1 AS shop_id", "timestamp_millis(ts_ms) AS event_ts", "'CHF' AS fx", "'EUR' AS fx_account")
+    got = {r.msg_offset: (r.win_n, r.win_big, r.min5_n, r.hour_n, r.hour_big)
+           for r in models.payment_features(trx, F.col("msg_offset") % 2 == 0).collect()}
+    assert got == {0: (0, 0, 0, 0, 0), 2: (1, 1, 1, 1, 1), 1: (2, 1, 2, 2, 1), 4: (2, 1, 2, 2, 1), 6: (2, 1, 2, 2, 1),
+                   3: (0, 0, 4, 4, 3), 8: (0, 0, 0, 0, 0), 10: (0, 0, 0, 0, 0)}
+
+
 def test_clusters_separate_regimes(spark):
     rnd = random.Random(4)
     # made up for the test: two operating regimes, quiet (around 10) and loaded (around 90)
