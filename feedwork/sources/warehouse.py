@@ -22,7 +22,7 @@ def _table_type(spark: SparkSession, name: str) -> str | None:
 
 
 def external_table(spark: SparkSession, name: str, schema: T.StructType, path: str, header: bool = False,
-                   fmt: str = "csv") -> DataFrame:
+                   fmt: str = "csv", **options: str) -> DataFrame:
     """(Re)register ``name`` over the files at ``path`` with a declared schema and scan it by name.
 
     An existing external registration is replaced (its files stay); an existing
@@ -33,8 +33,8 @@ def external_table(spark: SparkSession, name: str, schema: T.StructType, path: s
         raise ValueError(f"{name} exists as a {kind} table; not replacing it")
     if kind is not None:
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} ({ddl_columns(schema)}) USING {fmt} "
-              f"OPTIONS (header '{str(header).lower()}') LOCATION '{path}'")
+    settings = ", ".join(f"{key} '{value}'" for key, value in {"header": str(header).lower(), **options}.items())
+    spark.sql(f"CREATE TABLE {name} ({ddl_columns(schema)}) USING {fmt} OPTIONS ({settings}) LOCATION '{path}'")
     return spark.table(name)
 
 
