@@ -234,6 +234,14 @@ CARD_SHOP_COMPONENTS = VALID_PAYMENTS.replace("WITH _obj", "WITH RECURSIVE _obj"
 SELECT node, component, count(*) OVER (PARTITION BY component) AS size FROM _c
 """
 
+#: As above, with shops that have a 500th of all payments or more left out.
+COMPONENTS_WITHOUT_HUBS = CARD_SHOP_COMPONENTS.replace("""
+  SELECT DISTINCT 'card:' || cc_id AS a, 'shop:' || CAST(shop_id AS VARCHAR) AS b FROM payments
+""", """
+  SELECT DISTINCT 'card:' || cc_id AS a, CASE WHEN 500 * count(*) OVER (PARTITION BY shop_id) >= count(*) OVER ()
+    THEN 'card:' || cc_id ELSE 'shop:' || CAST(shop_id AS VARCHAR) END AS b FROM payments
+""")
+
 DISPUTE_REASONS = VALID_PAYMENTS + """
 , _c AS (
   SELECT p.shop_id, coalesce(c.reason, 'unknown') AS reason, c.msg_offset, c.is_fraud, p.amount_orig

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedwork.functions.times import hour_start
 from feedwork.operators import dedup, ingest, reports, routing, running, windows
-from feedwork.operators.joins import lookup_join, window_join
+from feedwork.operators.joins import asof_join, lookup_join, window_join
 from feedwork.session import run_database
 from feedwork.sources import warehouse
 from feedwork.sources.landed import load
@@ -165,3 +165,25 @@ def message_location_text(df: DataFrame, as_json: bool = True) -> DataFrame:
     from feedwork.operators.exports import export_csv, export_flat_json
     text = export_flat_json(df, fields) if as_json else export_csv(df, fields)
     return df.select("msg_offset", text.alias("text"))
+
+
+def sensor_outage_report(spark: SparkSession, base_dir: str, gap: str = "5 minutes") -> DataFrame:
+    """Each period without readings, with the sensor's last text message before it and those sent during it.
+
+    Messages during an outage mean that the sensor was alive and only its readings
+    were missing. Outages of a sensor don't overlap, so a message belongs to the
+    last one that began before it, or to none.
+    """
+    gaps = stage(sensor_silence_gaps(spark, base_dir, gap).drop("gap_seconds"), "outages")
+    sent = stage(sensor_message_uuid_dedup(spark, base_dir).select(
+        "sensor_id", "msg_offset", "unixtsd", "message", F.timestamp_millis("unixtsd").alias("sent_ts"),
+        F.timestamp_millis(F.col("unixtsd") - 1).alias("before_ts")), "outage_messages")
+    during = asof_join(sent.select("sensor_id", "sent_ts", "before_ts"), gaps, ["sensor_id"], ["sensor_id"], "before_ts",
+                       "gap_start", ["gap_start", "gap_end"], "gap_start", value_name="gap").where("sent_ts < gap.gap_end")
+    counts = during.groupBy("sensor_id", F.col("gap.gap_start").alias("gap_start")).agg(F.count("*").alias("messages_during"))
+    told = asof_join(gaps, sent, ["sensor_id"], ["sensor_id"], "gap_start", "sent_ts", ["unixtsd", "message"], "msg_offset",
+                     value_name="last")
+    cities = sites(spark, base_dir).select("site_id", "city")
+    return lookup_join(told.join(counts, ["sensor_id", "gap_start"], "left"), cities, ["sensor_id"], ["site_id"], "left").select(
+        "sensor_id", "gap_start", "gap_end", "city", F.col("last.unixtsd").alias("last_unixtsd"),
+        F.col("last.message").alias("last_message"), F.coalesce("messages_during", F.lit(0)).alias("messages_during"))
