@@ -1,37 +1,22 @@
-"""Text normalisation that Spark has no built-in for.
-
-Unicode NFC normalisation runs in Python, but only over the distinct values of
-the column (shop names are few), never per row: the distinct values are
-normalised by an Arrow-batched pandas UDF and joined back.
-"""
+"""Text normalisation that Spark has no built-in for."""
 
 from __future__ import annotations
 
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
-
 @pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC form of each string (nulls stay null)."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
-def nfc_trimmed(df: DataFrame, col: str) -> DataFrame:
-    """Replace ``col`` with its trimmed NFC form.
-
-    The mapping is built over the distinct values of ``col`` (a partial
-    aggregation) and joined back. No broadcast is forced: adaptive execution
-    measures the mapping at run time and broadcasts it only when it is below
-    the broadcast threshold, so a feed with many distinct names still joins.
-    """
-    distinct = df.select(F.col(col).alias("_raw")).where(F.col("_raw").isNotNull()).distinct()
-    mapping = distinct.select("_raw", nfc(F.trim(F.col("_raw"))).alias("_norm"))
-    out = df.join(mapping, df[col] == mapping["_raw"], "left")
-    return out.withColumn(col, F.col("_norm")).drop("_raw", "_norm")
+def nfc_trimmed(text: Column) -> Column:
+    """``text`` without blanks around it, in NFC form; works on tables and streams alike."""
+    return nfc(F.trim(text))

@@ -90,8 +90,8 @@ def shop_payment_count_trace(spark: SparkSession, base_dir: str) -> DataFrame:
     ``(shop, arrival second)`` and offset by the earlier seconds' totals, so the
     hot shop is spread over many tasks (see :mod:`feedwork.operators.running`).
     """
-    trx = stage(payment_rows(spark, base_dir).select("msg_offset", "arrival_ts", "shop_name"), "shop_trace")
-    trx = nfc_trimmed(trx, "shop_name")
+    trx = stage(payment_rows(spark, base_dir).select(
+        "msg_offset", "arrival_ts", nfc_trimmed(F.col("shop_name")).alias("shop_name")), "shop_trace")
     traced = running.sequence_index(trx, ["shop_name"], ["arrival_ts", "msg_offset"],
                                     running.second_bucket("arrival_ts"), idx_col="trx_no")
     return traced.select("msg_offset", "shop_name", F.col("trx_no").cast("bigint").alias("trx_no"))

@@ -254,3 +254,14 @@ SELECT shop_id, reason, sum(n) AS cases, count(*) AS payments, sum(f) AS fraud_c
        CAST(sum(a) AS DECIMAL(18,2)) AS amount_disputed
 FROM _p GROUP BY 1, 2
 """
+
+MONITOR_TOPICS = f"""
+SELECT 'shop_count' AS topic, shop_name, NULL AS cc_type, NULL::TIMESTAMP AS window_start, NULL AS cc_id, NULL AS fx,
+       NULL AS fx_account, NULL::DECIMAL(18,2) AS amount_orig, max(trx_no) AS trx_no, NULL::DECIMAL(18,2) AS amount_total
+FROM ({SHOP_COUNT_TRACE}) GROUP BY shop_name
+UNION ALL
+SELECT 'card_type_total', NULL, cc_type, NULL, NULL, fx, NULL, NULL, trx_count, amount_total FROM ({CARD_TYPE_CURRENCY_TOTALS})
+UNION ALL
+SELECT 'duplicate_alarm', NULL, NULL, window_start, cc_id, fx, fx_account, amount_orig, trx_no, NULL
+FROM ({DUPLICATE_FINGERPRINTS})
+"""

@@ -154,3 +154,29 @@ def payment_rate_fan_out(spark: SparkSession, base_dir: str, size: str = "2 seco
     schema = "trx_offset bigint, fx_offset bigint, payload string, route string"
     return spark.read.schema(schema).json(os.path.join(out, "routes")).select(
         "trx_offset", "fx_offset", "route", "payload")
+
+
+def payment_monitor_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shop counts, card-type totals and duplicate alarms, published from one read of the payment topic."""
+    out = run_dir(spark, "payment_monitor")
+    jobs._run(jobs.run_payment_monitor(_feed(spark, base_dir, "payment_feed"), os.path.join(out, "topics"),
+                                       os.path.join(out, "_checkpoint")))
+    return jobs.read_payment_monitor(spark, os.path.join(out, "topics"))
+
+
+def publish_card_type_totals(raw: DataFrame, out: str) -> DataFrame:
+    """Publish the running totals per card type and currency of all new payments in ``raw``; the latest totals.
+
+    Called again with the same ``out``, it resumes where it stopped.
+    """
+    totals = {"trx_count": F.count("*"), "amount_total": F.sum("amount_orig").cast("decimal(18,2)")}
+    keys = ["cc_type", "fx"]
+    jobs._run(jobs.run_running_totals(ingest.payments(raw), keys, totals, out, os.path.join(out, "_checkpoint"),
+                                      "result_card_type_totals"))
+    return jobs.read_running_totals(raw.sparkSession, out, keys).select(*keys, *totals)
+
+
+def relay_partitions(messages: DataFrame, out: str, start: int | dict[int, int] = 0) -> DataFrame:
+    """Relay all new messages of a partitioned topic to the result topic under ``out``; what it holds then."""
+    jobs._run(jobs.run_partition_relay(messages, os.path.join(out, "topic"), os.path.join(out, "_checkpoint"), start))
+    return messages.sparkSession.read.schema(jobs.RELAYED).parquet(os.path.join(out, "topic"))

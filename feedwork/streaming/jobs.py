@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedwork.operators import exports, ingest
+from feedwork.operators import exports, ingest, windows
+from feedwork.operators.text import nfc_trimmed
 from feedwork.streaming import keyed
 from feedwork.streaming.topics import RELAY_ENVELOPE, read_topic
 
@@ -395,3 +396,82 @@ def read_duplicate_alarms(spark: SparkSession, out_dir: str) -> DataFrame:
     rows = keyed.read_batches(spark, os.path.join(out_dir, "alarms"))
     keys = ["window_start", "cc_id", "fx", "fx_account", "amount_orig"]
     return keyed.latest_per_key(rows, keys, ["batch_id"]).select(*keys, "trx_no")
+
+
+# --------------------------------------------------------------------------- payment monitor
+
+#: What each result topic of the monitor counts payments by.
+MONITOR_TOPICS = {"shop_count": ("shop_name",), "card_type_total": ("cc_type", "fx"),
+                  "duplicate_alarm": ("window_start", "cc_id", "fx", "fx_account", "amount_orig")}
+MONITOR_FIELDS = {"shop_name": "string", "cc_type": "string", "window_start": "timestamp", "cc_id": "string",
+                  "fx": "string", "fx_account": "string", "amount_orig": "decimal(18,2)"}
+MONITOR_TYPE = "result_"
+
+
+def monitor_counts(raw: DataFrame, size: str = "30 seconds") -> DataFrame:
+    """Running counts for all of :data:`MONITOR_TOPICS` from one read of the payments.
+
+    Each payment counts once for every topic, under the topic's fields; the others are
+    null. So one aggregation, with one state and one checkpoint, serves all topics.
+    No payment is too late to count, so the state keeps every key.
+    """
+    trx = windows.tumble(ingest.payments(raw), size).withColumn("shop_name", nfc_trimmed(F.col("shop_name")))
+    entries = [F.struct(F.lit(topic).alias("topic"),
+                        *[(F.col(f) if f in fields else F.lit(None)).cast(kind).alias(f) for f, kind in MONITOR_FIELDS.items()],
+                        F.when(F.lit(topic == "card_type_total"), F.col("amount_orig")).alias("amount"))
+               for topic, fields in MONITOR_TOPICS.items()]
+    return trx.select(F.inline(F.array(*entries))).groupBy("topic", *MONITOR_FIELDS).agg(
+        F.count("*").alias("trx_no"), F.sum("amount").cast("decimal(18,2)").alias("amount_total"))
+
+
+def run_payment_monitor(raw: DataFrame, out_dir: str, checkpoint: str, size: str = "30 seconds",
+                        trigger: dict | None = None):
+    """Publish every count that a micro-batch changed as JSON, in one folder per topic.
+
+    Duplicate alarms start at the second payment. A replayed batch writes a new
+    attempt, of which readers take one.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        news = batch.where("topic != 'duplicate_alarm' OR trx_no > 1")
+        text = F.to_json(F.struct(
+            F.concat(F.lit(MONITOR_TYPE), "topic").alias("type"),
+            *[F.unix_millis(f).alias(f) if f == "window_start" else F.col(f) for f in MONITOR_FIELDS], "trx_no", "amount_total"))
+        keyed.write_batch(news.select("topic", text.alias("value")), out_dir, batch_id, ["topic"], fmt="text")
+
+    return (monitor_counts(raw, size).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(publish).trigger(**(trigger or {"availableNow": True})).start())
+
+
+def read_payment_monitor(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest published state of every topic and key: counts only grow, so the greatest is the latest."""
+    kinds = {"type": "string", **MONITOR_FIELDS, "window_start": "bigint", "trx_no": "bigint", "amount_total": "decimal(18,2)"}
+    said = keyed.read_batches(spark, out_dir, fmt="text").select(
+        F.from_json("value", ", ".join(f"{f} {kind}" for f, kind in kinds.items())).alias("m")).select("m.*")
+    topic = F.substring("type", len(MONITOR_TYPE) + 1, 100).alias("topic")
+    latest = said.groupBy(topic, *MONITOR_FIELDS).agg(
+        F.max_by("amount_total", "trx_no").alias("amount_total"), F.max("trx_no").alias("trx_no"))
+    return latest.withColumn("window_start", F.timestamp_millis("window_start")).select(
+        "topic", *MONITOR_FIELDS, "trx_no", "amount_total")
+
+
+# --------------------------------------------------------------------------- relay of a partitioned topic
+
+RELAYED = "kafka_partition int, partition_offset bigint, arrival_ts timestamp, value string"
+
+
+def run_partition_relay(messages: DataFrame, out_dir: str, checkpoint: str, start: int | dict[int, int] = 0,
+                        trigger: dict | None = None):
+    """Relay messages unchanged, each known by its partition and its offset there.
+
+    ``start`` is the first offset to relay, for all partitions or for each one (0 where
+    it isn't named). The file sink holds each message exactly once, also after restarts.
+    To a Kafka topic, where a restart can repeat messages, send
+    :func:`feedwork.streaming.topics.kafka_copies` instead.
+    """
+    first = F.lit(start if isinstance(start, int) else 0)
+    for partition, offset in (start.items() if isinstance(start, dict) else ()):
+        first = F.when(F.col("kafka_partition") == partition, offset).otherwise(first)
+    rows = messages.where(F.col("partition_offset") >= first).select(
+        "kafka_partition", "partition_offset", "arrival_ts", "value")
+    return (rows.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())

@@ -8,7 +8,7 @@ and used when the connector is on the classpath.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,10 +54,22 @@ def kafka_envelope(messages: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     return messages.select(
         (F.shiftleft(F.col("partition").cast("bigint"), OFFSET_BITS) + F.col("offset")).alias("msg_offset"),
-        F.col("partition").alias("kafka_partition"), F.col("timestamp").alias("arrival_ts"), text.alias("value"),
+        F.col("partition").alias("kafka_partition"), F.col("offset").alias("partition_offset"), F.col("timestamp").alias("arrival_ts"), text.alias("value"),
         text.alias("line"), F.lit(True).alias("committed"))
 
 
+def kafka_copies(messages: DataFrame) -> DataFrame:
+    """Messages as Kafka's sink takes them: in their own partition, with their source position as headers.
+
+    That sink delivers at least once. Copies of a message have equal headers, by which readers drop them.
+    """
+    def header(name: str) -> Column:
+        return F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+
+    return messages.select(F.col("kafka_partition").alias("partition"), F.col("value").cast("binary").alias("value"),
+                           F.array(header("kafka_partition"), header("partition_offset")).alias("headers"))
+
+
 def read_topic(spark: SparkSession, source: str, topic: str | None = None, start: str = "earliest",
                committed_only: bool = False, fmt: str = "parquet", schema: T.StructType = ENVELOPE,
                file_name: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:

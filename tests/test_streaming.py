@@ -10,8 +10,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from feedwork.operators import ingest, windows
+from feedwork.plans import streams
 from feedwork.streaming import jobs, keyed
-from feedwork.streaming.topics import ENVELOPE, RELAY_ENVELOPE, read_topic
+from feedwork.streaming.topics import ENVELOPE, RELAY_ENVELOPE, kafka_copies, read_topic
 
 T0 = dt.datetime(2024, 5, 6, 4, 0, 0)
 
@@ -255,3 +256,39 @@ def test_fan_out_stream_resumes_without_repeats(spark):
     run()
     rows = sorted((r.route, r.trx_offset, r.fx_offset) for r in spark.read.json(out).collect())
     assert rows == sorted((route, t, f) for route in ("json", "flatjson", "csv") for t, f in ((0, 100), (5, 101)))
+
+
+def test_monitor_topics_survive_a_stop(spark):
+    """By hand: three payments at one shop under two spellings, the first sent again after the stop."""
+    root = tempfile.mkdtemp(prefix="monitor-")
+    src, out, ckpt = (os.path.join(root, p) for p in ("src", "out", "ckpt"))
+    cafe = json.dumps({**json.loads(payment(0, "a", 50, 1)), "shop_name": " Caf\u00e9"})
+    decomposed = json.dumps({**json.loads(payment(1, "b", -7.25, 2)), "shop_name": "Cafe\u0301 "})
+    land(spark, src, "part=1", payment_rows(0, [cafe, decomposed, None]))
+    jobs._run(jobs.run_payment_monitor(read_topic(spark, src), out, ckpt))
+    assert jobs.read_payment_monitor(spark, out).where("topic = 'duplicate_alarm'").isEmpty()
+    land(spark, src, "part=2", payment_rows(10, [cafe]))
+    jobs._run(jobs.run_payment_monitor(read_topic(spark, src), out, ckpt))
+    got = {r.topic: r for r in jobs.read_payment_monitor(spark, out).collect()}
+    assert len(got) == 3
+    assert (got["shop_count"].shop_name, got["shop_count"].trx_no) == ("Caf\u00e9", 3)
+    assert (got["card_type_total"].cc_type, got["card_type_total"].trx_no, str(got["card_type_total"].amount_total)) == ("Visa", 3, "92.75")
+    assert (got["duplicate_alarm"].cc_id, got["duplicate_alarm"].trx_no) == ("a", 2)
+    assert got["duplicate_alarm"].window_start == T0
+
+
+def test_partition_relay_keeps_messages_with_equal_offsets(spark):
+    root = tempfile.mkdtemp(prefix="partitions-")
+    src, out = os.path.join(root, "src"), os.path.join(root, "out")
+    first = [(0, 0, T0, "same"), (1, 0, T0, "same"), (0, 1, T0, None), (1, 1, T0, "a\nb ")]
+    land(spark, src, "part=1", first, jobs.RELAYED)
+    start = {1: 1}
+    streams.relay_partitions(spark.readStream.schema(jobs.RELAYED).parquet(src), out, start)
+    land(spark, src, "part=2", [(0, 2, T0, ""), (1, 2, T0, "same")], jobs.RELAYED)
+    rows = streams.relay_partitions(spark.readStream.schema(jobs.RELAYED).parquet(src), out, start)
+    assert sorted((r.kafka_partition, r.partition_offset, r.value) for r in rows.collect() if r.value is not None) == [
+        (0, 0, "same"), (0, 2, ""), (1, 1, "a\nb "), (1, 2, "same")]
+    assert rows.where("value IS NULL").count() == 1
+    copy = kafka_copies(rows.where("partition_offset = 1 AND kafka_partition = 1")).first()
+    assert copy.partition == 1 and bytes(copy.value) == b"a\nb "
+    assert [(h.key, bytes(h.value)) for h in copy.headers] == [("kafka_partition", b"1"), ("partition_offset", b"1")]
