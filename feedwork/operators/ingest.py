@@ -432,7 +432,7 @@ def parse_ticket_lines(raw: DataFrame) -> DataFrame:
         *[F.when(ok, v).alias(k) for k, v in typed.items()],
         F.when(ok, as_decimal_text(F.trim(F.col("_amount"))).try_cast("decimal(18,2)")).alias("amount_exact"),
         F.when(status == "bad", reason).alias("reason"),
-        F.when(status == "bad", F.col("line")).alias("raw"),
+        F.when(status != "ok", F.col("line")).alias("raw"),
     )
 
 

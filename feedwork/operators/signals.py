@@ -20,6 +20,8 @@ from feedwork.operators import running
 #: places before the last is divided by more than ``(m+1)!``, which from here on
 #: takes even the largest double below the smallest one, so nothing is cut off.
 FOLD_TAIL = 320
+#: Chunks of exponential smoothing that a value can reach: each takes it down by ``e^-300``.
+CARRIED_CHUNKS = 5
 
 
 def _fold_part(x, n, m):
@@ -87,10 +89,11 @@ def exponential_smoothing(df: DataFrame, key: str, order: list[str], value: str,
     Each key's series is numbered (:func:`running.sequence_index`) and cut into
     chunks of ``C`` rows, with ``C`` chosen so that ``(1 - alpha)^C`` is about
     ``e^-300``. Inside a chunk the recurrence is a scaled cumulative sum
-    (a window over ``(key, chunk)``); the value entering a chunk is the last
-    value of the previous chunk, whose own entering value is weighted by
-    ``(1 - alpha)^C`` and so vanishes below double precision. Tasks hold one
-    chunk; the result matches the sequential recurrence to rounding.
+    (a window over ``(key, chunk)``); the value entering a chunk sums what each
+    earlier chunk leaves behind, weighted by ``(1 - alpha)^C`` for every chunk in
+    between. After :data:`CARRIED_CHUNKS` of them even the largest double is below
+    the smallest one, so nothing is cut off. Tasks hold one chunk; the result
+    matches the sequential recurrence to rounding.
     """
     if not 0.0 < alpha <= 1.0:
         raise ValueError("alpha must be in (0, 1]")
@@ -107,8 +110,13 @@ def exponential_smoothing(df: DataFrame, key: str, order: list[str], value: str,
     w = Window.partitionBy(key, "_chunk").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
     d = (d.withColumn("_local", F.pow(F.lit(decay), F.col("_p")) * F.sum(term).over(w))
          .withColumn("_x0", F.first(value).over(w)))
-    carry = d.where(F.col("_p") == chunk - 1).select(key, (F.col("_chunk") + 1).alias("_chunk"),
-                                                    F.col("_local").alias("_in"))
+    left = F.when(F.col("_chunk") == 0, F.col("_local")).otherwise(F.col("_local") - decay ** chunk * F.col("_x0"))
+    reached = []
+    for later in range(1, CARRIED_CHUNKS + 1):
+        reached.append(F.struct((F.col("_chunk") + later).alias("_chunk"), left.alias("_in")))
+        left = left * decay ** chunk
+    carry = (d.where(F.col("_p") == chunk - 1).select(key, F.inline(F.array(*reached)))
+             .groupBy(key, "_chunk").agg(F.sum("_in").alias("_in")))
     out = d.join(carry, [key, "_chunk"], "left")
     corr = F.when(F.col("_in").isNull(), F.lit(0.0)).otherwise(
         F.pow(F.lit(decay), F.col("_p") + 1) * (F.col("_in") - F.col("_x0")))

@@ -7,6 +7,7 @@ run its own database under the shared folder (:func:`feedwork.session.run_databa
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,17 @@ def save_table(df: DataFrame, name: str, fmt: str = "parquet", partition_by: Ite
     return df.sparkSession.table(name)
 
 
+def store_build(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as a new build of ``name`` and return that build.
+
+    Each build is a table of its own and ``name`` a view of the newest, so readers never see half a build.
+    """
+    build = f"{name}_{uuid.uuid4().hex[:10]}"
+    stored = save_table(df, build, fmt="orc")
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {build}")
+    return stored
+
+
 def land_checked(parsed: DataFrame, name: str, ok_value: str = "ok") -> DataFrame:
     """Store parsed rows once as the new table ``name``, and the rejected ones as ``<name>_quarantine`` too.
 

@@ -3,6 +3,7 @@
 # All payments, readings and rates in this module are made up for the test.
 
 import datetime as dt
+import math
 import random
 from decimal import Decimal
 
@@ -235,3 +236,17 @@ def test_tumble_event_and_processing_time(spark):
     assert all(end - start == dt.timedelta(seconds=30) for _, start, end in rows)
     now = windows.tumble(t, "30 seconds", time_col=None).collect()
     assert all(r.window_start <= r.processing_ts < r.window_end for r in now)
+
+
+def test_smoothing_carries_a_value_over_several_chunks(spark):
+    """One huge reading, then 3,500 zeros: more than two chunks on, the smoothed value is still not zero."""
+    n = 3_501
+    rows = spark.range(n).select(F.lit("t").alias("tag"), F.col("id").alias("i"), F.timestamp_seconds("id").alias("at"),
+                                 F.when(F.col("id") == 0, 1e160).otherwise(0.0).alias("x"))
+    out = {r.i: r.smoothed for r in signals.exponential_smoothing(rows, "tag", ["at", "i"], "x", 0.2).collect()}
+    expected = 1e160
+    for i in range(1, n):
+        expected *= 0.8
+        if i in (1, 1_344, 1_345, 2_000, 2_689, 3_000):
+            assert math.isclose(out[i], expected, rel_tol=1e-9), i
+    assert len(out) == n
