@@ -83,5 +83,18 @@ def keep_rows(docs: DataFrame, kept_ids: DataFrame, id_col: str = "doc_id") -> D
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns unchanged."""
-    return keep_rows(docs, exact_duplicates(docs, id_col, text_col).where("kept").select("doc_id"), id_col)
+    """``docs`` with one document of each group of equal texts, all columns unchanged.
+
+    Of rows that repeat both id and text any one stays. An id that comes with several
+    texts is judged by each of them.
+    """
+    verdicts = exact_duplicates(docs, id_col, text_col)
+    ids = stage(verdicts.groupBy("doc_id").agg(F.count("*").alias("n"), F.bool_or("kept").alias("kept")).where("kept"), "kept_ids")
+    once = keep_rows(docs, ids.where("n = 1").select("doc_id"), id_col)
+    if ids.where("n > 1").isEmpty():
+        return once
+    repeated = keep_rows(docs, ids.where("n > 1").select("doc_id"), id_col).select(
+        F.struct("*").alias("row"), F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest"))
+    kept = verdicts.where("kept").select(F.col("doc_id").alias("kept_id"), F.unhex("text_sha256").alias("kept_digest"))
+    return once.unionByName(repeated.dropDuplicates(["id", "digest"]).join(
+        kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest")), "left_semi").select("row.*"))

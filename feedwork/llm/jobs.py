@@ -45,7 +45,7 @@ def quality_rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources to their target weights takes."""
     schedule = mixing.mixing_schedule(load(spark, base_dir, "documents"))
-    return schedule.groupBy("doc_id", "size", "source_size", "target").agg(F.sum("taken").alias("taken"))
+    return schedule.groupBy("doc_id", "place", "size", "source_size", "target").agg(F.sum("taken").alias("taken")).drop("place")
 
 
 def _scored(docs: DataFrame, score: Column, held_out: Column) -> DataFrame:

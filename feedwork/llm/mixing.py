@@ -62,7 +62,7 @@ def mixing_schedule(docs: DataFrame, seed: int = 7, id_col: str = "doc_id", text
 
     Null texts and texts without words have size 0; documents without a source
     form a source of their own. Of rows that are equal in id and size, either may
-    come first. Returns ``doc_id, size, source_size, target, pass, finish, taken``.
+    come first; ``place`` tells them apart. Returns ``doc_id, place, size, source_size, target, pass, finish, taken``.
     """
     rows = stage(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
                              word_count(F.col(text_col)).alias("size"),
@@ -78,10 +78,11 @@ def mixing_schedule(docs: DataFrame, seed: int = 7, id_col: str = "doc_id", text
     within = Window.partitionBy("key").orderBy("turn", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     sent = (rows.withColumn("key", F.struct("source", "piece")).join(pieces, "key")
             .withColumn("sent", F.col("earlier") + F.sum("size").over(within))
+            .withColumn("place", F.row_number().over(within))
             .withColumn("pass", F.explode(F.sequence(F.lit(1), F.lit(passes))))
             .withColumn("sent", F.col("sent") + (F.col("pass") - 1) * F.col("source_size")))
     over = F.greatest(F.lit(0), F.col("sent") - F.round("target").cast("bigint"))
-    return sent.select("doc_id", "size", "source_size", "target", "pass",
+    return sent.select("doc_id", "place", "size", "source_size", "target", "pass",
                        F.when(F.col("target") > 0, F.col("sent") / F.col("target")).alias("finish"),
                        F.greatest(F.lit(0), F.col("size") - over).alias("taken")).orderBy("finish", "doc_id", "pass")
 
@@ -90,9 +91,11 @@ def mix_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
     """The mix itself: ``docs`` in sending order, repeated as often as they are sent, the last of a source cut short.
 
     Columns are unchanged. Documents without words cost nothing and are sent once.
+    Rows that repeat an id are all sent like the first of them.
     """
-    schedule = mixing_schedule(docs, seed).where("taken > 0 OR (size = 0 AND pass = 1)").select(
-        F.col("doc_id").alias("sent_id"), "size", "taken", "finish")
+    first = F.min(F.struct("finish", "size", "taken")).alias("first")
+    schedule = mixing_schedule(docs, seed).where("taken > 0 OR (size = 0 AND pass = 1)").groupBy(
+        F.col("doc_id").alias("sent_id"), "pass").agg(first).select("sent_id", "first.*")
     sent = docs.join(schedule.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(schedule["sent_id"]))
     words = F.regexp_extract_all(docs["text"], F.lit(BLANK + "*" + WORD), F.lit(0))
     head = F.array_join(F.slice(words, F.lit(1), schedule["taken"].cast("int")), "")

@@ -69,7 +69,7 @@ def test_dropping_exact_copies_keeps_columns_and_odd_rows(odd_docs):
     docs = odd_docs.withColumn("kept", F.lit("mine")).withColumn("digest", F.lit(1))
     left = exact.drop_exact_duplicates(docs)
     assert left.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 3, 6, 7, 8, 9, 10, 11, 12, 13, 13]
+    assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 3, 6, 7, 8, 9, 10, 11, 12, 13]
 
 
 def test_near_components_match_all_pairs(spark, odd_docs, odd_rows, data_dir):
@@ -111,3 +111,12 @@ def test_empty_tables(no_docs):
     assert exact.exact_duplicates(no_docs).collect() == []
     assert nearcopies.near_duplicates(no_docs).collect() == []
     assert nearcopies.drop_near_duplicates(no_docs).collect() == []
+
+
+def test_repeated_rows_and_ids_with_several_texts(spark):
+    """Rows equal in id and text leave one; an id with two texts keeps the one that no other document has."""
+    rows = [(1, "a b", 1), (1, "a b", 1), (1, "a b", 1), (2, "ab", 2), (2, "other", 3), (3, "c", 4), (None, "d", 5), (None, "d", 5)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, digest int")
+    left = exact.drop_exact_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, "a b", 1), (2, "other", 3), (3, "c", 4), (None, "d", 5)], key=str)
