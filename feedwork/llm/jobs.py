@@ -33,8 +33,8 @@ def exact_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document with the component of similar documents that it belongs to."""
-    return nearcopies.near_duplicates(load(spark, base_dir, "documents"))
+    """Every document with the component that links of similarity 0.85 or more put it in."""
+    return nearcopies.near_duplicates(load(spark, base_dir, "documents"), percent=85)
 
 
 def quality_rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:

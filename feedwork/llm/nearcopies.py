@@ -15,8 +15,9 @@ Groups of many similar documents are never expanded into all pairs:
   rarest shingles of both agrees, as similar sets must, and where what follows
   it in both sets could still make them similar.
 
-With ``BANDS`` bands of ``ROWS`` coordinates, a pair at the threshold of 0.85
-stays without a common band in fewer than one of a million cases.
+With ``BANDS`` bands of ``ROWS`` coordinates, a pair with a similarity of 0.80
+stays without a common band in about 3 of 100,000 cases, one with 0.85 in fewer
+than one of a million.
 """
 
 from __future__ import annotations
@@ -37,8 +38,8 @@ from feedwork.operators.graph import connected_components
 from feedwork.operators.joins import spread_join
 from feedwork.sources.staging import stage
 
-#: Words of a shingle, and the least similarity of a link in hundredths.
-SHINGLE, PERCENT = 5, 85
+#: Words of a shingle, and the least similarity of a link in hundredths unless another is asked for.
+SHINGLE, PERCENT = 5, 80
 BANDS, ROWS = 20, 4
 #: Keys of the two permutations.
 FIRST, SECOND = 0x2545F491, 0x6C62272E
@@ -102,26 +103,26 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"doc_id": batch["doc_id"][start:stop], "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
 
-def _may_link(n: Column, common: Column, m: Column, shared: Column) -> Column:
+def _may_link(n: Column, common: Column, m: Column, shared: Column, percent: int) -> Column:
     """Whether sets of ``n`` and ``m`` shingles, at most ``common`` and ``shared`` of them in others, can be similar."""
     most = F.least(common, shared)
-    return 100 * most >= PERCENT * (n + m - most)
+    return 100 * most >= percent * (n + m - most)
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar enough."""
     a, b = sets.toDF("a", "a_set"), sets.toDF("b", "b_set")
     met = pairs.select("a", "b").distinct().join(a, "a").join(b, "b").select(
         "a", "b", (F.size("a_set") + F.size("b_set")).alias("total"),
         F.size(F.array_intersect("a_set", "b_set")).alias("both"))
-    return met.where(100 * F.col("both") >= PERCENT * (F.col("total") - F.col("both"))).select("a", "b")
+    return met.where(100 * F.col("both") >= percent * (F.col("total") - F.col("both"))).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
     """The component of similar documents that each row of ``docs`` belongs to.
 
-    Documents link when their shingle sets have a Jaccard similarity of 0.85 or
-    more. Only A to Z are lower-cased. Texts without words link with nothing, and
+    Documents link when their shingle sets have a Jaccard similarity of ``percent``
+    hundredths or more. Only A to Z are lower-cased. Texts without words link with nothing, and
     so do rows without an id, whose ``component_id`` is null. Rows that repeat an
     id with one text are one document.
     Returns ``doc_id, n_shingles, component_id, kept``; ``component_id`` is the
@@ -144,15 +145,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rank = mates.groupBy("doc").agg(F.sum("count").alias("met")).join(alone, "doc", "left").select(
         "doc", "met", F.coalesce("alone", F.lit(0)).alias("alone"))
     mates = stage(mates.join(rank, "doc").select("bucket", "doc", "n", "met", (F.col("n") - F.col("alone")).alias("common"))
-                  .where(100 * F.col("common") >= PERCENT * F.col("n")), "band_mates")
+                  .where(100 * F.col("common") >= percent * F.col("n")), "band_mates")
 
     # Everyone against the leader of the bucket, the class with most of its shingles in others.
     leaders = mates.groupBy("bucket").agg(F.max(F.struct(
         (F.col("common") / F.col("n")).alias("share"), "met", "doc", "n", "common")).alias("top")).select(
         "bucket", F.col("top.doc").alias("lead"), F.col("top.n").alias("m"), F.col("top.common").alias("shared"))
     led = spread_join(mates, leaders, "bucket", "doc").where(
-        (F.col("doc") != F.col("lead")) & _may_link(F.col("n"), F.col("common"), F.col("m"), F.col("shared")))
-    first = connected_components(_links(led.select(F.col("doc").alias("a"), F.col("lead").alias("b")), sets), "a", "b")
+        (F.col("doc") != F.col("lead")) & _may_link(F.col("n"), F.col("common"), F.col("m"), F.col("shared"), percent))
+    first = connected_components(_links(led.select(F.col("doc").alias("a"), F.col("lead").alias("b")), sets, percent), "a", "b")
 
     # Classes that are still apart, by the rarest shingles that similar sets must share.
     members = mates.select("doc", "n").distinct().join(first.toDF("doc", "group"), "doc", "left").withColumn(
@@ -161,14 +162,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     place = F.row_number().over(Window.partitionBy("doc").orderBy("n_sets", "shingle"))
     rare = stage(spread.join(members, "doc").join(held.drop("doc"), "shingle").select(
         "shingle", "doc", "n", "group", "size", (F.col("n") - place + 1).alias("left")).where(
-        100 * F.col("left") >= PERCENT * F.col("n")), "rare_shingles")
+        100 * F.col("left") >= percent * F.col("n")), "rare_shingles")
     main = rare.groupBy("shingle").agg(F.max(F.struct("size", "group"))["group"].alias("main"))
     apart = spread_join(rare, main, "shingle", "doc").where(
         "group != main").select("shingle", F.col("doc").alias("a"), F.col("n").alias("m"), F.col("group").alias("a_group"),
                                 F.col("left").alias("a_left"))
     near = apart.join(rare, "shingle").where(
-        (F.col("a_group") != F.col("group")) & _may_link(F.col("m"), F.col("a_left"), F.col("n"), F.col("left")))
-    second = _links(near.select(F.least("a", "doc").alias("a"), F.greatest("a", "doc").alias("b")), sets)
+        (F.col("a_group") != F.col("group")) & _may_link(F.col("m"), F.col("a_left"), F.col("n"), F.col("left"), percent))
+    second = _links(near.select(F.least("a", "doc").alias("a"), F.greatest("a", "doc").alias("b")), sets, percent)
 
     found = connected_components(first.toDF("a", "b").unionByName(second), "a", "b").toDF("doc", "component")
     labels = classes.join(found, "doc", "left").select("set_key", F.coalesce("component", "doc").alias("component"))
@@ -178,6 +179,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of each component of similar ones, all columns unchanged."""
-    return keep_rows(docs, near_duplicates(docs, id_col, text_col).where("kept").select("doc_id"), id_col)
+    return keep_rows(docs, near_duplicates(docs, id_col, text_col, percent).where("kept").select("doc_id"), id_col)

@@ -10,8 +10,10 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedwork.llm import exact, nearcopies
 
 from .conftest import SCHEMA, sentence
@@ -19,8 +21,8 @@ from .conftest import SCHEMA, sentence
 BLANKS = re.compile(r"[\x20\x09-\x0D]+")
 
 
-def components(rows: list[tuple]) -> dict:
-    """Smallest id reachable over links of similarity 0.85, by comparing all sets that share a shingle."""
+def components(rows: list[tuple], percent: int) -> dict:
+    """Smallest id reachable over links of ``percent`` hundredths similarity, by comparing all sets that share a shingle."""
     sets, holders = {}, defaultdict(set)
     for doc, text, *_ in rows:
         words = [w for w in BLANKS.split(re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
@@ -36,7 +38,7 @@ def components(rows: list[tuple]) -> dict:
     for a in sets:
         for b in set().union(*(holders[s] for s in sets[a])) if sets[a] else ():
             both = len(sets[a] & sets[b])
-            if a < b and 100 * both >= 85 * (len(sets[a]) + len(sets[b]) - both):
+            if a < b and 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both):
                 x, y = find(a), find(b)
                 root[max(x, y)] = min(x, y)
     return {d: (len(sets[d]), find(d)) for d in sets}
@@ -72,7 +74,8 @@ def test_dropping_exact_copies_keeps_columns_and_odd_rows(odd_docs):
     assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 3, 6, 7, 8, 9, 10, 11, 12, 13]
 
 
-def test_near_components_match_all_pairs(spark, odd_docs, odd_rows, data_dir):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_components_match_all_pairs(spark, odd_docs, odd_rows, data_dir, percent):
     """A chain, a loosely edited group and a group around a hub; then landed documents."""
     rnd = random.Random(5)
     rows, words = [], sentence(9, 150).split()
@@ -86,12 +89,21 @@ def test_near_components_match_all_pairs(spark, odd_docs, odd_rows, data_dir):
         chain[(doc - 200) * 9] = f"v{doc}"
         rows.append((doc, " ".join(chain), "en", "a", 0))
     rows += [r for r in odd_rows if r[0] is not None]
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in nearcopies.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert got == components(rows)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in nearcopies.near_duplicates(spark.createDataFrame(rows, SCHEMA), percent=percent).collect()}
+    assert got == components(rows, percent)
     assert got[214][1] == 200
     landed = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in nearcopies.near_duplicates(landed).collect()}
-    assert got == components(landed.select("doc_id", "text").collect())
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in nearcopies.near_duplicates(landed, percent=percent).collect()}
+    assert got == components(landed.select("doc_id", "text").collect(), percent)
+
+
+def test_copies_with_a_similarity_of_four_fifths_are_dropped(spark):
+    """Three changed words of 150 leave 131 of 161 shingles in common, a similarity of 0.81."""
+    words = sentence(11, 150).split()
+    copy = [f"changed{i}" if i in (30, 70, 110) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words), "en", "a", 0), (2, " ".join(copy), "en", "a", 0)], SCHEMA)
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [1]
+    assert nearcopies.drop_near_duplicates(docs, percent=85).count() == 2
 
 
 def test_rows_without_id_link_with_nothing(odd_docs):
