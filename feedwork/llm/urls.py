@@ -16,11 +16,38 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Terms that block on their own.
-STRICT = ("porn", "porno", "xxx", "hentai", "escort", "escorts", "camgirls", "sexcam", "casino", "casinos")
-#: Terms that block together with others.
-SOFT = ("adult", "bet", "betting", "bonus", "cams", "dating", "free", "gamble", "gambling", "girls", "hot", "jackpot",
-        "live", "nude", "payday", "pills", "poker", "sex", "sexy", "slots", "viagra", "win")
+#: Words that say little alone but name junk when the second follows the first, by category.
+PAIRS = (
+    # Gambling
+    ("free live online mobile sport sports crypto bonus", "bet bets betting poker slots roulette blackjack bingo"),
+    ("bet bets betting poker slots roulette blackjack bingo", "online live free bonus win"),
+    ("pari paris", "sportif sportifs"), ("machine machines", "a-sous"), ("apuesta apuestas", "deportiva deportivas online gratis"),
+    ("online", "wetten apuestas tragaperras spielautomaten"),
+    # Pharmacy
+    ("cheap buy order discount generic diet slimming", "pill pills meds viagra cialis levitra tramadol xanax steroids"),
+    ("pill pills meds viagra cialis levitra tramadol xanax steroids", "cheap online discount"),
+    ("cheap discount online canadian", "pharmacy pharmacies"),
+    ("pillen viagra cialis potenzmittel", "kaufen bestellen billig günstig guenstig rezeptfrei"),
+    ("acheter comprar", "pilules pastillas viagra cialis"), ("pilules pastillas viagra cialis", "pas-cher baratas barato"),
+    # Adult
+    ("adult sex nude naked erotic sexy", "x video videos movie movies film films chat chats cam cams webcam webcams pics site sites shop shops"),
+    # Advertising
+    ("ad ads advert adverts banner banners popup popups", "track tracker trackers tracking server servers click clicks network networks"),
+    ("track tracker tracking click clicks banner banners popup popups", "ad ads"),
+    # Spam
+    ("spam link links click content backlink backlinks", "farm farms"), ("buy cheap free", "backlinks followers"))
+#: Terms that block on their own. A hyphen stands for any of :data:`JOINTS`.
+STRICT = ("porn", "porno", "pornos", "xxx", "hentai", "milf", "milfs", "escort", "escorts", "camgirl", "camgirls", "sexcam", "sexcams",
+          "casino", "casinos", "kasino", "sportwetten", "popunder", "popunders",
+          *(f"{a}-{b}" for first, second in PAIRS for a in first.split() for b in second.split()))
+#: Terms that block together with others. Forms of one term, also in other languages, count once.
+SOFT = ("adult", "ads adverts", "backlink backlinks", "banner banners", "bet bets wette wetten apuesta apuestas", "betting", "bingo",
+        "blackjack", "bonus bonuses boni", "cams", "cialis", "dating", "erotic erotica erotik erotique érotique erotico erótico",
+        "free gratis gratuit gratuite gratuits gratuites kostenlos kostenlose", "gamble gambler gamblers", "gambling glücksspiel gluecksspiel",
+        "girls", "hot", "jackpot jackpots", "levitra", "live", "nude nudes nackt nackte desnuda desnudas", "payday", "pill pills pillen pilules pastillas",
+        "poker", "popup popups", "potenzmittel", "roulette", "sex sexe sexo", "sexy", "slots spielautomaten tragaperras", "viagra", "win")
+#: What may stand between the words of a term.
+JOINTS = ("", "-", "_", ".")
 #: Different soft terms that block.
 SOFT_LIMIT = 2
 #: ``(verdict, host, path)``: a rule fits its host with all subdomains, and paths that begin with its path.
@@ -41,10 +68,12 @@ def url_path(url: Column) -> Column:
 @cache
 def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    for term in soft:
-        found.add_word(term, (term, False))
-    for term in strict:
-        found.add_word(term, (term, True))
+    for terms, outright in ((soft, False), (strict, True)):
+        for term in terms:
+            for form in term.split():
+                for joint in JOINTS:
+                    word = form.replace("-", joint)
+                    found.add_word(word, (term, len(word), outright))
     found.make_automaton()
     return found
 
@@ -52,8 +81,8 @@ def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Au
 def is_blocked(address: str, strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT, limit: int = SOFT_LIMIT) -> bool:
     """Whether a lower-cased address has one strict term or ``limit`` different soft ones, standing alone."""
     seen = set()
-    for last, (term, outright) in _automaton(strict, soft).iter(address):
-        first = last - len(term) + 1
+    for last, (term, length, outright) in _automaton(strict, soft).iter(address):
+        first = last - length + 1
         if address[first - 1:first].isalnum() or address[last + 1:last + 2].isalnum():
             continue
         seen.add(term)
