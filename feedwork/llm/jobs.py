@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwork.llm import exact, mixing, nearcopies, packing, personal, quality, quality_rules, shards, toxicity, urls
+from feedwork.llm import divergence, exact, mixing, nearcopies, packing, passages, personal, quality, quality_rules, \
+    shards, toxicity, urls
 from feedwork.session import run_dir
 from feedwork.sources.landed import load
 
@@ -96,3 +97,15 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every piece of every document with its place in a sequence and a checksum of its ids."""
     pieces = packing.pack_documents(load(spark, base_dir, "documents"), vocabulary_file())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the words of each source are from the other sources of its language, and which terms set it apart."""
+    return divergence.source_divergence(load(spark, base_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document is left once passages that occur more than once are removed."""
+    cut = passages.remove_repeated_passages(load(spark, base_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("bigint").alias("n_removed"),
+                      F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
