@@ -1,8 +1,9 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Min-label propagation with pointer jumping: each round every node takes the
-smallest label among itself and its neighbours, then jumps to its label's
-label, until no label changes. The labels are written to the shared folder each
+Each round every node takes the smallest label among itself and its neighbours and
+passes it on to the node that its old label names; then it jumps to its label's
+label. This goes on until no label changes, which takes about as many rounds as the
+number of nodes has binary digits, also for long chains. The labels are written to the shared folder each
 round, which keeps lineage short: after the loss of an executor work restarts
 from the last round. The driver sees one number per round.
 
@@ -28,6 +29,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         seen = spread_join(both, labels.toDF("b", "seen"), "b", "a")
         step = (labels.join(seen.groupBy(F.col("a").alias("node")).agg(F.min("seen").alias("seen")), "node")
                 .select("node", F.col("label").alias("old"), F.least("label", "seen").alias("label")))
+        passed = step.where("label < old").groupBy(F.col("old").alias("node")).agg(F.min("label").alias("passed"))
+        step = step.join(passed, "node", "left").select("node", "old", F.least("label", "passed").alias("label"))
         jumped = spread_join(step, labels.toDF("label", "next"), "label", "node")
         moved = stage(jumped.select("node", "old", F.least("label", "next").alias("label")), "labels")
         labels = moved.select("node", "label")

@@ -232,11 +232,10 @@ def fraud_rule_backtest_by_hour(spark: SparkSession, base_dir: str, size: str =
 
 
 def result_json_envelope(spark: SparkSession, base_dir: str, type_label: str = "result_card_fraud_alerts") -> DataFrame:
-    """Card fraud alerts as JSON objects led by a type label."""
+    """Card fraud alerts published to a result topic as JSON objects led by a type label; what the topic holds."""
     alerts = card_fraud_alerts(spark, base_dir)
-    return alerts.select("window_start", "cc_id",
-                         export_results(alerts, type_label, ["window_start", "cc_id", "trx_no"],
-                                        ms_fields=["window_start"]).alias("json"))
+    text = export_results(alerts, type_label, ["window_start", "cc_id", "trx_no"], ms_fields=["window_start"])
+    return stage(alerts.select("window_start", "cc_id", text.alias("json")), "result_topic")
 
 
 def dispute_reason_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from feedwork.functions.times import utc_date, utc_hour
 from feedwork.operators import ingest
+from feedwork.operators.text import nfc_trimmed
 from feedwork.plans.road import TABLE_COLUMNS, enrich_traffic
 from feedwork.session import run_dir
 from feedwork.sources.landed import load
-from feedwork.streaming import jobs, keyed
+from feedwork.streaming import jobs, keyed, payments
+from feedwork.streaming.carried import end_feed
 from feedwork.streaming.topics import ENVELOPE, read_topic
 
 
@@ -27,13 +29,55 @@ def _feed(spark: SparkSession, base_dir: str, name: str, schema=ENVELOPE) -> Dat
     return read_topic(spark, base_dir, schema=schema, file_name=f"{name}.parquet")
 
 
+def _to_the_end(spark: SparkSession, job: str, start) -> str:
+    """Run ``start(out)`` over all that has landed, then once more at the feed's end; returns ``out``."""
+    out = run_dir(spark, job)
+    jobs._run(start(out))
+    end_feed(spark, out)
+    jobs._run(start(out))
+    return out
+
+
 def card_fraud_alert_topic(spark: SparkSession, base_dir: str, lateness: str = "1 hour") -> DataFrame:
-    """The fraud job over the payment topic: alerts published as JSON and kept in a keyed table."""
-    out = run_dir(spark, "fraud_alerts")
-    q = jobs.run_fraud_alerts(_feed(spark, base_dir, "payment_feed"), out, os.path.join(out, "_checkpoint"),
-                              lateness=lateness)
-    jobs._run(q)
-    return jobs.read_alerts(spark, out)
+    """The fraud job over the payment topic: every alert is published once, when its window closes."""
+    out = _to_the_end(spark, "fraud_alerts", lambda out: payments.run_fraud_alerts(
+        _feed(spark, base_dir, "payment_feed"), out, lateness=lateness))
+    return payments.read_fraud_alerts(spark, out).select("window_start", "cc_id", "trx_no")
+
+
+def payment_conversion_topic(spark: SparkSession, base_dir: str, lateness: str = "1 hour") -> DataFrame:
+    """Every payment published once in its card's account currency, with the latest rate at its time."""
+    out = _to_the_end(spark, "conversions", lambda out: payments.run_conversions(
+        _feed(spark, base_dir, "payment_feed"), _feed(spark, base_dir, "fx_feed"), out, lateness))
+    return payments.read_conversions(spark, out).select(*payments.CONVERTED)
+
+
+def shop_totals_with_corrections(spark: SparkSession, base_dir: str, allowance: str = "10 minutes") -> DataFrame:
+    """Each shop's totals per minute, published when the minute closes, and what came too late for them."""
+    out = _to_the_end(spark, "shop_totals", lambda out: payments.run_shop_totals(
+        _feed(spark, base_dir, "payment_feed"), out, allowance=allowance))
+    return payments.read_shop_totals(spark, out)
+
+
+def shop_payment_count_trace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The running payment count of its shop, published with every payment as it arrives."""
+    out = run_dir(spark, "shop_trace")
+    trx = ingest.payments(_feed(spark, base_dir, "payment_feed")).withColumn("shop_name", nfc_trimmed(F.col("shop_name")))
+    jobs._run(payments.run_trace(trx, "shop_name", out, "result_shop_payment_count"))
+    return payments.read_trace(spark, out).select("msg_offset", F.col("key").alias("shop_name"), F.col("run_count").alias("trx_no"))
+
+
+def message_archive_by_size(spark: SparkSession, base_dir: str, max_bytes: int = 65_536) -> DataFrame:
+    """The manifest of the payment topic's archive: one row for each file of about ``max_bytes``."""
+    out = _to_the_end(spark, "archive_by_size", lambda out: payments.run_archive(
+        _feed(spark, base_dir, "payment_feed"), out, max_bytes))
+    return payments.archive_manifest(spark, out)
+
+
+def add_card_spending(relayed: DataFrame, out: str) -> DataFrame:
+    """Take in all new messages of a relayed topic; each card's spending so far, repeated deliveries left out."""
+    jobs._run(payments.run_card_spending(relayed, out))
+    return payments.read_card_spending(relayed.sparkSession, out)
 
 
 def message_relay_restartable(spark: SparkSession, base_dir: str) -> DataFrame:

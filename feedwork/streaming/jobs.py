@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,8 +20,6 @@ from feedwork.operators.text import nfc_trimmed
 from feedwork.streaming import keyed
 from feedwork.streaming.topics import RELAY_ENVELOPE, read_topic
 
-ALERT_TYPE = "result_card_fraud_alerts"
-
 
 def _run(query, timeout_s: int | None = None) -> None:
     """Wait for a query started with an ``availableNow`` or ``once`` trigger."""
@@ -30,48 +28,14 @@ def _run(query, timeout_s: int | None = None) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-# --------------------------------------------------------------------------- fraud alerts
-
-def fraud_alert_stream(raw: DataFrame, size: str = "30 seconds", at_least: float = 40.0,
-                       lateness: str = "1 hour") -> DataFrame:
-    """Per card and window, the count of large payments, updated as payments arrive.
-
-    Malformed messages are dropped. The watermark (``lateness`` behind the
-    newest event time) releases window state once no late row can change it.
-    """
-    trx = ingest.payments(raw).withWatermark("event_ts", lateness)
-    big = F.col("amount_orig") >= F.lit(at_least).cast("decimal(18,2)")
-    return (trx.groupBy(F.window("event_ts", size).alias("w"), "cc_id")
-            .agg(F.count_if(big).alias("trx_no"))
-            .select(F.col("w.start").alias("window_start"), "cc_id", "trx_no"))
-
-
-def run_fraud_alerts(raw: DataFrame, out_dir: str, checkpoint: str, size: str = "30 seconds",
-                     at_least: float = 40.0, lateness: str = "1 hour", trigger: dict | None = None,
-                     type_label: str = ALERT_TYPE):
-    """Start the fraud job: alerts go to a keyed alert table and, as JSON, to a topic folder.
-
-    Each micro-batch writes its updated alerts (``trx_no > 1``) to its own
-    attempt folder; readers take one committed attempt per batch, so a replayed
-    batch never repeats. Returns the running query.
-    """
-    alerts = fraud_alert_stream(raw, size, at_least, lateness)
-    table, topic = os.path.join(out_dir, "alerts"), os.path.join(out_dir, "topic")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        hits = batch.where(F.col("trx_no") > 1)
-        keyed.write_batch(hits, table, batch_id)
-        text = exports.export_results(hits, type_label, ["window_start", "cc_id", "trx_no"], ["window_start"])
-        keyed.write_batch(hits.select(text.alias("value")), topic, batch_id, fmt="text")
-
-    return (alerts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(publish).trigger(**(trigger or {"availableNow": True})).start())
-
-
-def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current alerts: per card and window, the latest published count."""
-    rows = keyed.read_batches(spark, os.path.join(out_dir, "alerts"))
-    return keyed.latest_per_key(rows, ["window_start", "cc_id"], ["batch_id"]).select("window_start", "cc_id", "trx_no")
+def write_both(batch: DataFrame, text: Column, table: str, topic: str, batch_id: int) -> None:
+    """Write a micro-batch to a table and as ``text`` to a topic folder; its stateful plan runs once."""
+    batch = batch.persist()
+    try:
+        keyed.write_batch(batch, table, batch_id)
+        keyed.write_batch(batch.select(text.alias("value")), topic, batch_id, fmt="text")
+    finally:
+        batch.unpersist()
 
 
 # --------------------------------------------------------------------------- relay
@@ -98,41 +62,25 @@ def read_relay(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- sensor count archive
 
-def _rename_parts(spark: SparkSession, folder: str, prefix: str, suffix: str, batch_id: int) -> None:
-    """Give the part files of one batch folder a name prefix and suffix."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(conf)
-    for i, status in enumerate(sorted(fs.listStatus(path), key=lambda s: s.getPath().getName())):
-        name = status.getPath().getName()
-        if name.startswith("part-"):
-            fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(folder, f"{prefix}{batch_id:08d}-{i:05d}{suffix}"))
-
-
 def archive_stream(lines: DataFrame, out_dir: str, checkpoint: str, interval: str = "5 minutes",
-                   max_records: int = 1000, prefix: str = "archive-", suffix: str = ".txt",
+                   max_records: int = 1000, prefix: str = "archive",
                    output_mode: str = "append", trigger: dict | None = None):
     """Archive a stream's ``value`` text as UTF-8 line files, rolled by trigger interval and line count.
 
-    Every trigger (``interval``) writes its lines to a new attempt folder of its
-    batch, in files of at most ``max_records`` lines named
-    ``<prefix><batch>-<n><suffix>``. A replayed batch writes a new attempt and
-    readers take one committed attempt per batch, so no line is read twice.
+    Every trigger (``interval``) writes its lines to its own folder, in files of at most
+    ``max_records`` lines whose names start with ``prefix`` and the batch's number. A
+    repeated batch replaces its files, so no line is read twice.
     """
-    spark = lines.sparkSession
-
     def archive(batch: DataFrame, batch_id: int) -> None:
-        folder = keyed.write_batch(batch.select("value"), out_dir, batch_id, fmt="text",
-                                   options={"maxRecordsPerFile": str(max_records), "encoding": "UTF-8"})
-        _rename_parts(spark, folder, prefix, suffix, batch_id)
+        keyed.write_batch(batch.select("value"), out_dir, batch_id, fmt="text", options={
+            "maxRecordsPerFile": str(max_records), "encoding": "UTF-8", "mapreduce.output.basename": f"{prefix}-{batch_id:08d}"})
 
     return (lines.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
             .foreachBatch(archive).trigger(**(trigger or {"processingTime": interval})).start())
 
 
 def run_sensor_count_archive(raw: DataFrame, out_dir: str, checkpoint: str, interval: str = "5 minutes",
-                             max_records: int = 1000, prefix: str = "sensor-counts-", suffix: str = ".jsonl",
+                             max_records: int = 1000, prefix: str = "sensor-counts",
                              type_label: str = "result_sensor_event_counts", dedupe_horizon: str = "1 hour",
                              trigger: dict | None = None):
     """Archive running per-sensor message counts as UTF-8 JSON lines (see :func:`archive_stream`).
@@ -144,7 +92,7 @@ def run_sensor_count_archive(raw: DataFrame, out_dir: str, checkpoint: str, inte
     counts = readings.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("msg_no"))
     text = exports.export_results(counts, type_label, ["sensor_id", "msg_no"])
     return archive_stream(counts.select(text.alias("value")), out_dir, checkpoint, interval, max_records, prefix,
-                          suffix, output_mode="update", trigger=trigger)
+                          output_mode="update", trigger=trigger)
 
 
 def read_sensor_archive(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -166,23 +114,6 @@ def run_upsert(rows: DataFrame, table: str, checkpoint: str, keys: list[str], or
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def run_insert_only(rows: DataFrame, table: str, rejects: str, checkpoint: str, keys: list[str], order: list[str],
-                    partition_by: list[str] = (), quarantine: tuple[DataFrame, str] | None = None,
-                    trigger: dict | None = None):
-    """Insert a stream of rows into an insert-only keyed table; repeated keys go to ``rejects``."""
-    def load(batch: DataFrame, batch_id: int) -> None:
-        keyed.insert_new_keys(batch, batch_id, table, rejects, keys, order, partition_by)
-
-    return (rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
-            .trigger(**(trigger or {"availableNow": True})).start())
-
-
-def run_quarantine(bad: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
-    """Append rejected raw messages to a quarantine folder (exactly once)."""
-    return (bad.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
-
-
 def relay_source(spark: SparkSession, folder: str, file_name: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     return read_topic(spark, folder, schema=RELAY_ENVELOPE, file_name=file_name,
@@ -214,53 +145,6 @@ def run_fan_out(trx_raw: DataFrame, fx_raw: DataFrame, out_dir: str, checkpoint:
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-# --------------------------------------------------------------------------- running count trace
-
-RUNNING_SCHEMA = T.StructType([T.StructField("msg_offset", T.LongType()), T.StructField("key", T.StringType()),
-                               T.StructField("arrival_ts", T.TimestampType()), T.StructField("run_count", T.LongType()),
-                               T.StructField("run_sum", T.LongType())])
-RUNNING_STATE = T.StructType([T.StructField("count", T.LongType()), T.StructField("sum", T.LongType())])
-
-
-def _running_update(key, chunks, state):
-    """Number this micro-batch's rows of one key (and add up their values) after the state."""
-    import pandas as pd
-    count, total = state.get if state.exists else (0, 0)
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values(["arrival_ts", "msg_offset"], kind="stable")
-    rows["run_count"] = range(count + 1, count + 1 + len(rows))
-    rows["run_sum"] = total + rows["value"].fillna(0).astype("int64").cumsum()
-    state.update((count + len(rows), int(rows["run_sum"].iloc[-1]) if len(rows) else total))
-    yield rows[["msg_offset", "key", "arrival_ts", "run_count", "run_sum"]]
-
-
-def running_stream(rows: DataFrame, key: str, value: str | None = None) -> DataFrame:
-    """Per-row running count (and integer sum of ``value``) per key on a stream.
-
-    Keyed state holds one count and sum per key. Rows of a micro-batch are
-    numbered in arrival order after the state of earlier batches, so the trace
-    equals the batch trace when batches arrive in order. The key is carried as text.
-    """
-    v = F.col(value).cast("bigint") if value else F.lit(0).cast("bigint")
-    keyed_rows = rows.select("msg_offset", F.col(key).cast("string").alias("key"), "arrival_ts", v.alias("value"))
-    return keyed_rows.groupBy("key").applyInPandasWithState(
-        _running_update, RUNNING_SCHEMA, RUNNING_STATE, "append", "NoTimeout")
-
-
-def count_trace_stream(rows: DataFrame, key: str) -> DataFrame:
-    """Per-row running count per key on a stream (one output row per input row)."""
-    return running_stream(rows, key).select("msg_offset", "key", "arrival_ts", F.col("run_count").alias("trx_no"))
-
-
-def run_count_trace(rows: DataFrame, key: str, out_dir: str, checkpoint: str, type_label: str,
-                    trigger: dict | None = None):
-    """Publish the running count of every row as JSON led by a type label (file sink, exactly once)."""
-    trace = count_trace_stream(rows, key)
-    text = F.to_json(F.struct(F.lit(type_label).alias("type"), "msg_offset", F.col("key").alias(key), "trx_no"))
-    return (trace.select(text.alias("value")).writeStream.format("text").option("path", out_dir)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(**(trigger or {"availableNow": True})).start())
-
-
 # --------------------------------------------------------------------------- running totals
 
 def run_running_totals(rows: DataFrame, keys: list[str], aggs: dict, out_dir: str, checkpoint: str,
@@ -268,7 +152,7 @@ def run_running_totals(rows: DataFrame, keys: list[str], aggs: dict, out_dir: st
     """Keep running totals per key and publish every update as JSON led by a type label.
 
     Update mode emits only the keys a micro-batch changed; each batch writes
-    them to its own attempt folder of the totals table and of the topic folder,
+    them to its own folder of the totals table and of the topic,
     so a replay never repeats, and a restart resumes from the checkpointed state
     without recounting.
     """
@@ -277,9 +161,7 @@ def run_running_totals(rows: DataFrame, keys: list[str], aggs: dict, out_dir: st
     fields = [*keys, *aggs]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        keyed.write_batch(batch, table, batch_id)
-        text = exports.export_results(batch, type_label, fields)
-        keyed.write_batch(batch.select(text.alias("value")), topic, batch_id, fmt="text")
+        write_both(batch, exports.export_results(batch, type_label, fields), table, topic, batch_id)
 
     return (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(publish).trigger(**(trigger or {"availableNow": True})).start())
@@ -291,76 +173,6 @@ def read_running_totals(spark: SparkSession, out_dir: str, keys: list[str]) -> D
     return keyed.latest_per_key(rows, keys, ["batch_id"]).drop("batch_id")
 
 
-# --------------------------------------------------------------------------- as-of rate join on streams
-
-ASOF_ITEM = "key string, t timestamp, kind int, offset bigint, rate double, ref string"
-ASOF_OUT = T.StructType([T.StructField("key", T.StringType()), T.StructField("trx_offset", T.LongType()),
-                         T.StructField("payment_ts", T.TimestampType()), T.StructField("fx_offset", T.LongType()),
-                         T.StructField("fx_ts", T.TimestampType()), T.StructField("fx_rate", T.DoubleType()),
-                         T.StructField("ref", T.StringType())])
-ASOF_STATE = T.StructType([T.StructField("latest", T.StringType()), T.StructField("pending", T.StringType())])
-
-
-def _asof_update(key, chunks, state):
-    """Settle, in time order, every held payment and rate that the watermark has passed.
-
-    State keeps the newest settled rate and the items still ahead of the
-    watermark (as JSON text). A payment is settled with the newest rate at or
-    before its time; rates come first on equal times and a greater offset wins.
-    """
-    import json
-
-    import pandas as pd
-    latest, pending = (None, [])
-    if state.exists:
-        latest = json.loads(state.get[0]) if state.get[0] else None
-        pending = json.loads(state.get[1]) if state.get[1] else []
-    if not state.hasTimedOut:
-        for pdf in chunks:
-            for r in pdf.itertuples(index=False):
-                pending.append([int(r.t.value // 1000), int(r.kind), int(r.offset),
-                                None if pd.isna(r.rate) else float(r.rate), r.ref])
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    pending.sort(key=lambda x: (x[0], x[1], x[2]))
-    out, keep = [], []
-    for item in pending:
-        t, kind, offset, rate, ref = item
-        if t > watermark_us:
-            keep.append(item)
-        elif kind == 0:
-            latest = [t, offset, rate]
-        else:
-            out.append((key[0], offset, pd.Timestamp(t, unit="us"), None if latest is None else latest[1],
-                        None if latest is None else pd.Timestamp(latest[0], unit="us"),
-                        None if latest is None else latest[2], ref))
-    if keep:
-        state.update((json.dumps(latest) if latest else None, json.dumps(keep)))
-        state.setTimeoutTimestamp(max(keep[0][0] // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-    elif latest is not None:
-        state.update((json.dumps(latest), None))
-    yield pd.DataFrame(out, columns=[f.name for f in ASOF_OUT.fields])
-
-
-def latest_rate_stream(trx: DataFrame, rates: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """Each streamed payment with the newest rate of its pair at or before its time.
-
-    Payments and rates are merged into one keyed stream per currency pair; a
-    payment is emitted once the watermark (``lateness`` behind the newest event
-    time) has passed it, so every rate that can precede it has arrived. The
-    rate is null when none precedes it. State per pair is the newest rate plus
-    the items inside the lateness horizon.
-    """
-    pay = trx.select(F.concat_ws("_", "fx", "fx_account").alias("key"), F.col("event_ts").alias("t"),
-                     F.lit(1).alias("kind"), F.col("msg_offset").alias("offset"),
-                     F.lit(None).cast("double").alias("rate"), F.col("cc_id").alias("ref"))
-    tick = rates.select(F.concat_ws("_", "fx", "fx_target").alias("key"), F.col("fx_ts").alias("t"),
-                        F.lit(0).alias("kind"), F.col("msg_offset").alias("offset"), F.col("fx_rate").alias("rate"),
-                        F.lit(None).cast("string").alias("ref"))
-    merged = pay.unionByName(tick).withWatermark("t", lateness)
-    return merged.groupBy("key").applyInPandasWithState(_asof_update, ASOF_OUT, ASOF_STATE, "append",
-                                                        "EventTimeTimeout")
-
-
 # --------------------------------------------------------------------------- duplicate alarms
 
 DUPLICATE_TYPE = "result_duplicate_payments"
@@ -383,9 +195,7 @@ def run_duplicate_alarms(raw: DataFrame, out_dir: str, checkpoint: str, size: st
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         hits = batch.where(F.col("trx_no") > 1)
-        keyed.write_batch(hits, table, batch_id)
-        text = exports.export_results(hits, type_label, fields, ["window_start"])
-        keyed.write_batch(hits.select(text.alias("value")), topic, batch_id, fmt="text")
+        write_both(hits, exports.export_results(hits, type_label, fields, ["window_start"]), table, topic, batch_id)
 
     return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(publish).trigger(**(trigger or {"availableNow": True})).start())
@@ -428,8 +238,7 @@ def run_payment_monitor(raw: DataFrame, out_dir: str, checkpoint: str, size: str
                         trigger: dict | None = None):
     """Publish every count that a micro-batch changed as JSON, in one folder per topic.
 
-    Duplicate alarms start at the second payment. A replayed batch writes a new
-    attempt, of which readers take one.
+    Duplicate alarms start at the second payment. A replayed batch replaces its own messages.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
         news = batch.where("topic != 'duplicate_alarm' OR trx_no > 1")

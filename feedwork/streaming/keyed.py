@@ -1,10 +1,8 @@
-"""Keyed tables on plain Parquet, written from ``foreachBatch``.
+"""Keyed tables on plain partitioned Parquet, written from ``foreachBatch``.
 
-Parquet has no keys or transactions, so each micro-batch writes its own folder
-``batch_id=<n>/attempt=<id>``; a batch replayed after a failure writes a new
-attempt next to the old one (nothing is ever deleted), and readers take the
-newest committed attempt of each batch, which makes every write idempotent.
-Readers then resolve keys across batches:
+Each micro-batch has the folder ``batch_id=<n>`` and writes it in overwrite mode, so
+a batch that is repeated after a failure replaces its own rows. Readers take the
+folder as a partitioned table and resolve keys across batches:
 
 * an *upsert* table keeps, per key, the row that is greatest in a given order,
   so a late row older than the stored one never wins;
@@ -12,17 +10,11 @@ Readers then resolve keys across batches:
   rows whose key is already stored by an earlier batch, or that come later in
   the same batch, go to a reject table. Comparing only with earlier batches
   means a replayed batch never rejects its own rows.
-
-The reads do the merge, so the tables stay correct under restarts at any
-point; :func:`compact` writes the resolved table as a snapshot so that reads
-stop scanning the batches it covers.
 """
 
 from __future__ import annotations
 
 import os
-import time
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,92 +31,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = (), fmt: str = "parquet",
-                options: dict | None = None) -> str:
-    """Write one attempt of one micro-batch into a new folder; returns that folder."""
-    attempt = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-    target = os.path.join(path, f"batch_id={batch_id}", f"attempt={attempt}")
-    w = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.save(target)
-    return target
-
-
-def committed_attempts(spark: SparkSession, path: str, level: str = "batch_id") -> list[str]:
-    """The newest committed attempt folder of every batch under ``path`` (file-system metadata only)."""
-    if not path_exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    pattern = jvm.org.apache.hadoop.fs.Path(os.path.join(path, f"{level}=*", "attempt=*", "_SUCCESS"))
-    statuses = pattern.getFileSystem(conf).globStatus(pattern) or []
-    newest: dict[str, str] = {}
-    for st in statuses:
-        folder = st.getPath().getParent()
-        batch = folder.getParent().toString()
-        if batch not in newest or folder.getName() > newest[batch].rsplit("/", 1)[1]:
-            newest[batch] = folder.toString()
-    return sorted(newest.values())
-
-
-def _batch_of(folder: str) -> int:
-    return int(folder.rsplit("/batch_id=", 1)[1].split("/", 1)[0])
-
-
-def latest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
-    """``(through_batch, folder)`` of the newest committed compaction of a table, if any."""
-    snaps = committed_attempts(spark, os.path.join(path, "_snapshot"), level="through")
-    if not snaps:
-        return None
-    best = max(snaps, key=lambda f: int(f.rsplit("/through=", 1)[1].split("/", 1)[0]))
-    return int(best.rsplit("/through=", 1)[1].split("/", 1)[0]), best
+                options: dict | None = None) -> None:
+    """Write one micro-batch to its own folder, in place of an earlier attempt at the same batch."""
+    options = {"partitionOverwriteMode": "static"} | (options or {})
+    df.write.mode("overwrite").format(fmt).options(**options).partitionBy(*partition_by).save(
+        os.path.join(path, f"batch_id={batch_id}"))
 
 
 def read_batches(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
-    """All committed batches of a table, with their ``batch_id``; ``None`` when nothing was written.
-
-    After a compaction, the snapshot stands for every batch it covers (as one
-    batch with the last covered id) and only later batches are read besides it.
-    """
-    folders = committed_attempts(spark, path)
-    snap = latest_snapshot(spark, path) if fmt == "parquet" else None
-    if snap is not None:
-        folders = [f for f in folders if _batch_of(f) > snap[0]]
-    parts = []
-    if folders:
-        reader = spark.read.format(fmt).option("basePath", path)
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.load(folders)
-        parts.append(df.drop("attempt") if "attempt" in df.columns else df)
-    if snap is not None:
-        snap_df = spark.read.parquet(snap[1]).withColumn("batch_id", F.lit(snap[0]))
-        parts.insert(0, snap_df)
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p.withColumn("batch_id", F.col("batch_id").cast("int")), allowMissingColumns=True)
-    return out
-
-
-def compact(spark: SparkSession, path: str, resolve) -> int | None:
-    """Write the resolved content of a table as a snapshot covering every batch so far.
-
-    ``resolve`` maps the table's rows (with ``batch_id``) to the rows to keep,
-    for instance :func:`latest_per_key` for an upsert table. Nothing is deleted;
-    readers simply stop reading the batches the snapshot covers. Compact only
-    batches the stream's checkpoint has committed (for instance between runs),
-    since a replayed batch must not be covered by a snapshot.
-    """
-    rows = read_batches(spark, path)
-    if rows is None:
+    """All batches of a table, with their ``batch_id``; ``None`` when nothing was written."""
+    if not path_exists(spark, path):
         return None
-    through = rows.agg(F.max("batch_id")).first()[0]
-    kept = resolve(rows).drop("batch_id")
-    attempt = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-    kept.write.mode("errorifexists").parquet(os.path.join(path, "_snapshot", f"through={through}", f"attempt={attempt}"))
-    return through
+    reader = spark.read.format(fmt)
+    return (reader.schema(schema) if schema is not None else reader).load(path)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -44,6 +44,11 @@ def kafka_options(endpoint: str, topic: str, start: str = "earliest", committed_
     return opts
 
 
+def message_id(partition: Column, offset: Column) -> Column:
+    """An id that is unique in the topic: the partition above the low :data:`OFFSET_BITS` bits, the offset in them."""
+    return F.shiftleft(partition.cast("bigint"), OFFSET_BITS) + offset
+
+
 def kafka_envelope(messages: DataFrame) -> DataFrame:
     """Kafka's columns as the landed envelope, for JSON (``value``) and text (``line``) topics alike.
 
@@ -53,7 +58,7 @@ def kafka_envelope(messages: DataFrame) -> DataFrame:
     """
     text = F.col("value").cast("string")
     return messages.select(
-        (F.shiftleft(F.col("partition").cast("bigint"), OFFSET_BITS) + F.col("offset")).alias("msg_offset"),
+        message_id(F.col("partition"), F.col("offset")).alias("msg_offset"),
         F.col("partition").alias("kafka_partition"), F.col("offset").alias("partition_offset"), F.col("timestamp").alias("arrival_ts"), text.alias("value"),
         text.alias("line"), F.lit(True).alias("committed"))
 
@@ -70,6 +75,18 @@ def kafka_copies(messages: DataFrame) -> DataFrame:
                            F.array(header("kafka_partition"), header("partition_offset")).alias("headers"))
 
 
+def kafka_originals(messages: DataFrame) -> DataFrame:
+    """Messages that :func:`kafka_copies` sent, with their source position; read them with Kafka's ``includeHeaders``.
+
+    Copies of a message come with the same position, by which
+    :func:`feedwork.streaming.payments.run_card_spending` tells them.
+    """
+    sent = F.map_from_entries(F.transform("headers", lambda h: F.struct(h["key"], h["value"].cast("string"))))
+    return messages.select(sent["kafka_partition"].cast("int").alias("kafka_partition"),
+                           sent["partition_offset"].cast("bigint").alias("partition_offset"),
+                           F.col("timestamp").alias("arrival_ts"), F.col("value").cast("string").alias("value"))
+
+
 def read_topic(spark: SparkSession, source: str, topic: str | None = None, start: str = "earliest",
                committed_only: bool = False, fmt: str = "parquet", schema: T.StructType = ENVELOPE,
                file_name: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from feedwork.operators import dedup, graph, joins, routing, running, signals, windows
+from feedwork.sources.staging import stage
 
 T0 = dt.datetime(2024, 5, 6, 4, 0, 0)
 
@@ -196,6 +197,16 @@ def test_asof_join(spark):
     assert {r.msg_offset: (r.match.fx_offset if r.match else None) for r in tol.collect()}[2] is None
 
 
+def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
+    n, rounds = 3000, []
+    monkeypatch.setattr(graph, "stage", lambda df, name: (rounds.append(name), stage(df, name))[1])
+    places = F.pmod(F.col("id") * 1301, F.lit(n))  # neighbours of the chain are far apart in number
+    chain = spark.range(n - 1).select(places.alias("src"), F.pmod((F.col("id") + 1) * 1301, F.lit(n)).alias("dst"))
+    found = graph.connected_components(chain)
+    assert found.count() == n and found.where("component != 0").isEmpty()
+    assert rounds.count("labels") < 20
+
+
 def test_connected_components_match_union_find(spark):
     rnd = random.Random(2)
     edges = [(f"card:{rnd.randint(0, 40)}", f"shop:{rnd.randint(0, 15)}") for _ in range(60)]
