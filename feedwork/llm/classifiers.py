@@ -22,11 +22,10 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, id_col: str =
     The ids are drawn from ``labels`` alone, so that ``docs`` is read once and joined to a bounded table.
     """
     marked = labels.select(F.col(id_col).alias("labelled_id"), F.col(label).alias("label"))
-    turn = F.xxhash64("labelled_id")
-    drawn = [marked.where(F.col("label") == value).orderBy(turn, "labelled_id").limit(rows) for value in (0, 1)]
+    drawn = [marked.where(F.col("label") == value).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(rows) for value in (0, 1)]
     drawn = F.broadcast(drawn[0].union(drawn[1]))
     found = docs.join(drawn, docs[id_col] == drawn["labelled_id"]).select(
-        turn.alias("turn"), docs[text_col].alias("text"), drawn["label"].cast("int").alias("label")).toArrow()
+        F.xxhash64(drawn["labelled_id"]).alias("turn"), docs[text_col].alias("text"), drawn["label"].cast("int").alias("label")).toArrow()
     found = found.sort_by([("turn", "ascending"), ("text", "ascending")]).combine_chunks()
     texts = found["text"].combine_chunks() if len(found) else pa.array([], pa.string())
     return texts, found["label"].to_numpy().astype(np.float32)

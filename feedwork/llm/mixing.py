@@ -50,9 +50,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, budget_pe
          .withColumn("sharing", F.sum("weight").over(total) - F.sum("weight").over(by_bound) + F.col("weight"))
          .withColumn("level", F.col("left") / F.col("sharing"))
          .withColumn("full", F.col("most") <= F.col("level") * F.col("weight")))
-    level = F.min(F.when(~F.col("full"), F.struct(F.col("most") / F.col("weight"), "level"))).over(total)["level"]
+    level = F.min(F.when(~F.col("full"), F.struct(F.col("most") / F.col("weight"), -F.col("level")))).over(total)["col2"]
     return w.select("source", "source_size",
-                    F.when(F.col("full"), F.col("most").cast("double")).otherwise(level * F.col("weight")).alias("target"))
+                    F.when(F.col("full"), F.col("most").cast("double")).otherwise(-level * F.col("weight")).alias("target"))
 
 
 def mixing_schedule(docs: DataFrame, seed: int = 7, id_col: str = "doc_id", text_col: str = "text",

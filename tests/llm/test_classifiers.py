@@ -8,7 +8,7 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
-from feedwork.llm import jobs, toxicity
+from feedwork.llm import jobs, quality, toxicity
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 import corpus_pipeline
@@ -34,6 +34,15 @@ def test_scores_without_labels(odd_docs, no_docs, spark):
     assert no_docs.select(toxicity.toxicity(no_docs, labels)).collect() == []
 
 
+def test_odd_documents_beside_labels(odd_docs, spark):
+    """Null, empty and very long texts are scored, and columns may be named like those the training uses."""
+    labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(1, 14)], "doc_id bigint, quality int, toxic int")
+    docs = odd_docs.withColumns({"labelled_id": F.lit(1), "label": F.lit(2), "turn": F.lit(3)})
+    for score in (toxicity.toxicity(docs, labels), quality.quality(docs, labels)):
+        scores = [r[0] for r in docs.select(score).collect()]
+        assert len(scores) == odd_docs.count() and all(0 <= s <= 1 for s in scores)
+
+
 def test_pipeline_stages_on_odd_and_empty_tables(odd_docs, no_docs, spark, tmp_path):
     spark.createDataFrame([(1, 1, 0), (2, 1, 1)], "doc_id bigint, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     extra = odd_docs.withColumns({"kept": F.lit("x"), "score": F.lit(1), "size": F.lit(2), "doc": F.lit(3)})
