@@ -26,16 +26,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwork.llm.words import slices
 from feedwork.sources.staging import stage
 
 #: Bytes of a repeated passage at least, and of the strings among which its anchor is chosen.
-LENGTH, CORE = 400, 273
+LENGTH, CORE = 400, 209
 #: Window starts that are hashed together; longer texts are cut into overlapping pieces.
 BLOCK = 1 << 18
 #: Base of the rolling hash, and its inverse among the 64-bit numbers.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
-STRETCHES = "key binary, start bigint, windows int, anchor bigint, stretch bigint, body binary"
+STRETCHES = "key binary, start bigint, windows int, anchor bigint, stretch bigint"
 
 
 @lru_cache(maxsize=1)
@@ -110,41 +111,38 @@ def _stretches(length: int, core: int):
         stop = last - 1 + length
         piece = np.searchsorted(ends, first, side="right")
         begin = np.array([start for _, start, _ in block]) - np.concatenate([[0], ends[:-1]])
-        memory = data.tobytes()
         return pa.record_batch({
             "key": keys.take(pa.array(np.array([row for row, _, _ in block])[piece])),
             "start": pa.array(first + begin[piece]), "windows": pa.array(last - first, pa.int32()),
             "anchor": pa.array(cores[anchor[first].astype(np.int64)].view(np.int64)),
-            "stretch": pa.array((span_hash(sums, first, stop) ^ (stop - first).astype(np.uint64)).view(np.int64)),
-            "body": pa.array([memory[a:b] for a, b in zip(first.tolist(), stop.tolist())], pa.binary())})
+            "stretch": pa.array((span_hash(sums, first, stop) ^ (stop - first).astype(np.uint64)).view(np.int64))})
     return find
 
 
 def _windows(length: int):
-    """The hash of every window of each stretch, which ``n`` places have."""
+    """The hash of every window of the stretches to be ``compared``, which ``n`` places have."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            n = batch["windows"].to_numpy().astype(np.int64)
-            row = np.repeat(np.arange(len(n)), n)
-            place = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-            hashes = []
-            for body in batch["body"]:
-                sums = rolling(np.frombuffer(body.as_buffer(), np.uint8))
-                at = np.arange(len(sums) - length)
-                hashes.append(span_hash(sums, at, at + length))
-            yield pa.record_batch({
-                "anchor": batch["anchor"].take(pa.array(row)), "window": pa.array(np.concatenate(hashes).view(np.int64)),
-                "n": batch["n"].take(pa.array(row)),
-                "key": batch["key"].take(pa.array(row)), "start": pa.array(batch["start"].to_numpy()[row] + place)})
+            done = set()
+            for key, number, text, compared in zip(batch["key"].to_pylist(), batch["row"].to_pylist(), batch["text"], batch["compared"]):
+                if key in done:
+                    continue
+                done.add(key)
+                data = np.frombuffer(text.as_buffer(), np.uint8)
+                parts = []
+                for place in compared.as_py():
+                    sums = rolling(data[place["start"]:place["start"] + place["windows"] + length - 1])
+                    at = np.arange(place["windows"])
+                    parts.append((np.full(len(at), place["anchor"]), span_hash(sums, at, at + length).view(np.int64),
+                                  np.full(len(at), place["n"]), np.full(len(at), number), at + place["start"]))
+                yield pa.record_batch(list(map(np.concatenate, zip(*parts))), names=["anchor", "window", "n", "row", "start"])
     return hashed
 
 
 def _without(length: int):
     """Cuts the repeated windows ``starts`` but for ``single`` ones out of each text."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(a, b - a) for whole in batches for a, b in slices(whole["text"])):
             removed, kept = [], []
             for text, starts, single in zip(batch["text"], batch["starts"], batch["single"]):
                 data = text.as_buffer().to_pybytes()
@@ -186,21 +184,26 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     texts = texts.withColumn("key", F.unhex(F.md5(F.col("text").cast("binary"))))
-    found = stage(texts.select("key", "text").mapInArrow(_stretches(length, core), STRETCHES), "stretches", "zstd")
-    rows = found.drop("body")
-    anchors = rows.groupBy("anchor").agg(F.count("*").alias("n"), F.min("stretch").alias("least"), F.max("stretch").alias("most"))
-    shared = stage(rows.join(anchors.where("n > 1"), "anchor").select(
+    rows = stage(texts.select("key", "text").mapInArrow(_stretches(length, core), STRETCHES), "stretches", "zstd")
+    anchors = stage(rows.groupBy("anchor").agg(F.count("*").alias("n"), F.min("stretch").alias("least"), F.max("stretch").alias("most"))
+                    .where("n > 1").drop("n"), "shared_anchors", "zstd")
+    shared = stage(rows.join(anchors, "anchor").select(
         "key", "start", "windows", "anchor", "stretch", (F.col("least") != F.col("most")).alias("mixed")), "shared_stretches", "zstd")
-
-    mixed = stage(shared.where("mixed").groupBy("anchor", "stretch").agg(
-        F.count("*").alias("n"), F.min(F.struct("key", "start")).alias("one")).select("one.*", "n"), "mixed_stretches", "zstd")
-    bodies = found.join(mixed, ["key", "start"]).dropDuplicates(["key", "start"])
-    single = bodies.select("anchor", "key", "start", "windows", "n", "body").mapInArrow(
-        _windows(length), "anchor bigint, window bigint, n bigint, key binary, start bigint").groupBy("anchor", "window").agg(
-        F.sum("n").alias("n"), F.min(F.struct("key", "start")).alias("one")).where("n = 1").select("one.*")
-
+    mixed = shared.where("mixed").groupBy("anchor", "stretch").agg(
+        F.count("*").alias("n"), F.min(F.struct("key", "start", "windows")).alias("one")).select("anchor", "n", "one.*")
     places = shared.groupBy("key").agg(F.collect_set(F.struct("start", "windows")).alias("starts")).join(
-        single.groupBy("key").agg(F.collect_list("start").alias("single")), "key", "left")
-    return texts.join(places.hint("shuffle_hash"), "key", "left").select("doc_id", "text", "starts", "single").mapInArrow(
+        mixed.groupBy("key").agg(F.collect_list(F.struct("start", "windows", "anchor", "n")).alias("compared")), "key", "left")
+    marked = stage(texts.join(places.hint("shuffle_hash"), "key", "left").withColumn("row", F.monotonically_increasing_id()),
+                   "marked_texts", "zstd")
+
+    # Where a window is the only one of its kind, the least row and start are its own.
+    single = marked.where("compared IS NOT NULL").select("key", "row", "text", "compared").mapInArrow(
+        _windows(length), "anchor bigint, window bigint, n bigint, row bigint, start bigint").groupBy("anchor", "window").agg(
+        F.sum("n").alias("n"), F.min("row").alias("row"), F.min("start").alias("start")).where("n = 1").groupBy("row").agg(
+        F.collect_list("start").alias("single"))
+    unsure = F.coalesce(F.exists("compared", lambda place: place["n"] == 1), F.lit(False))
+    ready = marked.where(~unsure).select("doc_id", "text", "starts", F.lit(None).cast("array<bigint>").alias("single"))
+    judged = marked.where(unsure).join(single.hint("shuffle_hash"), "row", "left").select("doc_id", "text", "starts", "single")
+    return ready.unionByName(judged).mapInArrow(
         _without(length), texts.select("doc_id", F.lit(0).cast("bigint").alias("n_bytes"), F.expr(
             "cast(null AS array<struct<start: bigint, stop: bigint>>)").alias("removed"), F.col("text").cast("binary").alias("kept")).schema)
