@@ -35,7 +35,7 @@ CELLS = 1 << 20
 
 
 def _counter(least_docs: int):
-    """Counts the chunks of each source; the documents are named where they are fewer than ``least_docs``."""
+    """Counts the chunks of each language and source; the documents are named where they are fewer than ``least_docs``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
@@ -53,24 +53,30 @@ def _counter(least_docs: int):
         words, bounds = split_words(rows["text"])
         words = words.dictionary_encode()
         n_words = max(1, len(words.dictionary))
-        row = np.repeat(np.arange(len(rows)), np.diff(bounds))
-        pairs, n = np.unique(row * n_words + words.indices.to_numpy(), return_counts=True)
-        row, word = np.divmod(pairs, n_words)
-        _, group = np.unique(rows["group"].to_numpy(), return_inverse=True)
-        place = group[row] * n_words + word
-        order = np.argsort(place, kind="stable")
-        row, word, n, place = row[order], word[order], n[order], place[order]
-        first = np.flatnonzero(np.diff(place, prepend=-1))
+        lang, source = rows["lang"].dictionary_encode().indices.to_numpy().astype(np.int64), rows["source_id"].to_numpy()
+        # Documents by language and source, so that each chunk's documents of one source stand together.
+        order = np.lexsort((source, lang))
+        rank = np.empty(len(rows), np.int64)
+        rank[order] = np.arange(len(rows))
+        pairs, n = np.unique(np.repeat(lang * n_words * len(rows) + rank, np.diff(bounds)) + words.indices.to_numpy().astype(np.int64) * len(rows),
+                             return_counts=True)
+        place, row = np.divmod(pairs, max(1, len(rows)))
+        row, word = order[row], place % n_words
+        source = source[row]
+        chunk = np.diff(place, prepend=-1) != 0
+        share = np.flatnonzero(chunk | (np.diff(source, prepend=0) != 0))
+        first = np.flatnonzero(chunk)
         docs = np.diff(first, append=len(row))
         few = docs < least_docs
-        named = np.repeat(few, docs)
-        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(docs * few)]), pa.int32()),
-                                         rows["row"].take(pa.array(row[named])))
-        at = pa.array(row[first])
+
+        def lists(ends: np.ndarray, values: np.ndarray) -> pa.Array:
+            return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(values))
+        ends = np.append(np.searchsorted(share, first[1:]), len(share)) if len(first) else first
         return pa.record_batch({
-            "lang": rows["lang"].take(at), "source": rows["source"].take(at),
-            "chunk": words.dictionary.take(pa.array(word[first])), "docs": pa.array(docs, pa.int64()),
-            "occurrences": pa.array(np.add.reduceat(n, first) if len(first) else n, pa.int64()), "rows": lists})
+            "lang": rows["lang"].take(pa.array(row[first])), "chunk": words.dictionary.take(pa.array(word[first])),
+            "docs": pa.array(docs, pa.int64()), "sources": lists(ends, source[share]),
+            "counts": lists(ends, np.add.reduceat(n, share) if len(share) else n),
+            "rows": lists(np.cumsum(docs * few), rows["row"].to_numpy()[row[np.repeat(few, docs)]])})
     return count
 
 
@@ -82,29 +88,36 @@ def terms_of(chunk: Column) -> Column:
 
 def term_counts(docs: DataFrame, lang_col: str = "lang", source_col: str = "source", text_col: str = "text",
                 least_docs: int = LEAST_DOCS) -> DataFrame:
-    """``(lang, source, term, count)`` of all terms that at least ``least_docs`` documents of the language hold."""
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), *[
-        F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name)
-        for name, c in (("lang", lang_col), ("source", source_col), ("text", text_col))])
-    chunks = stage(texts.withColumn("group", F.xxhash64("lang", "source")).mapInArrow(
-        _counter(least_docs), "lang string, source string, chunk string, docs bigint, occurrences bigint, rows array<bigint>"),
-        "chunk_counts", "zstd")
-    known = stage(chunks.groupBy("lang", "source", "chunk").agg(
-        F.sum("docs").alias("docs"), F.sum("occurrences").alias("occurrences")), "chunks", "zstd")
-    terms = stage(known.select("chunk").distinct().select("chunk", F.explode(terms_of(F.col("chunk"))).alias("term"))
-                  .groupBy("chunk", "term").agg(F.count("*").alias("times")), "chunk_terms", "zstd")
-    found = stage(known.join(terms, "chunk").groupBy("lang", "source", "term").agg(
-        F.sum(F.col("occurrences") * F.col("times")).alias("count"), F.max("docs").alias("least"), F.sum("docs").alias("most")),
-        "source_terms", "zstd")
-
-    bounds = found.groupBy("lang", "term").agg(F.sum("least").alias("least"), F.sum("most").alias("most"))
-    unsure = bounds.where((F.col("least") < least_docs) & (F.col("most") >= least_docs)).select("lang", "term")
-    where = stage(unsure.join(terms, "term").select("lang", "term", "chunk"), "unsure_chunks")
+    """``(lang, source_id, term, count)`` of all terms that at least ``least_docs`` documents of the language hold."""
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), filled(lang_col).alias("lang"),
+                        source_id(filled(source_col)).alias("source_id"), filled(text_col).alias("text"))
+    chunks = stage(texts.mapInArrow(_counter(least_docs), "lang string, chunk string, docs bigint, sources array<bigint>, "
+                                    "counts array<bigint>, rows array<bigint>"), "chunk_counts", "zstd")
+    known = chunks.select("chunk", "lang", "docs").repartition("chunk").groupBy("chunk", "lang").agg(F.sum("docs").alias("docs"))
+    found = stage(known.groupBy("chunk").agg(F.collect_list(F.struct("lang", "docs")).alias("langs"))
+                  .select("chunk", "langs", F.explode(terms_of(F.col("chunk"))).alias("term"))
+                  .select("chunk", "term", F.inline("langs")), "chunk_terms", "zstd")
+
+    bounds = stage(found.groupBy("lang", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most"))
+                   .where(F.col("most") >= least_docs), "term_bounds", "zstd")
+    where = found.join(bounds.where(F.col("least") < least_docs), ["lang", "term"]).select("lang", "term", "chunk")
     told = (chunks.where(F.size("rows") > 0).select("lang", "chunk", "rows").join(where, ["lang", "chunk"])
             .select("lang", "term", F.explode("rows").alias("row")).distinct()
             .groupBy("lang", "term").agg(F.count("*").alias("least")).where(F.col("least") >= least_docs))
     kept = bounds.where(F.col("least") >= least_docs).select("lang", "term").unionByName(told.select("lang", "term"))
-    return found.join(kept, ["lang", "term"], "left_semi").select("lang", "source", "term", "count")
+    kept = stage(found.join(kept, ["lang", "term"]).select("lang", "chunk", "term"), "kept_terms", "zstd")
+    return (chunks.select("lang", "chunk", "sources", "counts").join(kept, ["lang", "chunk"])
+            .select("lang", "term", F.inline(F.arrays_zip("sources", "counts")))
+            .groupBy("lang", F.col("sources").alias("source_id"), "term").agg(F.sum("counts").alias("count")))
+
+
+def filled(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def source_id(source: Column) -> Column:
+    """A 64-bit number for each source, which is shorter than most names."""
+    return F.xxhash64(source)
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -152,17 +165,17 @@ def source_divergence(docs: DataFrame, lang_col: str = "lang", source_col: str =
     source uses most beyond it. The greatest value has rank 1.
     """
     counts = stage(term_counts(docs, lang_col, source_col, text_col, least_docs), "term_counts", "zstd")
-    groups = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name)
-                           for name, c in (("lang", lang_col), ("source", source_col))]).distinct()
+    groups = docs.select(filled(lang_col).alias("lang"), filled(source_col).alias("source")).distinct().withColumn(
+        "source_id", source_id(F.col("source")))
     whole = counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"))
     langs = groups.select("lang").distinct().join(whole.groupBy("lang").agg(
         F.count("*").alias("terms"), F.sum("lang_count").alias("lang_total")), "lang", "left")
-    groups = groups.join(counts.groupBy("lang", "source").agg(F.sum("count").alias("total")), ["lang", "source"], "left").join(
+    groups = groups.join(counts.groupBy("lang", "source_id").agg(F.sum("count").alias("total")), ["lang", "source_id"], "left").join(
         langs, "lang").fillna(0)
     by_name = Window.partitionBy("lang").orderBy("source")
     groups = stage(groups.withColumn("place", F.row_number().over(by_name) - 1).withColumn(
         "unseen", F.when(F.col("terms") > 0, share(F.lit(0), F.col("total"), F.col("terms")))), "source_totals")
-    shares = stage(counts.join(groups, ["lang", "source"]).select(
+    shares = stage(counts.join(groups, ["lang", "source_id"]).select(
         "lang", "source", "term", "count", "place", share(F.col("count"), F.col("total"), F.col("terms")).alias("p")),
         "term_shares", "zstd")
 
