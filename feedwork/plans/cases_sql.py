@@ -53,3 +53,47 @@ SELECT g.sensor_id, g.gap_start, g.gap_end, (SELECT any_value(city) FROM sensor_
         AND m.unixtsd > epoch_ms(g.gap_start) AND m.unixtsd < epoch_ms(g.gap_end)) AS messages_during
 FROM _gaps g
 """
+
+FRAUD_FEATURES = VALID_PAYMENTS + """
+, _r AS (SELECT msg_offset, min(reported_ts) AS reported_ts FROM chargebacks WHERE is_fraud GROUP BY msg_offset
+), _card AS (
+  SELECT p.msg_offset, count(q.msg_offset) AS card_payments,
+         count(*) FILTER (WHERE q.arrival_ts >= p.arrival_ts - INTERVAL 1 HOUR) AS card_payments_1h,
+         CAST(sum(q.amount_orig) FILTER (WHERE q.fx = p.fx) AS DOUBLE) / nullif(count(*) FILTER (WHERE q.fx = p.fx), 0) AS card_mean,
+         count(*) FILTER (WHERE q.shop_id = p.shop_id) = 0 AS new_shop
+  FROM payments p LEFT JOIN payments q ON q.cc_id = p.cc_id AND (q.arrival_ts, q.msg_offset) < (p.arrival_ts, p.msg_offset)
+  GROUP BY p.msg_offset
+), _shop AS (
+  SELECT p.msg_offset, count(r.msg_offset) AS shop_frauds
+  FROM payments p LEFT JOIN (SELECT * FROM payments JOIN _r USING (msg_offset)) r
+    ON r.shop_id = p.shop_id AND (r.arrival_ts, r.msg_offset) < (p.arrival_ts, p.msg_offset) AND r.reported_ts < p.arrival_ts
+  GROUP BY p.msg_offset
+)
+SELECT *, msg_offset IN (SELECT msg_offset FROM _r) AS label FROM _card JOIN _shop USING (msg_offset)
+"""
+
+PLACE_TOTALS = VALID_PAYMENTS + """
+, _p AS (
+  SELECT p.*, s.country, lower(trim(nfc_normalize(s.city))) AS city
+  FROM payments p LEFT JOIN sensor_sites s ON s.site_id = p.shop_id
+)
+SELECT CASE WHEN grouping(shop_id) = 0 THEN 'shop' WHEN grouping(city) = 0 THEN 'city' WHEN grouping(country) = 0 THEN 'country'
+            ELSE 'all' END AS level,
+       country, city, shop_id, fx, count(*) AS payments, CAST(sum(amount_orig) AS DECIMAL(18,2)) AS amount_total,
+       count(DISTINCT cc_id) AS cards
+FROM _p GROUP BY GROUPING SETS ((country, city, shop_id, fx), (country, city, fx), (country, fx), (fx))
+"""
+
+ERASED_ROWS = VALID_PAYMENTS + """
+, _n AS (
+  SELECT DISTINCT cc_id FROM payments WHERE regexp_full_match(cc_id, '[0-9]{4}-[0-9]{4}-[0-9]{4}-[0-9]{3}7')
+), _pay AS (SELECT msg_offset, EXISTS (SELECT 1 FROM _n WHERE contains(value, cc_id)) AS gone FROM payment_feed
+), _all AS (
+  SELECT 'payment_feed' AS feed, gone FROM _pay
+  UNION ALL SELECT 'ticket_lines', EXISTS (SELECT 1 FROM _n WHERE contains(line, cc_id)) FROM ticket_lines
+  UNION ALL SELECT 'chargebacks', EXISTS (SELECT 1 FROM _n WHERE contains(reason, cc_id))
+                                  OR msg_offset IN (SELECT msg_offset FROM _pay WHERE gone) FROM chargebacks
+)
+SELECT f.feed, count(gone) AS landed, count(*) FILTER (WHERE gone) AS erased, count(*) FILTER (WHERE NOT gone) AS kept
+FROM (VALUES ('payment_feed'), ('ticket_lines'), ('chargebacks')) f(feed) LEFT JOIN _all USING (feed) GROUP BY f.feed
+"""

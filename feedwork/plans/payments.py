@@ -163,6 +163,26 @@ def payment_geo_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("msg_offset", "shop_id", "cc_id", "amount_orig", "city", "lat", "lon")
 
 
+#: Levels of the place report, from the groups of the widest to those of the narrowest.
+PLACE_LEVELS = {"all": [], "country": ["country"], "city": ["country", "city"], "shop": ["country", "city", "shop_id"]}
+
+
+def payment_place_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments, their exact sum and distinct cards per currency for shops, cities, countries and overall.
+
+    Spellings of a city that differ in case, padding or accent encoding count as one. Payments of unknown places stay, under null.
+    """
+    sites = load(spark, base_dir, "sensor_sites").select("site_id", "country", F.lower(nfc_trimmed(F.col("city"))).alias("city"))
+    trx = payment_rows(spark, base_dir).select("shop_id", "fx", "cc_id", "amount_orig")
+    paid = trx.groupBy("shop_id", "fx", "cc_id").agg(F.count("*").alias("n"), F.sum("amount_orig").alias("amount"))
+    placed = lookup_join(paid, sites, ["shop_id"], ["site_id"], "left")
+    places = PLACE_LEVELS["shop"]
+    level = F.element_at(F.array(*[F.lit(name) for name in PLACE_LEVELS]), F.lit(len(places) + 1) - F.bit_count(F.grouping_id()).cast("int"))
+    return placed.groupingSets([[*columns, "fx"] for columns in PLACE_LEVELS.values()], *places, "fx").agg(
+        level.alias("level"), F.sum("n").alias("payments"), F.sum("amount").cast("decimal(18,2)").alias("amount_total"),
+        F.count_distinct("cc_id").alias("cards")).select("level", *places, "fx", "payments", "amount_total", "cards")
+
+
 #: Expected JSON kind of each payment field.
 PAYMENT_FIELD_KINDS = {"timestamp": "integer", "cc_id": "string", "cc_type": "string", "shop_id": "integer",
                        "shop_name": "string", "fx": "string", "fx_account": "string", "amount_orig": "number"}

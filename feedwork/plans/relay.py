@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwork.operators import dedup, ingest, running
+from feedwork.operators import answers, dedup, ingest, running
+from feedwork.operators.service import Fetch
 from feedwork.session import run_database
 from feedwork.sources import warehouse
 from feedwork.sources.landed import load
@@ -59,3 +60,15 @@ def relay_gap_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def relay_duplicate_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Message ids delivered more than once, with the first delivery's offset."""
     return dedup.repeated(_committed_parsed(spark, base_dir), "msg_id").select("msg_id", "copies", "first_offset")
+
+
+def answered_messages(raw: DataFrame, out: str, url: str, timeout: float = 5.0, fetch: Fetch | None = None,
+                      type_label: str = "result_answered_messages") -> DataFrame:
+    """Committed messages with an external service's answer about their message id; what the result topic holds.
+
+    Answers are stored under ``out``. Called again with the same ``out``, only ids without an answer are asked about,
+    and only messages that are not yet in the topic are published.
+    """
+    rows = ingest.parse_relay_lines(ingest.committed(raw)).where("status = 'ok'").select("msg_offset", "msg_id")
+    answers.ask_missing(rows.select(F.col("msg_id").cast("string").alias("id")), f"{out}/answers", url, timeout, fetch)
+    return answers.publish_answered(rows, "msg_id", f"{out}/answers", f"{out}/topic", type_label)

@@ -20,7 +20,7 @@ from feedwork.operators.text import nfc_trimmed
 from feedwork.plans.road import TABLE_COLUMNS, enrich_traffic
 from feedwork.session import run_dir
 from feedwork.sources.landed import load
-from feedwork.streaming import jobs, keyed, payments
+from feedwork.streaming import jobs, keyed, limits, payments
 from feedwork.streaming.carried import end_feed
 from feedwork.streaming.topics import ENVELOPE, read_topic
 
@@ -74,6 +74,13 @@ def message_archive_by_size(spark: SparkSession, base_dir: str, max_bytes: int =
     return payments.archive_manifest(spark, out)
 
 
+def card_limit_authorization(spark: SparkSession, base_dir: str, limit: str = "500.00") -> DataFrame:
+    """Every payment approved or declined as it arrives, by what its card has spent that day."""
+    out = run_dir(spark, "card_limits")
+    jobs._run(limits.run_card_limits(_feed(spark, base_dir, "payment_feed"), out, limit))
+    return limits.read_decisions(spark, out).drop("topic")
+
+
 def add_card_spending(relayed: DataFrame, out: str) -> DataFrame:
     """Take in all new messages of a relayed topic; each card's spending so far, repeated deliveries left out."""
     jobs._run(payments.run_card_spending(relayed, out))

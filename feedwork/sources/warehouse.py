@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -112,6 +113,26 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
      .mode("overwrite").insertInto(table))
 
 
+def load_version(rows: DataFrame, table: str, column: str, version: int) -> None:
+    """Store ``rows`` as the partition ``column=version`` of ``table``, in place of an earlier load of it.
+
+    The table is created if need be. Columns that it lacks are added; columns that ``rows`` lacks become null.
+    A column whose type has changed is an error.
+    """
+    spark = rows.sparkSession
+    if not table_exists(spark, table):
+        spark.sql(f"CREATE TABLE {table} ({ddl_columns(rows.schema)}, `{column}` int) USING parquet PARTITIONED BY (`{column}`)")
+    have = {f.name: f.dataType for f in spark.table(table).schema}
+    changed = [f.name for f in rows.schema if have.get(f.name, f.dataType) != f.dataType]
+    if changed:
+        raise ValueError(f"{table} holds {', '.join(changed)} with another type")
+    added = T.StructType([f for f in rows.schema if f.name not in have])
+    if added:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({ddl_columns(added)})")
+    lacking = {name: F.lit(None).cast(kind) for name, kind in have.items() if name not in rows.columns}
+    overwrite_partitions(rows.withColumns({**lacking, column: F.lit(version)}), table)
+
+
 def partitions(spark: SparkSession, table: str) -> list[dict[str, str]]:
     """The table's partitions as ``{column: value}`` dicts (catalog metadata only)."""
     out = []

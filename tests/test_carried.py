@@ -53,14 +53,15 @@ def run(start):
     assert query.exception() is None
 
 
-def over_files(spark, rows, start, files=3):
+def over_files(spark, rows, start, files=3, ends=True):
     """Runs ``start(stream, out)`` after each file has landed and once more at the feed's end; returns ``out`` and the messages."""
     folder, out = tempfile.mkdtemp(), tempfile.mkdtemp()
     landed = []
     for part in in_files(spark, rows, folder, files):
         landed += part
         run(lambda: start(read_topic(spark, folder, max_files_per_trigger=1), out))
-    end_feed(spark, out)
+    if ends:
+        end_feed(spark, out)
     for _ in range(2):  # the second run finds nothing new
         run(lambda: start(read_topic(spark, folder, max_files_per_trigger=1), out))
     return out, landed
