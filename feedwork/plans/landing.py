@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,14 +32,14 @@ def land_feed(spark: SparkSession, base_dir: str, feed: str, database: str) -> t
 
     Messages are parsed and written once, apart by outcome. ``<database>.<feed>`` reads
     the typed ones in place, ``<database>.<feed>_rejected`` the others with their text.
-    Tables that are there already stay as they are.
+    Tables that are there already stay as they are; a landing that stopped half-way starts again in a folder of its own.
     """
     parse, key, _ = PARSERS[feed]
     raw = load(spark, base_dir, feed)
     typed, rejected = f"{database}.{feed}", f"{database}.{feed}_rejected"
     if not warehouse.table_exists(spark, rejected):
         messages = parse(raw).dropDuplicates([key])
-        folder = f"{spark.catalog.getDatabase(database).locationUri}/{feed}_messages"
+        folder = f"{spark.catalog.getDatabase(database).locationUri}/{feed}_messages_{uuid.uuid4().hex[:10]}"
         fields = StructType([f for f in messages.schema if f.name != "status"])
         messages.withColumn("status", F.when(F.col("status") == "ok", "ok").otherwise("rejected")).write.partitionBy(
             "status").parquet(folder)
@@ -85,16 +87,17 @@ def payment_warehouse_refresh(spark: SparkSession, base_dir: str, cut: str = "20
     Pairs of payments and rates land as CSV files in two steps, those before ``cut``
     first. After each, the files are copied to an ORC table and the stored location
     join is built anew. Each of ``ids`` gets a view ``<database>.atm_<id>`` of the join.
+    A second run in the same ``database`` lands new files and points the tables to them.
     """
     db = database or run_database(spark, "payment_warehouse")[0]
-    folder = f"{spark.catalog.getDatabase(db).locationUri}/pair_files"
+    folder = f"{spark.catalog.getDatabase(db).locationUri}/pair_files_{uuid.uuid4().hex[:10]}"
     sites = load(spark, base_dir, "sensor_sites").select("site_id", "city", "lat", "lon")
     pairs = stage(payment_rate_window_join(spark, base_dir), "pairs")
     early = F.col("window_start") < F.lit(cut).cast("timestamp")
     builds = []
     for landed in (early, ~early):
         files = land_pairs(pairs.where(landed), folder, f"{db}.pair_files")
-        copy = warehouse.save_table(files, f"{db}.pairs_{len(builds)}", "orc")
+        copy = warehouse.store_build(files, f"{db}.pairs")
         located = lookup_join(copy, sites, ["shop_id"], ["site_id"]).drop("site_id").withColumnRenamed("shop_id", "atmid")
         builds.append(warehouse.store_build(located, f"{db}.payment_locations"))
     for i in ids:

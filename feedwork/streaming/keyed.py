@@ -69,26 +69,29 @@ def read_upserted(spark: SparkSession, path: str, keys: Sequence[str], order: Se
 
 def insert_new_keys(batch: DataFrame, batch_id: int, table: str, rejects: str, keys: Sequence[str],
                     order: Sequence[str], partition_by: Sequence[str] = ()) -> None:
-    """Insert-only load of one micro-batch into ``table``; repeated keys go to ``rejects``."""
-    spark = batch.sparkSession
+    """Insert-only load of one micro-batch into ``table``; repeated keys go to ``rejects``.
+
+    Rows of equal ``keys`` must have equal ``partition_by`` columns. Then only the stored keys between the
+    least and greatest value of the first of these columns in the batch are read.
+    """
     keys = list(keys)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    ranked = batch.withColumn("_rank", rank).persist()
+    rows = batch.withColumn("_rank", rank).withColumn("_stored", F.lit(False))
+    stored = read_batches(batch.sparkSession, table)
+    if stored is not None:
+        earlier = stored.where(F.col("batch_id") < batch_id)
+        for column in partition_by[:1]:
+            earlier = earlier.where(F.col(column).between(*batch.agg(F.min(column), F.max(column)).first()))
+        known = earlier.select(*keys).distinct().withColumn("_known", F.lit(True))
+        rows = rows.join(known, keys, "left").withColumn("_stored", F.coalesce("_known", F.lit(False))).drop("_known")
+    rows = rows.select(*batch.columns, "_rank", "_stored").persist()
     try:
-        first = ranked.where(F.col("_rank") == 1).drop("_rank")
-        later = ranked.where(F.col("_rank") > 1).drop("_rank").withColumn("reason", F.lit("repeated key in batch"))
-        stored = read_batches(spark, table)
-        if stored is not None:
-            earlier = stored.where(F.col("batch_id") < batch_id).select(*keys).distinct()
-            new = first.join(earlier, keys, "left_anti")
-            clash = first.join(earlier, keys, "left_semi").withColumn("reason", F.lit("key already stored"))
-        else:
-            new = first
-            clash = first.limit(0).withColumn("reason", F.lit(None).cast("string"))
-        write_batch(new, table, batch_id, partition_by)
-        write_batch(later.unionByName(clash), rejects, batch_id)
+        new = (F.col("_rank") == 1) & ~F.col("_stored")
+        reason = F.when(F.col("_rank") > 1, "repeated key in batch").otherwise("key already stored")
+        write_batch(rows.where(new).drop("_rank", "_stored"), table, batch_id, partition_by)
+        write_batch(rows.where(~new).withColumn("reason", reason).drop("_rank", "_stored"), rejects, batch_id)
     finally:
-        ranked.unpersist()
+        rows.unpersist()
 
 
 def read_inserted(spark: SparkSession, path: str) -> DataFrame | None:

@@ -200,3 +200,16 @@ def test_partition_relay_keeps_messages_with_equal_offsets(spark):
     copy = kafka_copies(rows.where("partition_offset = 1 AND kafka_partition = 1")).first()
     assert copy.partition == 1 and bytes(copy.value) == b"a\nb "
     assert [(h.key, bytes(h.value)) for h in copy.headers] == [("kafka_partition", b"1"), ("partition_offset", b"1")]
+
+
+def test_keyed_load_over_days_rejects_stored_keys(spark, tmp_path):
+    table, rejects = str(tmp_path / "table"), str(tmp_path / "rejects")
+    loads = [[(1, "2024-05-06", 1), (2, "2024-05-07", 1)], [(1, "2024-05-06", 2), (3, "2024-05-06", 2), (3, "2024-05-06", 3)],
+             [(2, "2024-05-07", 4), (4, "2024-05-08", 4)], []]
+    for number, rows in enumerate(loads):
+        batch = spark.createDataFrame(rows, "k int, day string, at int").selectExpr("k", "CAST(day AS date) AS day", "at")
+        for _ in range(2):  # each batch is repeated
+            keyed.insert_new_keys(batch, number, table, rejects, ["k"], ["at"], ["day"])
+    assert sorted((r.k, r["at"]) for r in keyed.read_inserted(spark, table).collect()) == [(1, 1), (2, 1), (3, 2), (4, 4)]
+    assert sorted((r.k, r["at"], r.reason) for r in keyed.read_inserted(spark, rejects).collect()) == [
+        (1, 2, "key already stored"), (2, 4, "key already stored"), (3, 3, "repeated key in batch")]
