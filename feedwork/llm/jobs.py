@@ -93,9 +93,10 @@ def token_shards(spark: SparkSession, base_dir: str, out: str | None = None) ->
     return shards.write_shards(load(spark, base_dir, "documents"), path, vocabulary_file())
 
 
-def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every piece of every document with its place in a sequence and a checksum of its ids."""
-    pieces = packing.pack_documents(load(spark, base_dir, "documents"), vocabulary_file())
+def packed_sequences(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """All documents written as sequences, in a bucket for each length; every piece with its place and a checksum of its ids."""
+    packed = packing.pack_documents(load(spark, base_dir, "documents"), vocabulary_file())
+    pieces = packing.write_buckets(packed, out or os.path.join(run_dir(spark, "packed_sequences"), "buckets"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -3,7 +3,7 @@
 A document of n tokens is cut into as many full sequences as it fills, and the
 rest into pieces whose lengths are the powers of two that add up to it. Each
 piece is a sequence of its own, so no sequence crosses documents and none is
-padded. Sequences of equal length form a bucket from which batches are drawn.
+padded. Sequences of equal length form a bucket, a folder of its own, from which batches are drawn.
 """
 
 from __future__ import annotations
@@ -58,3 +58,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
 
     return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
         packed, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
+
+
+def write_buckets(packed: DataFrame, path: str) -> DataFrame:
+    """Write packed sequences to the new folder ``path``, one bucket ``length=<n>`` for each length; returns them.
+
+    A filter on ``length`` reads the files of its bucket only.
+    """
+    packed.write.partitionBy("length").parquet(path)
+    return packed.sparkSession.read.schema(packed.schema).parquet(path).select(*packed.columns)
