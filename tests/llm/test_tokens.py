@@ -43,7 +43,7 @@ def test_buckets_hold_one_length_each(spark, odd_docs, no_docs):
     path = tempfile.mkdtemp(prefix="buckets-")
     packed = packing.pack_documents(odd_docs, jobs.vocabulary_file())
     rows = packing.write_buckets(packed, f"{path}/odd")
-    assert rows.schema == packed.schema and sorted(map(tuple, rows.collect())) == sorted(map(tuple, packed.collect()))
+    assert rows.schema == packed.schema and sorted(map(repr, rows.collect())) == sorted(map(repr, packed.collect()))
     for length in {r.length for r in rows.select("length").collect()}:
         bucket = spark.read.parquet(f"{path}/odd/length={length}").selectExpr("length(ids) / 4 AS n").distinct().collect()
         assert [r.n for r in bucket] == [length]
