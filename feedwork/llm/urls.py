@@ -2,7 +2,8 @@
 
 An Aho-Corasick automaton finds all vocabulary terms in one pass over the
 address. A term counts only where it stands alone, between characters that are
-neither letters nor digits. One strict term, or several different soft terms,
+neither letters nor digits, or where the whole word around it is run together from
+terms, plain words and numbers. One strict term, or several different soft terms,
 block a page. Rules on host and path come first: the longest fitting rule decides.
 """
 
@@ -36,8 +37,18 @@ PAIRS = (
     ("track tracker tracking click clicks banner banners popup popups", "ad ads"),
     # Spam
     ("spam link links click content backlink backlinks", "farm farms"), ("buy cheap free", "backlinks followers"))
+#: Well-known names of junk sites and advertising services that no general term gives away.
+NAMES = ("xvideos", "xnxx", "xhamster", "redtube", "brazzers", "chaturbate", "livejasmin", "stripchat", "bongacams", "adultfriendfinder",
+         "ashleymadison", "bet365", "bwin", "betfair", "betway", "betsson", "unibet", "ladbrokes", "williamhill", "pokerstars", "partypoker",
+         "draftkings", "fanduel", "tipico", "winamax", "1xbet", "slotomania", "doubleclick", "googlesyndication", "adnxs", "adservice",
+         "popads", "popcash", "propellerads", "exoclick", "adsterra", "taboola", "outbrain")
+#: Plain words that terms are often run together with.
+PLAIN = ("all", "and", "best", "big", "city", "club", "deal", "deals", "direct", "for", "game", "games", "gold", "golden", "grand", "guide",
+         "hub", "king", "kings", "land", "lucky", "mega", "my", "new", "news", "now", "online", "palace", "party", "planet", "pro", "red",
+         "review", "reviews", "royal", "shop", "site", "sites", "star", "stars", "store", "super", "the", "today", "top", "tube", "video",
+         "videos", "vip", "web", "world", "you", "your", "zone")
 #: Terms that block on their own. A hyphen stands for any of :data:`JOINTS`.
-STRICT = ("porn", "porno", "pornos", "xxx", "hentai", "milf", "milfs", "escort", "escorts", "camgirl", "camgirls", "sexcam", "sexcams",
+STRICT = (*NAMES, "porn", "porno", "pornos", "xxx", "hentai", "milf", "milfs", "escort", "escorts", "camgirl", "camgirls", "sexcam", "sexcams",
           "casino", "casinos", "kasino", "sportwetten", "popunder", "popunders",
           *(f"{a}-{b}" for first, second in PAIRS for a in first.split() for b in second.split()))
 #: Terms that block together with others. Forms of one term, also in other languages, count once.
@@ -68,6 +79,8 @@ def url_path(url: Column) -> Column:
 @cache
 def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
+    for word in (*PLAIN, *"0123456789"):
+        found.add_word(word, (None, len(word), False))
     for terms, outright in ((soft, False), (strict, True)):
         for term in terms:
             for form in term.split():
@@ -78,17 +91,29 @@ def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Au
     return found
 
 
+def _standing(address: str, found: list[tuple]) -> Iterator[tuple]:
+    """Those of the ``(start, stop, ...)`` spans that others join, without a gap, to both ends of the word around them."""
+    joined, reached = [], set()
+    for span in sorted(found, key=lambda s: s[0]):
+        if span[0] in reached or not address[span[0] - 1:span[0]].isalnum():
+            reached.add(span[1])
+            joined.append(span)
+    reached = set()
+    for span in sorted(joined, key=lambda s: -s[1]):
+        if span[1] in reached or not address[span[1]:span[1] + 1].isalnum():
+            reached.add(span[0])
+            yield span
+
+
 def is_blocked(address: str, strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT, limit: int = SOFT_LIMIT) -> bool:
-    """Whether a lower-cased address has one strict term or ``limit`` different soft ones, standing alone."""
+    """Whether a lower-cased address has one strict term or ``limit`` different soft ones, each standing as a word."""
+    found = [(last - length + 1, last + 1, term, outright) for last, (term, length, outright) in _automaton(strict, soft).iter(address)]
     seen = set()
-    for last, (term, length, outright) in _automaton(strict, soft).iter(address):
-        first = last - length + 1
-        if address[first - 1:first].isalnum() or address[last + 1:last + 2].isalnum():
-            continue
-        seen.add(term)
-        if outright or len(seen) >= limit:
+    for _, _, term, outright in _standing(address, found):
+        if outright:
             return True
-    return False
+        seen.add(term)
+    return len(seen - {None}) >= limit
 
 
 def vocabulary_blocks(address: Column, strict: Sequence[str] = STRICT, soft: Sequence[str] = SOFT,
