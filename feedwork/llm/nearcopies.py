@@ -13,7 +13,9 @@ Groups of many similar documents are never expanded into all pairs:
 * In each band bucket one class leads, and the others are compared with it.
 * Candidates that these links leave apart are compared only where one of the
   rarest shingles of both agrees, as similar sets must, and where what follows
-  it in both sets could still make them similar.
+  it in both sets could still make them similar. Of two similar sets, what follows
+  it in the smaller one would do for a set of its own size too. Texts from one template
+  that differ in more than that never meet, however many there are.
 
 With ``BANDS`` bands of ``ROWS`` coordinates, a pair with a similarity of 0.80
 stays without a common band in about 3 of 100,000 cases, one with 0.85 in fewer
@@ -161,13 +163,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = spread_join(members, members.groupBy("group").agg(F.count("*").alias("size")), "group", "doc")
     place = F.row_number().over(Window.partitionBy("doc").orderBy("n_sets", "shingle"))
     rare = stage(spread.join(members, "doc").join(held.drop("doc"), "shingle").select(
-        "shingle", "doc", "n", "group", "size", (F.col("n") - place + 1).alias("left")).where(
-        100 * F.col("left") >= percent * F.col("n")), "rare_shingles")
+        "shingle", "doc", "n", "group", "size", "n_sets", (F.col("n") - place + 1).alias("left")).where(
+        (F.col("n_sets") > 1) & (100 * F.col("left") >= percent * F.col("n"))).drop("n_sets").withColumn(
+        "enough", (100 + percent) * F.col("left") >= 2 * percent * F.col("n")), "rare_shingles")
     main = rare.groupBy("shingle").agg(F.max(F.struct("size", "group"))["group"].alias("main"))
     apart = spread_join(rare, main, "shingle", "doc").where(
         "group != main").select("shingle", F.col("doc").alias("a"), F.col("n").alias("m"), F.col("group").alias("a_group"),
-                                F.col("left").alias("a_left"))
-    near = apart.join(rare, "shingle").where(
+                                F.col("left").alias("a_left"), F.col("enough").alias("a_enough"))
+    near = apart.where("a_enough").join(rare, "shingle").unionByName(
+        apart.where("NOT a_enough").join(rare.where("enough"), "shingle")).where(
         (F.col("a_group") != F.col("group")) & _may_link(F.col("m"), F.col("a_left"), F.col("n"), F.col("left"), percent))
     second = _links(near.select(F.least("a", "doc").alias("a"), F.greatest("a", "doc").alias("b")), sets, percent)
 

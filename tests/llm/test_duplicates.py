@@ -97,6 +97,17 @@ def test_near_components_match_all_pairs(spark, odd_docs, odd_rows, data_dir, pe
     assert got == components(landed.select("doc_id", "text").collect(), percent)
 
 
+def test_texts_from_one_template(spark):
+    """Tails of different lengths take the similarity to either side of the threshold, also between short and long texts."""
+    rnd = random.Random(6)
+    head = sentence(12, 120)
+    rows = [(doc, f"{head} {sentence(1000 + doc, rnd.randint(1, 34))}", "en", "a", 0) for doc in range(120)]
+    rows += [(doc, f"{head} {sentence(1000 + doc, 40)}", "en", "a", 0) for doc in range(120, 160)]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in nearcopies.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == components(rows, 80)
+    assert 1 < len({component for _, component in got.values()}) < 160
+
+
 def test_copies_with_a_similarity_of_four_fifths_are_dropped(spark):
     """Three changed words of 150 leave 131 of 161 shingles in common, a similarity of 0.81."""
     words = sentence(11, 150).split()
