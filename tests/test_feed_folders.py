@@ -14,10 +14,12 @@ MS = 1_714_968_000_000
 PAID = {"timestamp": MS, "cc_id": "a", "cc_type": "Visa", "shop_id": 1, "shop_name": "s", "fx": "CHF", "fx_account": "EUR"}
 FEEDS = {
     "payment_feed": [{**PAID, "amount_orig": 300}, {**PAID, "amount_orig": 250}, {**PAID, "amount_orig": 200}],
+    "fx_feed": [{"fx_ts": MS + s, "fx": "CHF", "fx_target": "EUR", "fx_rate": rate} for s, rate in ((1, 0.9), (3, 0.8), (2, 0.7))],
 }
 #: What each job returns of some columns.
 WANT = {
     "card_limit_authorization": (["msg_offset", "approved"], [(0, True), (1, False), (2, True)]),
+    "latest_rate_table_merge": (["fx_offset", "fx_rate"], [(1, 0.8)]),
 }
 
 
