@@ -20,6 +20,7 @@ FEEDS = {
 WANT = {
     "card_limit_authorization": (["msg_offset", "approved"], [(0, True), (1, False), (2, True)]),
     "latest_rate_table_merge": (["fx_offset", "fx_rate"], [(1, 0.8)]),
+    "payment_monitor_topics": (["topic", "trx_no"], [("card_type_total", 3), ("shop_count", 3)]),
 }
 
 
