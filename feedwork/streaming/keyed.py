@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -77,7 +78,7 @@ def insert_new_keys(batch: DataFrame, batch_id: int, table: str, rejects: str, k
     keys = list(keys)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     rows = batch.withColumn("_rank", rank).withColumn("_stored", F.lit(False))
-    stored = read_batches(batch.sparkSession, table)
+    stored = read_batches(batch.sparkSession, table, StructType([*batch.schema.fields]).add("batch_id", "integer"))
     if stored is not None:
         earlier = stored.where(F.col("batch_id") < batch_id)
         for column in partition_by[:1]:
@@ -94,6 +95,7 @@ def insert_new_keys(batch: DataFrame, batch_id: int, table: str, rejects: str, k
         rows.unpersist()
 
 
-def read_inserted(spark: SparkSession, path: str) -> DataFrame | None:
-    df = read_batches(spark, path)
+def read_inserted(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The stored rows; ``schema`` is needed where the table may have none."""
+    df = read_batches(spark, path, schema)
     return None if df is None else df.drop("batch_id")

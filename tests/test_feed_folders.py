@@ -21,6 +21,7 @@ WANT = {
     "card_limit_authorization": (["msg_offset", "approved"], [(0, True), (1, False), (2, True)]),
     "latest_rate_table_merge": (["fx_offset", "fx_rate"], [(1, 0.8)]),
     "payment_monitor_topics": (["topic", "trx_no"], [("card_type_total", 3), ("shop_count", 3)]),
+    "payment_table_upsert": (["msg_offset", "event_hour"], [(0, 4), (1, 4), (2, 4)]),
 }
 
 
@@ -40,3 +41,13 @@ def landed(spark, tmp_path_factory):
 def test_job_reads_all_files_of_its_feed(spark, landed, job):
     columns, want = WANT[job]
     assert sorted(map(tuple, getattr(streams, job)(spark, landed).select(*columns).collect())) == want
+
+
+@pytest.mark.parametrize("job", ["payment_table_upsert"])
+def test_job_stores_nothing_of_a_feed_without_good_messages(spark, tmp_path, job):
+    sites = spark.createDataFrame([], "site_id int, city string, lat double, lon double")
+    sites.write.parquet(str(tmp_path / "sensor_sites.parquet"))
+    for feed in ("payment_feed", "road_feed"):
+        row = spark.createDataFrame([(0, 0, T0, "{}")], "msg_offset bigint, kafka_partition int, arrival_ts timestamp, value string")
+        row.write.parquet(str(tmp_path / f"{feed}.parquet"))
+    assert getattr(streams, job)(spark, str(tmp_path)).collect() == []
