@@ -15,6 +15,7 @@ PAID = {"timestamp": MS, "cc_id": "a", "cc_type": "Visa", "shop_id": 1, "shop_na
 FEEDS = {
     "payment_feed": [{**PAID, "amount_orig": 300}, {**PAID, "amount_orig": 250}, {**PAID, "amount_orig": 200}],
     "fx_feed": [{"fx_ts": MS + s, "fx": "CHF", "fx_target": "EUR", "fx_rate": rate} for s, rate in ((1, 0.9), (3, 0.8), (2, 0.7))],
+    "road_feed": [{"sensor_ts": MS, "sensor_id": i, "temp": i, "rain_level": 1, "visibility_level": 9} for i in (5, 6, 5)],
 }
 #: What each job returns of some columns.
 WANT = {
@@ -22,6 +23,7 @@ WANT = {
     "latest_rate_table_merge": (["fx_offset", "fx_rate"], [(1, 0.8)]),
     "payment_monitor_topics": (["topic", "trx_no"], [("card_type_total", 3), ("shop_count", 3)]),
     "payment_table_upsert": (["msg_offset", "event_hour"], [(0, 4), (1, 4), (2, 4)]),
+    "road_weather_keyed_load": (["sensor_id", "city"], [(5, "X"), (6, "X")]),
 }
 
 
@@ -34,6 +36,8 @@ def landed(spark, tmp_path_factory):
             row = spark.createDataFrame([(i, 0, T0 + dt.timedelta(seconds=i), json.dumps(message))],
                                         "msg_offset bigint, kafka_partition int, arrival_ts timestamp, value string")
             row.coalesce(1).write.mode("append").parquet(str(base / f"{feed}.parquet"))
+    sites = [(i, "X", 1.0, 2.0) for i in (5, 6)]
+    spark.createDataFrame(sites, "site_id int, city string, lat double, lon double").write.parquet(str(base / "sensor_sites.parquet"))
     return str(base)
 
 
@@ -43,7 +47,7 @@ def test_job_reads_all_files_of_its_feed(spark, landed, job):
     assert sorted(map(tuple, getattr(streams, job)(spark, landed).select(*columns).collect())) == want
 
 
-@pytest.mark.parametrize("job", ["payment_table_upsert"])
+@pytest.mark.parametrize("job", ["payment_table_upsert", "road_weather_keyed_load"])
 def test_job_stores_nothing_of_a_feed_without_good_messages(spark, tmp_path, job):
     sites = spark.createDataFrame([], "site_id int, city string, lat double, lon double")
     sites.write.parquet(str(tmp_path / "sensor_sites.parquet"))
