@@ -16,6 +16,7 @@ FEEDS = {
     "payment_feed": [{**PAID, "amount_orig": 300}, {**PAID, "amount_orig": 250}, {**PAID, "amount_orig": 200}],
     "fx_feed": [{"fx_ts": MS + s, "fx": "CHF", "fx_target": "EUR", "fx_rate": rate} for s, rate in ((1, 0.9), (3, 0.8), (2, 0.7))],
     "road_feed": [{"sensor_ts": MS, "sensor_id": i, "temp": i, "rain_level": 1, "visibility_level": 9} for i in (5, 6, 5)],
+    "sensor_feed": [{"sensor_ts": MS + s, "sensor_id": 7, **{f"sensor_{i}": s for i in range(12)}} for s in (1, 3, 2)],
 }
 #: What each job returns of some columns.
 WANT = {
@@ -24,6 +25,7 @@ WANT = {
     "payment_monitor_topics": (["topic", "trx_no"], [("card_type_total", 3), ("shop_count", 3)]),
     "payment_table_upsert": (["msg_offset", "event_hour"], [(0, 4), (1, 4), (2, 4)]),
     "road_weather_keyed_load": (["sensor_id", "city"], [(5, "X"), (6, "X")]),
+    "sensor_count_archive": (["sensor_id", "msg_no"], [(7, 3)]),
 }
 
 
