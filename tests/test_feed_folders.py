@@ -26,6 +26,7 @@ WANT = {
     "payment_table_upsert": (["msg_offset", "event_hour"], [(0, 4), (1, 4), (2, 4)]),
     "road_weather_keyed_load": (["sensor_id", "city"], [(5, "X"), (6, "X")]),
     "sensor_count_archive": (["sensor_id", "msg_no"], [(7, 3)]),
+    "sensor_latest_state": (["sensor_id", "msg_offset", "sensor_0"], [(7, 1, 3)]),
 }
 
 
