@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from feedwork.llm import jobs, mixing, personal, quality_rules, urls
@@ -228,6 +229,19 @@ def test_unprefixed_phone_numbers_in_a_small_corpus(spark):
     assert added and set(added) <= set(range(0, 160, 10)) and len(added) >= 14
 
 
+def test_every_example_of_personal_data_counts(spark):
+    """Made-up numbers: more examples of one kind than weigh in full, and a threshold that depends on how many were right."""
+    text = "Please call +1 (212) 555-0100 before noon. " * 300
+    found = spark.createDataFrame([(i, text) for i in range(40)], "doc_id bigint, text string").mapInArrow(
+        personal._found, f"doc_id bigint, full {personal.SPANS}, loose {personal.SPANS}, facts array<array<int>>, examples array<array<int>>")
+    facts, times = personal.example_counts(found)
+    assert times.sum() == 12_000 > personal.KIND_WEIGHT and set(facts[:, 0]) == {1}
+    both = np.concatenate([facts, facts - np.eye(1, facts.shape[1], dtype=int)])
+    for wrong, good in ((100, True), (200, False)):  # of the same format, so no tree tells them from right ones
+        _, cuts = personal.train_selector(both, np.concatenate([times, [wrong] + [0] * (len(facts) - 1)]))
+        assert np.isfinite(cuts[3]) == good
+
+
 def test_personal_data_in_odd_documents(odd_docs, no_docs):
     found = personal.personal_spans(odd_docs).collect()
     assert len(found) == odd_docs.count() and not any(r.full for r in found)
