@@ -15,7 +15,6 @@ from feedwork.plans.tickets import rank_locations
 from feedwork.session import run_database
 from feedwork.sources import warehouse
 from feedwork.sources.landed import load
-from feedwork.sources.staging import stage
 
 #: How each feed's messages are typed, the column that identifies a message, and the one that keeps a rejected text.
 PARSERS = {
@@ -72,11 +71,14 @@ PAIR_SCHEMA = ("timestamp bigint, cc_id string, cc_type string, shop_id int, sho
 #: How such files are read, so that quotes, line breaks, blanks and empty texts come back unchanged. No field is ever
 #: null, so a lone control character stands for null instead of the empty text.
 PAIR_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "nullValue": "\x01"}
+#: Lines of such a file at most, as one task reads a file whole.
+PAIR_FILE_LINES = 1_000_000
 
 
 def land_pairs(pairs: DataFrame, folder: str, table: str) -> DataFrame:
-    """Add ``pairs`` to the CSV files in ``folder`` and read all of them through the external table ``table``."""
-    pairs.select(exports.export_csv(pairs)).write.mode("append").text(folder)
+    """Add ``pairs`` to the compressed CSV files in ``folder`` and read all of them through the external table ``table``."""
+    pairs.select(exports.export_csv(pairs)).write.mode("append").option("maxRecordsPerFile", PAIR_FILE_LINES).text(
+        folder, compression="gzip")
     return warehouse.external_table(pairs.sparkSession, table, StructType.fromDDL(PAIR_SCHEMA), folder, **PAIR_OPTIONS)
 
 
@@ -88,11 +90,14 @@ def payment_warehouse_refresh(spark: SparkSession, base_dir: str, cut: str = "20
     first. After each, the files are copied to an ORC table and the stored location
     join is built anew. Each of ``ids`` gets a view ``<database>.atm_<id>`` of the join.
     A second run in the same ``database`` lands new files and points the tables to them.
+
+    There are as many pairs as payments and rates meet, so they grow faster than the feeds where these get denser.
+    Each landing therefore joins its own windows, and pairs are written only where they are to be kept.
     """
     db = database or run_database(spark, "payment_warehouse")[0]
     folder = f"{spark.catalog.getDatabase(db).locationUri}/pair_files_{uuid.uuid4().hex[:10]}"
     sites = load(spark, base_dir, "sensor_sites").select("site_id", "city", "lat", "lon")
-    pairs = stage(payment_rate_window_join(spark, base_dir), "pairs")
+    pairs = payment_rate_window_join(spark, base_dir)
     early = F.col("window_start") < F.lit(cut).cast("timestamp")
     builds = []
     for landed in (early, ~early):
