@@ -46,7 +46,8 @@ def test_scans_prune_columns(spark, base):
     assert "kafka_partition" not in read_schema and "value" in read_schema
 
 
-def test_fold_keeps_window_tails_before_the_shuffle(spark, base):
+def test_fold_keeps_window_tails_before_the_shuffle(spark, base, monkeypatch):
+    monkeypatch.setattr(tags, "stage", lambda rows, name: rows)  # else the plan shows only the read of what was written
     text = plan(tags.tag_denoise_fold(spark, base))
     assert "WindowGroupLimit" in text and "Partial" in text
 
