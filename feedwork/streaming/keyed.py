@@ -60,12 +60,10 @@ def upsert_latest(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str
     write_batch(latest_per_key(batch, keys, order), path, batch_id)
 
 
-def read_upserted(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """The upsert table: per key, the greatest row over all batches."""
-    df = read_batches(spark, path)
-    if df is None:
-        return None
-    return latest_per_key(df.drop("batch_id"), keys, order)
+def read_upserted(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], schema=None) -> DataFrame | None:
+    """The upsert table: per key, the greatest row over all batches; for ``schema`` see :func:`read_inserted`."""
+    df = read_inserted(spark, path, schema)
+    return None if df is None else latest_per_key(df, keys, order)
 
 
 def insert_new_keys(batch: DataFrame, batch_id: int, table: str, rejects: str, keys: Sequence[str],
@@ -95,7 +93,9 @@ def insert_new_keys(batch: DataFrame, batch_id: int, table: str, rejects: str, k
         rows.unpersist()
 
 
-def read_inserted(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The stored rows; ``schema`` is needed where the table may have none."""
-    df = read_batches(spark, path, schema)
-    return None if df is None else df.drop("batch_id")
+def read_inserted(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
+    """The stored rows; ``schema`` is needed where the table may have none, as before the first message arrives."""
+    df = read_batches(spark, path, schema, fmt)
+    if df is None:
+        return None if schema is None else spark.createDataFrame([], schema)
+    return df.drop("batch_id")

@@ -78,7 +78,7 @@ def run_card_limits(raw: DataFrame, out: str, limit: Decimal | str = "500.00", t
 
 def read_decisions(spark: SparkSession, out: str) -> DataFrame:
     """Every published decision, with its ``topic`` and what the card had spent before."""
-    rows = keyed.read_batches(spark, os.path.join(out, "decisions"), f"{DECIDED}, topic string, batch_id int")
+    rows = keyed.read_inserted(spark, os.path.join(out, "decisions"), f"{DECIDED}, topic string")
     money = {name: (F.col(cents) / F.lit(100)).cast("decimal(18,2)").alias(name) for name, cents in
              (("amount_orig", "cents"), ("spent_before", "spent"))}
     return rows.select("msg_offset", "cc_id", "fx", money["amount_orig"], money["spent_before"], "approved", "topic")

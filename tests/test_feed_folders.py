@@ -58,3 +58,12 @@ def test_job_stores_nothing_of_a_feed_without_good_messages(spark, tmp_path, job
         row = spark.createDataFrame([(0, 0, T0, "{}")], "msg_offset bigint, kafka_partition int, arrival_ts timestamp, value string")
         row.write.parquet(str(tmp_path / f"{feed}.parquet"))
     assert getattr(streams, job)(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("job", ["card_limit_authorization", "latest_rate_table_merge", "payment_table_upsert", "road_weather_keyed_load"])
+def test_job_returns_no_rows_before_the_first_file_lands(spark, tmp_path, job):
+    sites = spark.createDataFrame([], "site_id int, city string, lat double, lon double")
+    sites.write.parquet(str(tmp_path / "sensor_sites.parquet"))
+    for feed in FEEDS:
+        (tmp_path / f"{feed}.parquet").mkdir()
+    assert getattr(streams, job)(spark, str(tmp_path)).collect() == []
