@@ -61,7 +61,7 @@ def test_job_stores_nothing_of_a_feed_without_good_messages(spark, tmp_path, job
 
 
 @pytest.mark.parametrize("job", ["card_limit_authorization", "latest_rate_table_merge", "payment_monitor_topics", "payment_table_upsert",
-                                 "road_weather_keyed_load", "sensor_count_archive"])
+                                 "road_weather_keyed_load", "sensor_count_archive", "sensor_latest_state"])
 def test_job_returns_no_rows_before_the_first_file_lands(spark, tmp_path, job):
     sites = spark.createDataFrame([], "site_id int, city string, lat double, lon double")
     sites.write.parquet(str(tmp_path / "sensor_sites.parquet"))
